@@ -2,21 +2,21 @@ import pytest
 
 from milkrun.plans import reference_sql, scorecard
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from tests.jobs import JOBS
 
-JOBS = {
-    "annual_scorecard": scorecard.annual_scorecard_job,
-    "annual_targets": scorecard.annual_targets_job,
-    "annual_delivery_actuals": scorecard.annual_delivery_actuals_job,
-    "annual_routing_actuals": scorecard.annual_routing_actuals_job,
-    "monthly_scorecard": scorecard.monthly_scorecard_job,
-}
 
-
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("name", reference_sql.available())
 def test_matches_reference_sql(spark, sf01, name):
     got = rows_of_spark(JOBS[name](spark, sf01))
     want = rows_of_duck(duck(sf01), reference_sql.statement(name))
-    assert got
+    assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", reference_sql.available())
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    odd = str(data_root / "odd")
+    got = rows_of_spark(JOBS[name](spark, odd))
+    want = rows_of_duck(duck(odd), reference_sql.statement(name))
     assert_same_rows(got, want)
 
 
