@@ -85,6 +85,11 @@ class Warehouse:
             self._cache[name] = conform_columns(df, name) if name in TABLES else df
         return self._cache[name]
 
+    def raw(self, name: str) -> DataFrame:
+        """A table's declared columns as stored, without casting (for data-quality checks)."""
+        df = self.spark.read.parquet(self.path(name))
+        return df.select([f.name for f in TABLES[name].fields]) if name in TABLES else df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return self.table(name)
