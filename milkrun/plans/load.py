@@ -78,6 +78,100 @@ def _first_problem(*problems: Column) -> Column:
     return F.coalesce(*problems)
 
 
+# ---- sheet typing (independent of the warehouse state) --------------------------------------------
+
+def typed_dimension_rows(cells: DataFrame, sheet: str) -> DataFrame:
+    """Plataforma / Transportadora rows: id, alias, name and the first problem of the row."""
+    g = sheet_grid(cells, sheet, 3)
+    t0, n0 = F.col("t0"), F.col("n0")
+    alias = F.coalesce(C.cell_text(F.col("t1"), F.col("n1")), F.lit(""))
+    name = F.coalesce(C.cell_text(F.col("t2"), F.col("n2")), F.lit(""))
+    ident = C.row_id(t0, n0)
+    problem = (
+        F.when(C.is_blank(t0, n0), F.lit(C.BLANK_VALUE))
+        .when(n0.isNull() & ~t0.rlike(C.NUMERIC_TEXT), F.lit(C.BAD_NUMBER))
+        .when(ident.isNull(), F.lit(C.OVERFLOW))
+        .when((F.length(alias) > MAX_TEXT) | (F.length(name) > MAX_TEXT), F.lit(TOO_LONG))
+    )
+    return g.select(*WB, "row_idx", ident.alias("id"), alias.alias("alias"), name.alias("name"),
+                    problem.alias("problem"))
+
+def typed_routing_rows(grid: DataFrame) -> DataFrame:
+    """Cross-tab writes per label and date column: date, both measures and the first problem."""
+    dtype = column_type("routing", "compliance")
+    header_date = C.serial_to_date(F.col("h_num"), F.col("date1904"))
+    c_text, c_num, a_text, a_num = F.col("c_text"), F.col("c_num"), F.col("a_text"), F.col("a_num")
+    has_partner = F.col("partner_row").isNotNull()
+    problem = (
+        F.when(~has_partner, F.lit(MISSING_PARTNER))
+        .when(header_date.isNull(), F.lit(BAD_DATE))
+        .otherwise(_first_problem(
+            C.number_problem(c_text, c_num, dtype, blank_allowed=True),
+            C.number_problem(a_text, a_num, dtype, blank_allowed=True)))
+    )
+    return grid.select(
+        *WB, "row_idx", "col_idx", "label", F.lower("label").alias("lkey"), "partner_row",
+        header_date.alias("base_date"),
+        C.measure(c_text, c_num, dtype).alias("compliance"),
+        C.measure(a_text, a_num, dtype).alias("adherence"),
+        problem.alias("problem"),
+    )
+
+def typed_global_rows(cells: DataFrame) -> DataFrame:
+    """Meta Geral rows: date (NULL if invalid), measures and the problem a new row would have."""
+    g = sheet_grid(cells, SHEET_GLOBAL_TARGETS, 3)
+    dtype = column_type("global_target", "compliance")
+    value_problem = _first_problem(
+        C.number_problem(F.col("t1"), F.col("n1"), dtype, blank_allowed=False),
+        C.number_problem(F.col("t2"), F.col("n2"), dtype, blank_allowed=False))
+    return g.select(
+        *WB, "row_idx", C.serial_to_date(F.col("n0"), F.col("date1904")).alias("base_date"),
+        C.to_decimal(F.col("t1"), F.col("n1"), dtype).alias("compliance"),
+        C.to_decimal(F.col("t2"), F.col("n2"), dtype).alias("adherence"),
+        value_problem.alias("value_problem"),
+    )
+
+def typed_platform_target_rows(cells: DataFrame) -> DataFrame:
+    """Metas Plataforma rows: date, name, measures (blank 0) and the problem a new row would have."""
+    g = sheet_grid(cells, SHEET_PLATFORM_TARGETS, 9)
+    name = F.coalesce(C.cell_text(F.col("t1"), F.col("n1")), F.lit(""))
+    measures, problems = [], []
+    for col, i in PT_MEASURES:
+        dtype = column_type("platform_target", col)
+        t, n = F.col(f"t{i}"), F.col(f"n{i}")
+        measures.append(C.measure(t, n, dtype).alias(col))
+        problems.append(C.number_problem(t, n, dtype, blank_allowed=True))
+    return g.select(
+        *WB, "row_idx", C.serial_to_date(F.col("n0"), F.col("date1904")).alias("base_date"),
+        name.alias("name"), F.lower(name).alias("lkey"), *measures,
+        _first_problem(*problems).alias("value_problem"),
+    )
+
+def typed_delivery_rows(cells: DataFrame) -> DataFrame:
+    """Indicadores rows: typed delivery values and the first problem of the row."""
+    g = sheet_grid(cells, SHEET_DELIVERIES, 9)
+    base_date = C.serial_to_date(F.col("n0"), F.col("date1904"))
+    site = F.coalesce(C.cell_text(F.col("t2"), F.col("n2")), F.lit(""))
+    name = F.coalesce(C.cell_text(F.col("t3"), F.col("n3")), F.lit(""))
+    measures, problems = [], []
+    for col, i in DELIVERY_MEASURES:
+        dtype = column_type("delivery", col)
+        t, n = F.col(f"t{i}"), F.col(f"n{i}")
+        measures.append(C.measure(t, n, dtype).alias(col))
+        problems.append(C.number_problem(t, n, dtype, blank_allowed=True))
+    problem = (
+        F.when(blank_row(9), F.lit(BLANK_ROW))
+        .when(base_date.isNull(), F.lit(BAD_DATE))
+        .otherwise(_first_problem(*problems, F.when(F.length(site) > MAX_TEXT, F.lit(TOO_LONG))))
+    )
+    return g.select(
+        *WB, "row_idx", base_date.alias("base_date"),
+        C.payment_code(F.col("t1"), F.col("n1")).alias("payment_code"),
+        site.alias("delivery_site"), name.alias("name"), F.upper(name).alias("ukey"),
+        *measures, problem.alias("problem"),
+    )
+
+
 @dataclass
 class LoadResult:
     """Outcome of a load: next tables, per-workbook status and counts."""
@@ -118,7 +212,7 @@ class WorkbookLoad:
         self.dim_rows: dict[str, DataFrame] = {}
         for step, sheet in (("platforms", SHEET_PLATFORMS), ("carriers", SHEET_CARRIERS)):
             if step in self.steps or (step == "platforms" and self.platforms_from_sheets):
-                rows = stage(self._dimension_rows(cells, sheet))
+                rows = stage(typed_dimension_rows(cells, sheet))
                 self.dim_rows[step] = rows
                 if step in self.steps:
                     indep.append(_missing_sheet(wbs, cells, sheet))
@@ -127,7 +221,7 @@ class WorkbookLoad:
         name_keys: list[DataFrame] = []
         if "routing" in self.steps:
             sheets, grid = routing_grid(cells)
-            rt = stage(self._routing_rows(grid))
+            rt = stage(typed_routing_rows(grid))
             self.routing_rows = rt
             indep.append(_missing_sheet(wbs, cells, SHEET_ROUTING))
             indep.append(_failures(sheets.where(F.col("c_row").isNull() | F.col("a_row").isNull()),
@@ -137,13 +231,13 @@ class WorkbookLoad:
             name_keys.append(rt.select(*WB, F.lit(SHEET_ROUTING).alias("sheet"), "row_idx",
                                        F.lit("lower").alias("fold"), F.col("lkey").alias("key")))
         if "global_targets" in self.steps:
-            gt = stage(self._global_rows(cells))
+            gt = stage(typed_global_rows(cells))
             self.global_rows = gt
             indep.append(_missing_sheet(wbs, cells, SHEET_GLOBAL_TARGETS))
             indep.append(_failures(gt.where(F.col("base_date").isNull()), SHEET_GLOBAL_TARGETS,
                                    F.col("row_idx"), F.lit(BAD_DATE)))
         if "platform_targets" in self.steps:
-            pt = stage(self._platform_target_rows(cells))
+            pt = stage(typed_platform_target_rows(cells))
             self.pt_rows = pt
             indep.append(_missing_sheet(wbs, cells, SHEET_PLATFORM_TARGETS))
             indep.append(_failures(pt.where(F.col("base_date").isNull()), SHEET_PLATFORM_TARGETS,
@@ -151,7 +245,7 @@ class WorkbookLoad:
             name_keys.append(pt.select(*WB, F.lit(SHEET_PLATFORM_TARGETS).alias("sheet"), "row_idx",
                                        F.lit("lower").alias("fold"), F.col("lkey").alias("key")))
         if "deliveries" in self.steps:
-            dv = stage(self._delivery_rows(cells))
+            dv = stage(typed_delivery_rows(cells))
             self.delivery_rows = dv
             self.delivery_extent = stage(sheet_extent(cells, SHEET_DELIVERIES))
             indep.append(_missing_sheet(wbs, cells, SHEET_DELIVERIES))
@@ -167,92 +261,6 @@ class WorkbookLoad:
         else:
             self.name_keys = None
 
-    def _dimension_rows(self, cells: DataFrame, sheet: str) -> DataFrame:
-        g = sheet_grid(cells, sheet, 3)
-        t0, n0 = F.col("t0"), F.col("n0")
-        alias = F.coalesce(C.cell_text(F.col("t1"), F.col("n1")), F.lit(""))
-        name = F.coalesce(C.cell_text(F.col("t2"), F.col("n2")), F.lit(""))
-        ident = C.row_id(t0, n0)
-        problem = (
-            F.when(C.is_blank(t0, n0), F.lit(C.BLANK_VALUE))
-            .when(n0.isNull() & ~t0.rlike(C.NUMERIC_TEXT), F.lit(C.BAD_NUMBER))
-            .when(ident.isNull(), F.lit(C.OVERFLOW))
-            .when((F.length(alias) > MAX_TEXT) | (F.length(name) > MAX_TEXT), F.lit(TOO_LONG))
-        )
-        return g.select(*WB, "row_idx", ident.alias("id"), alias.alias("alias"), name.alias("name"),
-                        problem.alias("problem"))
-
-    def _routing_rows(self, grid: DataFrame) -> DataFrame:
-        dtype = column_type("routing", "compliance")
-        header_date = C.serial_to_date(F.col("h_num"), F.col("date1904"))
-        c_text, c_num, a_text, a_num = F.col("c_text"), F.col("c_num"), F.col("a_text"), F.col("a_num")
-        has_partner = F.col("partner_row").isNotNull()
-        problem = (
-            F.when(~has_partner, F.lit(MISSING_PARTNER))
-            .when(header_date.isNull(), F.lit(BAD_DATE))
-            .otherwise(_first_problem(
-                C.number_problem(c_text, c_num, dtype, blank_allowed=True),
-                C.number_problem(a_text, a_num, dtype, blank_allowed=True)))
-        )
-        return grid.select(
-            *WB, "row_idx", "col_idx", "label", F.lower("label").alias("lkey"), "partner_row",
-            header_date.alias("base_date"),
-            C.measure(c_text, c_num, dtype).alias("compliance"),
-            C.measure(a_text, a_num, dtype).alias("adherence"),
-            problem.alias("problem"),
-        )
-
-    def _global_rows(self, cells: DataFrame) -> DataFrame:
-        g = sheet_grid(cells, SHEET_GLOBAL_TARGETS, 3)
-        dtype = column_type("global_target", "compliance")
-        value_problem = _first_problem(
-            C.number_problem(F.col("t1"), F.col("n1"), dtype, blank_allowed=False),
-            C.number_problem(F.col("t2"), F.col("n2"), dtype, blank_allowed=False))
-        return g.select(
-            *WB, "row_idx", C.serial_to_date(F.col("n0"), F.col("date1904")).alias("base_date"),
-            C.to_decimal(F.col("t1"), F.col("n1"), dtype).alias("compliance"),
-            C.to_decimal(F.col("t2"), F.col("n2"), dtype).alias("adherence"),
-            value_problem.alias("value_problem"),
-        )
-
-    def _platform_target_rows(self, cells: DataFrame) -> DataFrame:
-        g = sheet_grid(cells, SHEET_PLATFORM_TARGETS, 9)
-        name = F.coalesce(C.cell_text(F.col("t1"), F.col("n1")), F.lit(""))
-        measures, problems = [], []
-        for col, i in PT_MEASURES:
-            dtype = column_type("platform_target", col)
-            t, n = F.col(f"t{i}"), F.col(f"n{i}")
-            measures.append(C.measure(t, n, dtype).alias(col))
-            problems.append(C.number_problem(t, n, dtype, blank_allowed=True))
-        return g.select(
-            *WB, "row_idx", C.serial_to_date(F.col("n0"), F.col("date1904")).alias("base_date"),
-            name.alias("name"), F.lower(name).alias("lkey"), *measures,
-            _first_problem(*problems).alias("value_problem"),
-        )
-
-    def _delivery_rows(self, cells: DataFrame) -> DataFrame:
-        g = sheet_grid(cells, SHEET_DELIVERIES, 9)
-        base_date = C.serial_to_date(F.col("n0"), F.col("date1904"))
-        site = F.coalesce(C.cell_text(F.col("t2"), F.col("n2")), F.lit(""))
-        name = F.coalesce(C.cell_text(F.col("t3"), F.col("n3")), F.lit(""))
-        measures, problems = [], []
-        for col, i in DELIVERY_MEASURES:
-            dtype = column_type("delivery", col)
-            t, n = F.col(f"t{i}"), F.col(f"n{i}")
-            measures.append(C.measure(t, n, dtype).alias(col))
-            problems.append(C.number_problem(t, n, dtype, blank_allowed=True))
-        problem = (
-            F.when(blank_row(9), F.lit(BLANK_ROW))
-            .when(base_date.isNull(), F.lit(BAD_DATE))
-            .otherwise(_first_problem(*problems, F.when(F.length(site) > MAX_TEXT, F.lit(TOO_LONG))))
-        )
-        return g.select(
-            *WB, "row_idx", base_date.alias("base_date"),
-            C.payment_code(F.col("t1"), F.col("n1")).alias("payment_code"),
-            site.alias("delivery_site"), name.alias("name"), F.upper(name).alias("ukey"),
-            *measures, problem.alias("problem"),
-        )
-
     # ---- state-dependent checks for a candidate accepted set ------------------------------------
 
     def platform_catalog(self, accepted: DataFrame) -> DataFrame:
