@@ -37,7 +37,7 @@ from milkrun.schemas import (
     LOAD_STEPS, MAX_TEXT, SHEET_CARRIERS, SHEET_DELIVERIES, SHEET_GLOBAL_TARGETS, SHEET_PLATFORM_TARGETS,
     SHEET_PLATFORMS, SHEET_ROUTING, SHEETS, TABLES, column_type,
 )
-from milkrun.session import checkpoint_root, stage
+from milkrun.session import checkpoint_root, stage, stage_all
 
 FAILURE_COLUMNS = ["source", "batch_seq", "sheet", "row_idx", "reason"]
 MISSING_SHEET = "missing_sheet"
@@ -200,66 +200,86 @@ class WorkbookLoad:
         self.max_rounds = max_rounds
         self._next_delivery_id = next_delivery_id
         checkpoint_root(spark)
-        self.cells = stage(distinct_cells(cells))
-        self.all_wbs = stage(workbooks(self.cells))
+        self.cells = stage(distinct_cells(cells), "cells")
         self._prepare()
 
     # ---- state-independent typing and checks ---------------------------------------------------
 
     def _prepare(self) -> None:
-        cells, wbs = self.cells, self.all_wbs
-        indep: list[DataFrame] = []
-        self.dim_rows: dict[str, DataFrame] = {}
+        cells = self.cells
+        typed: dict[str, DataFrame] = {"workbooks": workbooks(cells)}
         for step, sheet in (("platforms", SHEET_PLATFORMS), ("carriers", SHEET_CARRIERS)):
             if step in self.steps or (step == "platforms" and self.platforms_from_sheets):
-                rows = stage(typed_dimension_rows(cells, sheet))
-                self.dim_rows[step] = rows
-                if step in self.steps:
-                    indep.append(_missing_sheet(wbs, cells, sheet))
-                    indep.append(_failures(rows.where(F.col("problem").isNotNull()), sheet,
-                                           F.col("row_idx"), F.col("problem")))
-        name_keys: list[DataFrame] = []
+                typed[step] = typed_dimension_rows(cells, sheet)
         if "routing" in self.steps:
             sheets, grid = routing_grid(cells)
-            rt = stage(typed_routing_rows(grid))
-            self.routing_rows = rt
-            indep.append(_missing_sheet(wbs, cells, SHEET_ROUTING))
-            indep.append(_failures(sheets.where(F.col("c_row").isNull() | F.col("a_row").isNull()),
+            typed["routing"] = typed_routing_rows(grid)
+            typed["routing_sheets"] = sheets.select(*WB, "c_row", "a_row")
+        if "global_targets" in self.steps:
+            typed["global_targets"] = typed_global_rows(cells)
+        if "platform_targets" in self.steps:
+            typed["platform_targets"] = typed_platform_target_rows(cells)
+        if "deliveries" in self.steps:
+            typed["deliveries"] = typed_delivery_rows(cells)
+            typed["delivery_extent"] = sheet_extent(cells, SHEET_DELIVERIES)
+        typed["sheets_present"] = cells.select(*WB, "sheet").distinct()
+        t = stage_all(typed, "typed")
+        wbs = t["workbooks"]
+        self.all_wbs = wbs
+        present = t["sheets_present"]
+
+        def missing(sheet: str) -> DataFrame:
+            have = present.where(F.col("sheet") == sheet).select(*WB)
+            return _failures(wbs.join(have, WB, "left_anti"), sheet, F.lit(None), F.lit(MISSING_SHEET))
+
+        indep: list[DataFrame] = []
+        name_keys: list[DataFrame] = []
+        self.dim_rows = {k: t[k] for k in ("platforms", "carriers") if k in t}
+        for step, sheet in (("platforms", SHEET_PLATFORMS), ("carriers", SHEET_CARRIERS)):
+            if step in self.steps:
+                rows = t[step]
+                indep.append(missing(sheet))
+                indep.append(_failures(rows.where(F.col("problem").isNotNull()), sheet,
+                                       F.col("row_idx"), F.col("problem")))
+        if "routing" in self.steps:
+            rt = self.routing_rows = t["routing"]
+            indep.append(missing(SHEET_ROUTING))
+            indep.append(_failures(t["routing_sheets"].where(F.col("c_row").isNull() | F.col("a_row").isNull()),
                                    SHEET_ROUTING, F.lit(None), F.lit(MISSING_MARKER)))
             indep.append(_failures(rt.where(F.col("problem").isNotNull()), SHEET_ROUTING,
                                    F.col("row_idx"), F.col("problem")))
             name_keys.append(rt.select(*WB, F.lit(SHEET_ROUTING).alias("sheet"), "row_idx",
                                        F.lit("lower").alias("fold"), F.col("lkey").alias("key")))
         if "global_targets" in self.steps:
-            gt = stage(typed_global_rows(cells))
-            self.global_rows = gt
-            indep.append(_missing_sheet(wbs, cells, SHEET_GLOBAL_TARGETS))
+            gt = self.global_rows = t["global_targets"]
+            indep.append(missing(SHEET_GLOBAL_TARGETS))
             indep.append(_failures(gt.where(F.col("base_date").isNull()), SHEET_GLOBAL_TARGETS,
                                    F.col("row_idx"), F.lit(BAD_DATE)))
         if "platform_targets" in self.steps:
-            pt = stage(typed_platform_target_rows(cells))
-            self.pt_rows = pt
-            indep.append(_missing_sheet(wbs, cells, SHEET_PLATFORM_TARGETS))
+            pt = self.pt_rows = t["platform_targets"]
+            indep.append(missing(SHEET_PLATFORM_TARGETS))
             indep.append(_failures(pt.where(F.col("base_date").isNull()), SHEET_PLATFORM_TARGETS,
                                    F.col("row_idx"), F.lit(BAD_DATE)))
             name_keys.append(pt.select(*WB, F.lit(SHEET_PLATFORM_TARGETS).alias("sheet"), "row_idx",
                                        F.lit("lower").alias("fold"), F.col("lkey").alias("key")))
         if "deliveries" in self.steps:
-            dv = stage(typed_delivery_rows(cells))
-            self.delivery_rows = dv
-            self.delivery_extent = stage(sheet_extent(cells, SHEET_DELIVERIES))
-            indep.append(_missing_sheet(wbs, cells, SHEET_DELIVERIES))
+            dv = self.delivery_rows = t["deliveries"]
+            self.delivery_extent = t["delivery_extent"]
+            indep.append(missing(SHEET_DELIVERIES))
             indep.append(_failures(dv.where(F.col("problem").isNotNull()), SHEET_DELIVERIES,
                                    F.col("row_idx"), F.col("problem")))
             name_keys.append(dv.where(F.col("problem").isNull()).select(
                 *WB, F.lit(SHEET_DELIVERIES).alias("sheet"), "row_idx",
                 F.lit("upper").alias("fold"), F.col("ukey").alias("key")))
-        self.indep_failures = stage(_union(indep)) if indep else None
+        second: dict[str, DataFrame] = {}
+        if indep:
+            second["failures"] = _union(indep)
         if name_keys:
-            self.name_keys = stage(_union(name_keys).groupBy(*WB, "sheet", "fold", "key").agg(
-                F.min("row_idx").alias("row_idx")))
-        else:
-            self.name_keys = None
+            second["names"] = _union(name_keys).groupBy(*WB, "sheet", "fold", "key").agg(
+                F.min("row_idx").alias("row_idx"))
+        s2 = stage_all(second, "checks")
+        self.indep_failures = s2.get("failures")
+        self.name_keys = s2.get("names")
 
     # ---- state-dependent checks for a candidate accepted set ------------------------------------
 
@@ -382,15 +402,13 @@ class WorkbookLoad:
         accepted = self.all_wbs
         if self.indep_failures is not None:
             accepted = accepted.join(self.indep_failures.select(*WB), WB, "left_anti")
-        accepted = stage(accepted)
+        accepted = stage(accepted, "accepted")
         size = accepted.count()
-        dep = None
         for _ in range(self.max_rounds):
             dep = self.dependent_failures(accepted)
             if dep is None:
                 break
-            dep = stage(dep)
-            nxt = stage(accepted.join(dep.select(*WB), WB, "left_anti"))
+            nxt = stage(accepted.join(dep.select(*WB), WB, "left_anti"), "accepted")
             nxt_size = nxt.count()
             if nxt_size == size:
                 break

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
@@ -57,3 +59,20 @@ def stage(df, purpose: str = "stage"):
     path = scratch_folder(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def stage_all(frames: dict, purpose: str = "stage", parallel: int = 8) -> dict:
+    """Stage several independent frames at once; Spark runs the jobs side by side."""
+    if not frames:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(parallel, len(frames))) as pool:
+        futures = {name: pool.submit(stage, df, f"{purpose}-{name}") for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def run_all(actions: list, parallel: int = 8) -> list:
+    """Run independent driver-side actions (writes, counts) concurrently and return their results."""
+    if not actions:
+        return []
+    with ThreadPoolExecutor(max_workers=min(parallel, len(actions))) as pool:
+        return [f.result() for f in [pool.submit(a) for a in actions]]

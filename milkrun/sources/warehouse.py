@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milkrun.schemas import TABLE_NAMES, TABLES
+from milkrun.session import run_all
 
 COMMITS = "_commits"
 
@@ -119,14 +120,16 @@ def commit_state(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     previous = current_state(spark, root)
     version = 1 if previous is None else int(previous["version"]) + 1
     folder = f"states/{version:06d}-{uuid.uuid4().hex[:12]}"
-    for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
-        if name == "delivery":
-            df = df.withColumn("month", F.trunc("base_date", "month"))
-            writer = df.repartition("month").write.mode("errorifexists").partitionBy("month")
-        writer.parquet(f"{root}/{folder}/{name}")
-    for name, df in (extras or {}).items():
-        df.write.mode("errorifexists").parquet(f"{root}/{folder}/{name}")
+    def writer(name: str, df: DataFrame):
+        def write() -> None:
+            if name == "delivery":
+                (df.withColumn("month", F.trunc("base_date", "month")).repartition("month")
+                 .write.mode("errorifexists").partitionBy("month").parquet(f"{root}/{folder}/{name}"))
+            else:
+                df.write.mode("errorifexists").parquet(f"{root}/{folder}/{name}")
+        return write
+
+    run_all([writer(n, d) for n, d in {**tables, **(extras or {})}.items()])
     record = spark.createDataFrame(
         [(version, folder, int(next_delivery_id), _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
         "version long, folder string, next_delivery_id long, committed_at timestamp_ntz",
