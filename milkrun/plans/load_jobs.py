@@ -47,10 +47,14 @@ def _current(spark: SparkSession, warehouse_path: str, target_path: str) -> Ware
 def load_workbooks(spark: SparkSession, cells_path: str, warehouse_path: str,
                    target_path: str | None = None) -> str:
     """Load every not-yet-processed workbook and commit the next state; returns the target folder."""
+    return load_cells(spark, read_cells(spark, cells_path), warehouse_path, target_path)
+
+
+def load_cells(spark: SparkSession, cells: DataFrame, warehouse_path: str, target_path: str | None = None) -> str:
+    """Load the workbooks of a cell frame that the target has not processed yet, and commit."""
     target = target_path or warehouse_path
     state = _current(spark, warehouse_path, target)
     applied = read_extra(spark, target, APPLIED)
-    cells = read_cells(spark, cells_path)
     if applied is not None:
         cells = cells.join(applied.select(*WB), WB, "left_anti")
     if cells.isEmpty():
@@ -59,10 +63,12 @@ def load_workbooks(spark: SparkSession, cells_path: str, warehouse_path: str,
     processed = result.validation.select(*WB, "accepted")
     previous_audit = read_extra(spark, target, AUDIT)
     audit = result.audit if previous_audit is None else previous_audit.unionByName(result.audit)
+    previous_rejected = read_extra(spark, target, REJECTED)
+    rejected = result.validation.where(~F.col("accepted"))
     extras = {
         APPLIED: processed if applied is None else applied.unionByName(processed),
         VALIDATION: result.validation,
-        REJECTED: result.validation.where(~F.col("accepted")),
+        REJECTED: rejected if previous_rejected is None else previous_rejected.unionByName(rejected),
         AUDIT: audit,
     }
     commit_state(spark, target, result.tables, result.next_delivery_id, extras)
