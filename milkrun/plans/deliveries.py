@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,8 +58,8 @@ def top_sites_by_volume(delivery: DataFrame, top: int = 5) -> DataFrame:
         F.sum("volume").alias("volume"))
     w = Window.partitionBy("year", "platform_id").orderBy(F.col("volume").desc(), F.col("delivery_site").asc())
     ranked = sites.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    totals = delivery.groupBy(year_of("base_date").alias("year"), "platform_id").agg(
-        F.sum("volume").alias("total"))
+    # Totals come from the site aggregate, so the fact is scanned and shuffled once.
+    totals = sites.groupBy("year", "platform_id").agg(F.sum("volume").alias("total"))
     return ranked.join(totals, ["year", "platform_id"]).select(
         "year", "platform_id", F.col("rank").cast("int"), "delivery_site", "volume",
         F.when(F.col("total") != 0, F.col("volume").cast("double") / F.col("total").cast("double")).alias("share"),
@@ -227,8 +228,10 @@ def export_deliveries_by_month(delivery: DataFrame, out_root: str) -> DataFrame:
         .repartition("month")
         .write.mode("errorifexists").partitionBy("month").parquet(folder)
     )
-    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(
-        f"{out_root}/_exports")
+    previous = _latest_export(spark, out_root)
+    version = 1 if previous is None else previous[0] + 1
+    spark.createDataFrame([(version, folder)], "version long, folder string").coalesce(1).write.mode(
+        "append").parquet(f"{out_root}/_exports")
     written = spark.read.parquet(folder)
     return written.groupBy(F.col("month").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -238,10 +241,20 @@ def export_deliveries_by_month(delivery: DataFrame, out_root: str) -> DataFrame:
     )
 
 
+def _latest_export(spark: SparkSession, out_root: str) -> tuple[int, str] | None:
+    try:
+        row = spark.read.parquet(f"{out_root}/_exports").orderBy(F.col("version").desc()).first()
+    except AnalysisException:
+        return None
+    return None if row is None else (int(row["version"]), row["folder"])
+
+
 def read_exported_deliveries(spark: SparkSession, out_root: str) -> DataFrame:
     """The delivery rows of the latest completed export, without the partition column."""
-    latest = spark.read.parquet(f"{out_root}/_exports").agg(F.max("folder")).first()[0]
-    return spark.read.parquet(latest).drop("month")
+    latest = _latest_export(spark, out_root)
+    if latest is None:
+        raise FileNotFoundError(f"no completed delivery export under {out_root}")
+    return spark.read.parquet(latest[1]).drop("month")
 
 
 # ---- jobs over a warehouse folder -------------------------------------------------------------
