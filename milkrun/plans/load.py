@@ -88,7 +88,8 @@ def typed_dimension_rows(cells: DataFrame, sheet: str) -> DataFrame:
     name = F.coalesce(C.cell_text(F.col("t2"), F.col("n2")), F.lit(""))
     ident = C.row_id(t0, n0)
     problem = (
-        F.when(C.is_blank(t0, n0), F.lit(C.BLANK_VALUE))
+        F.when(blank_row(3), F.lit(BLANK_ROW))
+        .when(C.is_blank(t0, n0), F.lit(C.BLANK_VALUE))
         .when(n0.isNull() & ~t0.rlike(C.NUMERIC_TEXT), F.lit(C.BAD_NUMBER))
         .when(ident.isNull(), F.lit(C.OVERFLOW))
         .when((F.length(alias) > MAX_TEXT) | (F.length(name) > MAX_TEXT), F.lit(TOO_LONG))
@@ -126,6 +127,7 @@ def typed_global_rows(cells: DataFrame) -> DataFrame:
         C.number_problem(F.col("t2"), F.col("n2"), dtype, blank_allowed=False))
     return g.select(
         *WB, "row_idx", C.serial_to_date(F.col("n0"), F.col("date1904")).alias("base_date"),
+        blank_row(3).alias("blank"),
         C.to_decimal(F.col("t1"), F.col("n1"), dtype).alias("compliance"),
         C.to_decimal(F.col("t2"), F.col("n2"), dtype).alias("adherence"),
         value_problem.alias("value_problem"),
@@ -143,7 +145,7 @@ def typed_platform_target_rows(cells: DataFrame) -> DataFrame:
         problems.append(C.number_problem(t, n, dtype, blank_allowed=True))
     return g.select(
         *WB, "row_idx", C.serial_to_date(F.col("n0"), F.col("date1904")).alias("base_date"),
-        name.alias("name"), F.lower(name).alias("lkey"), *measures,
+        blank_row(9).alias("blank"), name.alias("name"), F.lower(name).alias("lkey"), *measures,
         _first_problem(*problems).alias("value_problem"),
     )
 
@@ -246,20 +248,21 @@ class WorkbookLoad:
             indep.append(missing(SHEET_ROUTING))
             indep.append(_failures(t["routing_sheets"].where(F.col("c_row").isNull() | F.col("a_row").isNull()),
                                    SHEET_ROUTING, F.lit(None), F.lit(MISSING_MARKER)))
+            header = (F.col("problem") == BAD_DATE)
             indep.append(_failures(rt.where(F.col("problem").isNotNull()), SHEET_ROUTING,
-                                   F.col("row_idx"), F.col("problem")))
+                                   F.when(~header, F.col("row_idx")), F.col("problem")))
             name_keys.append(rt.select(*WB, F.lit(SHEET_ROUTING).alias("sheet"), "row_idx",
                                        F.lit("lower").alias("fold"), F.col("lkey").alias("key")))
         if "global_targets" in self.steps:
             gt = self.global_rows = t["global_targets"]
             indep.append(missing(SHEET_GLOBAL_TARGETS))
-            indep.append(_failures(gt.where(F.col("base_date").isNull()), SHEET_GLOBAL_TARGETS,
-                                   F.col("row_idx"), F.lit(BAD_DATE)))
+            indep.append(_failures(gt.where(F.col("base_date").isNull()), SHEET_GLOBAL_TARGETS, F.col("row_idx"),
+                                   F.when(F.col("blank"), F.lit(BLANK_ROW)).otherwise(F.lit(BAD_DATE))))
         if "platform_targets" in self.steps:
             pt = self.pt_rows = t["platform_targets"]
             indep.append(missing(SHEET_PLATFORM_TARGETS))
-            indep.append(_failures(pt.where(F.col("base_date").isNull()), SHEET_PLATFORM_TARGETS,
-                                   F.col("row_idx"), F.lit(BAD_DATE)))
+            indep.append(_failures(pt.where(F.col("base_date").isNull()), SHEET_PLATFORM_TARGETS, F.col("row_idx"),
+                                   F.when(F.col("blank"), F.lit(BLANK_ROW)).otherwise(F.lit(BAD_DATE))))
             name_keys.append(pt.select(*WB, F.lit(SHEET_PLATFORM_TARGETS).alias("sheet"), "row_idx",
                                        F.lit("lower").alias("fold"), F.col("lkey").alias("key")))
         if "deliveries" in self.steps:

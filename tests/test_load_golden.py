@@ -187,3 +187,25 @@ def test_rejected_platform_workbook_hides_its_platform(spark):
     v = {r["source"]: r for r in result.validation.collect()}
     assert v["b.xlsx"]["reason"] == "blank_row" and v["b.xlsx"]["row_idx"] == 2
     assert v["c.xlsx"]["reason"] == "unknown_platform"
+
+
+def test_blank_header_date_fails_without_row(spark):
+    bad = {k: v for k, v in golden_sheets().items()}
+    bad["Roteirização"] = [[None, JAN, None], ["% Cumprimento"], ["Norte", 0.9, 0.9], [None], ["% Aderência"],
+                           ["Norte", 0.5, 0.5]]
+    result = WorkbookLoad(spark, empty_state(spark), cells_frame(spark, cells("bad.xlsx", 1, bad))).run()
+    v = result.validation.first()
+    assert (v["accepted"], v["sheet"], v["row_idx"], v["reason"]) == (False, "Roteirização", None, "bad_date")
+
+
+def test_missing_marker_and_partner(spark):
+    no_marker = {k: v for k, v in golden_sheets().items()}
+    no_marker["Roteirização"] = [[None, JAN], ["Norte", 0.9]]
+    no_partner = {k: v for k, v in golden_sheets().items()}
+    no_partner["Roteirização"] = [[None, JAN], ["% Cumprimento"], ["Norte", 0.9], [None], ["% Aderência"],
+                                  ["Sul", 0.5]]
+    rows = cells("m.xlsx", 1, no_marker) + cells("p.xlsx", 2, no_partner)
+    result = WorkbookLoad(spark, empty_state(spark), cells_frame(spark, rows)).run()
+    v = {r["source"]: (r["sheet"], r["row_idx"], r["reason"]) for r in result.validation.collect()}
+    assert v["m.xlsx"] == ("Roteirização", None, "missing_marker")
+    assert v["p.xlsx"] == ("Roteirização", 2, "missing_partner")
