@@ -277,6 +277,39 @@ def kpi_guard_hits(delivery: DataFrame) -> DataFrame:
     )
 
 
+def target_attainment_streaks(platform_target: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Per platform and target month: delivered volume against the volume target and the run of misses.
+
+    ``attainment`` is actual over target volume (NULL for a zero target);
+    ``below_streak`` counts the consecutive calendar months up to this one in
+    which the platform delivered less than its target (0 when it did not), so
+    sustained misses stand out from a single bad month. Windows run over one
+    row per platform and month.
+    """
+    targets = platform_target.groupBy("platform_id", month_start("base_date").alias("month")).agg(
+        F.sum("volume").alias("target_volume"))
+    actual = delivery.groupBy("platform_id", month_start("base_date").alias("month")).agg(
+        F.sum("volume").alias("actual_volume"))
+    rows = targets.join(actual, ["platform_id", "month"], "left").select(
+        "platform_id", "month", "target_volume",
+        F.coalesce("actual_volume", F.lit(0).cast("decimal(22,0)")).alias("actual_volume"),
+        (F.year("month") * 12 + F.month("month")).alias("month_no"),
+    ).withColumn("below", F.col("actual_volume") < F.col("target_volume"))
+    by_month = Window.partitionBy("platform_id", "below").orderBy("month_no")
+    island = Window.partitionBy("platform_id", "below", "run").orderBy("month_no")
+    return (
+        rows.withColumn("run", F.col("month_no") - F.row_number().over(by_month))
+        .withColumn("streak", F.row_number().over(island))
+        .select(
+            "platform_id", "month", "target_volume", "actual_volume",
+            F.when(F.col("target_volume") != 0,
+                   F.col("actual_volume").cast("double") / F.col("target_volume").cast("double")).alias("attainment"),
+            "below",
+            F.when(F.col("below"), F.col("streak")).otherwise(F.lit(0)).cast("int").alias("below_streak"),
+        )
+    )
+
+
 # ---- jobs over a warehouse folder -------------------------------------------------------------
 
 def annual_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
@@ -336,3 +369,8 @@ def routing_coverage_gaps_job(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_guard_hits_job(spark: SparkSession, root: str) -> DataFrame:
     return kpi_guard_hits(Warehouse(spark, root).delivery)
+
+
+def target_attainment_streaks_job(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return target_attainment_streaks(w.platform_target, w.delivery)
