@@ -183,6 +183,7 @@ class LoadResult:
     validation: DataFrame
     audit: DataFrame
     next_delivery_id: int
+    touched_months: DataFrame | None = None
 
 
 class WorkbookLoad:
@@ -513,8 +514,12 @@ class WorkbookLoad:
         stored_keep = stored.join(last_cover.select("base_date"), "base_date", "left_anti").select(cols)
         new_keep = new_rows.join(last_cover, "base_date").where(F.col("last_wb") == workbook_order()).select(cols)
         nxt = stored_keep.unionByName(new_keep)
+        self.touched_months = cover.select(F.trunc("base_date", "month").alias("month")).distinct()
         # Rows each workbook deletes: those present just before it and dated inside its range.
-        origins = stored.groupBy("base_date").agg(F.count(F.lit(1)).alias("cnt")).select(
+        bounds = ranges.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+        in_range = stored.limit(0) if bounds["lo"] is None else stored.where(
+            (F.col("base_date") >= F.lit(bounds["lo"])) & (F.col("base_date") <= F.lit(bounds["hi"])))
+        origins = in_range.groupBy("base_date").agg(F.count(F.lit(1)).alias("cnt")).select(
             "base_date", F.lit(None).cast("struct<batch_seq:bigint,source:string>").alias("origin"), "cnt"
         ).unionByName(new_rows.groupBy("base_date", workbook_order().alias("origin")).agg(
             F.count(F.lit(1)).alias("cnt")))
@@ -572,5 +577,7 @@ class WorkbookLoad:
             next_id = self._base_delivery_id()
         audit = _union(audits) if audits else None
         validation = stage(self.validation(accepted, stage(failures)))
+        touched = getattr(self, "touched_months", None) if "deliveries" in self.steps else None
         return LoadResult(tables=tables, accepted=accepted, validation=validation,
-                          audit=audit, next_delivery_id=next_id)
+                          audit=audit, next_delivery_id=next_id,
+                          touched_months=None if touched is None else stage(touched, "touched"))

@@ -71,7 +71,11 @@ def load_cells(spark: SparkSession, cells: DataFrame, warehouse_path: str, targe
         REJECTED: rejected if previous_rejected is None else previous_rejected.unionByName(rejected),
         AUDIT: audit,
     }
-    commit_state(spark, target, result.tables, result.next_delivery_id, extras)
+    touched = None
+    if result.touched_months is not None:
+        # Months whose rows a load can change; bounded by the calendar.
+        touched = [r["month"] for r in result.touched_months.collect()]
+    commit_state(spark, target, result.tables, result.next_delivery_id, extras, touched_months=touched)
     return target
 
 

@@ -21,6 +21,7 @@ from milkrun.schemas import TABLE_NAMES, TABLES
 from milkrun.session import run_all
 
 COMMITS = "_commits"
+MONTHS = "delivery_months"
 
 
 def conform_columns(df: DataFrame, table: str) -> DataFrame:
@@ -33,7 +34,8 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
             return None
         raise
 
@@ -82,10 +84,28 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = self.spark.read.parquet(self.path(name))
+            df = self._read_months() if name == "delivery" and self._state is not None else None
+            if df is None:
+                df = self.spark.read.parquet(self.path(name))
             self._cache[name] = conform_columns(df, name) if name in TABLES else df
         return self._cache[name]
 
+    def month_manifest(self) -> DataFrame | None:
+        """(month, path) of every delivery month folder in the current snapshot."""
+        if self._state is None:
+            return None
+        return _try_read(self.spark, f"{self.root}/{self._state['folder']}/{MONTHS}")
+
+    def _read_months(self) -> DataFrame | None:
+        manifest = self.month_manifest()
+        if manifest is None:
+            return None
+        # One path per calendar month: the list is bounded by the calendar, not by the rows.
+        paths = [r["path"] for r in manifest.select("path").collect()]
+        if not paths:
+            return self.spark.createDataFrame([], TABLES["delivery"])
+        return self.spark.read.schema(TABLES["delivery"]).parquet(*paths)
+
     def raw(self, name: str) -> DataFrame:
         """A table's declared columns as stored, without casting (for data-quality checks)."""
         df = self.spark.read.parquet(self.path(name))
@@ -110,26 +130,59 @@ class Warehouse:
 
 
 def commit_state(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                 next_delivery_id: int, extras: dict[str, DataFrame] | None = None) -> str:
+                 next_delivery_id: int, extras: dict[str, DataFrame] | None = None,
+                 touched_months: list | None = None) -> str:
     """Write a full next state as a new snapshot, then record it as committed.
 
     The snapshot folder is new and unique, so the previous state stays intact
     until the commit record is appended; a stop before that leaves the
-    previous snapshot current. The delivery table is partitioned by month.
+    previous snapshot current. The delivery fact is stored one folder per
+    month and listed in the snapshot's month manifest. When the previous
+    snapshot has a manifest and ``touched_months`` names the months a change
+    can affect, only those months are rewritten; every other month keeps its
+    previous folder, and a touched month left without rows drops out.
     """
     previous = current_state(spark, root)
     version = 1 if previous is None else int(previous["version"]) + 1
     folder = f"states/{version:06d}-{uuid.uuid4().hex[:12]}"
+    prior_manifest = None
+    if previous is not None and touched_months is not None:
+        prior_manifest = _try_read(spark, f"{root}/{previous['folder']}/{MONTHS}")
+    delivery_folder = f"{root}/{folder}/delivery"
+
+    def write_delivery(df: DataFrame) -> None:
+        month = F.trunc("base_date", "month")
+        if prior_manifest is not None:
+            if touched_months:
+                # A plain date range reaches the Parquet scan, so only files of touched months are read.
+                lo, hi = min(touched_months), max(touched_months)
+                in_range = (F.col("base_date") >= F.lit(lo)) & (F.col("base_date") < F.add_months(F.lit(hi), 1))
+                df = df.where(in_range & month.isin(list(touched_months)))
+            else:
+                df = df.limit(0)
+        (df.withColumn("month", month).repartition("month")
+         .write.mode("errorifexists").partitionBy("month").parquet(delivery_folder))
+
     def writer(name: str, df: DataFrame):
         def write() -> None:
             if name == "delivery":
-                (df.withColumn("month", F.trunc("base_date", "month")).repartition("month")
-                 .write.mode("errorifexists").partitionBy("month").parquet(f"{root}/{folder}/{name}"))
+                write_delivery(df)
             else:
                 df.write.mode("errorifexists").parquet(f"{root}/{folder}/{name}")
         return write
 
     run_all([writer(n, d) for n, d in {**tables, **(extras or {})}.items()])
+    if "delivery" in tables:
+        written = _try_read(spark, delivery_folder)
+        months = [] if written is None or "month" not in written.columns else [
+            r["month"] for r in written.select("month").distinct().collect()]
+        entries = [(m, f"{delivery_folder}/month={m.isoformat()}") for m in months]
+        manifest = spark.createDataFrame(entries, "month date, path string")
+        if prior_manifest is not None:
+            kept = prior_manifest.where(~F.col("month").isin(list(touched_months))) if touched_months \
+                else prior_manifest
+            manifest = kept.select("month", "path").unionByName(manifest)
+        manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{folder}/{MONTHS}")
     record = spark.createDataFrame(
         [(version, folder, int(next_delivery_id), _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
         "version long, folder string, next_delivery_id long, committed_at timestamp_ntz",

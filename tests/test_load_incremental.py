@@ -27,3 +27,21 @@ def test_one_run_equals_run_per_workbook(spark, sf001):
     assert a.next_delivery_id == b.next_delivery_id
     again = load_cells(spark, cells, sf001, one_by_one)
     assert Warehouse(spark, again).version == b.version
+
+
+def test_commits_rewrite_only_touched_months(spark, sf001):
+    cells = read_cells(spark, cells_path_of(sf001))
+    order = [tuple(r) for r in cells.select("batch_seq", "source").distinct().orderBy("batch_seq", "source").collect()]
+    target = scratch_folder(spark, "months")
+    first_bs, first_src = order[0]
+    load_cells(spark, cells.where((F.col("batch_seq") == first_bs) & (F.col("source") == first_src)), sf001, target)
+    before = {r["month"]: r["path"] for r in Warehouse(spark, target).month_manifest().collect()}
+    load_cells(spark, cells, sf001, target)
+    after_wh = Warehouse(spark, target)
+    after = {r["month"]: r["path"] for r in after_wh.month_manifest().collect()}
+    touched = {m for m in after if after[m] != before.get(m)} | (set(before) - set(after))
+    untouched = set(before) & set(after) - touched
+    assert untouched, "a later load should leave some months in place"
+    assert all(after[m] == before[m] for m in untouched)
+    months = {r["m"] for r in after_wh.delivery.select(F.trunc("base_date", "month").alias("m")).distinct().collect()}
+    assert months == set(after)
