@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from milkrun.functions.kpi import delivery_kpis, mean_of, nonzero, year_of
 from milkrun.operators.sheets import WB
-from milkrun.plans.load_jobs import load_cells
+from milkrun.plans.load_jobs import APPLIED, load_cells
 from milkrun.plans.scorecard import SCORECARD_COLUMNS, annual_targets
 from milkrun.plans.workbooks import unresolved_platform_names
 from milkrun.schemas import CELLS, TABLES
 from milkrun.session import scratch_folder
-from milkrun.sources.warehouse import Warehouse
+from milkrun.sources.warehouse import Warehouse, read_extra
 
 
 def stream_source_path(path: str) -> str:
@@ -157,14 +157,22 @@ def stream_workbook_load(spark: SparkSession, cells_path: str, warehouse_path: s
     """
     store = f"{target_path}/_incoming"
 
+    def pending() -> DataFrame:
+        # Incoming cells are partitioned by batch_seq, so skipping applied batches prunes whole folders.
+        seen = spark.read.parquet(store).drop("batch").withColumn("batch_seq", F.col("batch_seq").cast("long"))
+        applied = read_extra(spark, target_path, APPLIED)
+        done = None if applied is None else applied.agg(F.max("batch_seq")).first()[0]
+        return seen if done is None else seen.where(F.col("batch_seq") >= F.lit(done))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-        seen = spark.read.parquet(store).drop("batch")
-        newest = seen.agg(F.max("batch_seq")).first()[0]
-        load_cells(spark, seen.where(F.col("batch_seq") < F.lit(newest)), warehouse_path, target_path)
+        batch.distinct().write.mode("overwrite").partitionBy("batch_seq").parquet(f"{store}/batch={batch_id}")
+        cells = pending().select([f.name for f in CELLS.fields])
+        newest = cells.agg(F.max("batch_seq")).first()[0]
+        if newest is not None:
+            load_cells(spark, cells.where(F.col("batch_seq") < F.lit(newest)), warehouse_path, target_path)
 
     _run(read_stream(spark, cells_path), target_path, "workbooks", handle, mode="append")
-    load_cells(spark, spark.read.parquet(store).drop("batch"), warehouse_path, target_path)
+    load_cells(spark, pending().select([f.name for f in CELLS.fields]), warehouse_path, target_path)
     return Warehouse(spark, target_path).delivery
 
 

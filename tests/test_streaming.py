@@ -43,3 +43,19 @@ def test_unresolved_names_stream_equals_batch(spark, sf001):
 def test_workbook_load_stream_equals_batch(spark, sf001):
     assert_same_rows(rows_of_spark(S.stream_workbook_load_job(spark, sf001)),
                      rows_of_spark(load_jobs.load_workbooks_job(spark, sf001)))
+
+
+def test_workbook_load_over_several_micro_batches(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from milkrun.plans.load_jobs import cells_path_of, read_cells
+    from milkrun.session import scratch_folder
+
+    cells = read_cells(spark, cells_path_of(sf001))
+    seqs = sorted(r[0] for r in cells.select("batch_seq").distinct().collect())
+    src = tmp_path / "arriving"
+    for i, chunk in enumerate([seqs[:1], seqs[1:2], seqs[2:]]):
+        cells.where(F.col("batch_seq").isin(chunk)).coalesce(1).write.parquet(str(src / f"part{i}"))
+    got = S.stream_workbook_load(spark, str(src) + "/*/*.parquet", sf001, scratch_folder(spark, "stream-multi"))
+    want = load_jobs.load_workbooks_job(spark, sf001)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
