@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milkrun.functions import cells as C
+from milkrun.operators.changes import first_per_key, new_keys, upsert
 from milkrun.operators.sheets import (
     WB, blank_row, distinct_cells, routing_grid, sheet_extent, sheet_grid, workbook_order, workbooks,
 )
@@ -447,34 +448,26 @@ class WorkbookLoad:
                         accepted: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         rows = self.dim_rows[step].where(F.col("problem").isNull()).join(accepted, WB, "left_semi")
         stored, stored_alias = self.state[table], self.state[alias_table]
-        order = F.struct("batch_seq", "source", "row_idx")
-        new_ent = (
-            rows.join(stored.select(F.col(id_col).alias("id")), "id", "left_anti")
-            .groupBy("id").agg(F.min_by(F.struct("name", "batch_seq", "source"), order).alias("f"))
-            .select(F.col("id").alias(id_col), F.col("f.name").alias(name_col),
-                    F.col("f.batch_seq").alias("batch_seq"), F.col("f.source").alias("source"))
-        )
-        new_alias = (
-            rows.join(stored_alias.select("alias"), "alias", "left_anti")
-            .groupBy("alias").agg(F.min_by(F.struct("id", "batch_seq", "source"), order).alias("f"))
-            .select("alias", F.col("f.id").alias(id_col), F.col("f.batch_seq").alias("batch_seq"),
-                    F.col("f.source").alias("source"))
-        )
-        ent_next = stored.unionByName(new_ent.select(id_col, name_col))
-        alias_next = stored_alias.unionByName(new_alias.select("alias", id_col))
+        order = ["batch_seq", "source", "row_idx"]
+        rows = rows.select(F.col("id").alias(id_col), F.col("name").alias(name_col), "alias", *order)
+        new_ent = first_per_key(new_keys(rows.drop("alias"), stored, [id_col]), [id_col], order)
+        new_alias = first_per_key(new_keys(rows.drop(name_col), stored_alias, ["alias"]), ["alias"], order)
+        ent_next = stored.unionByName(new_ent.select(stored.columns))
+        alias_next = stored_alias.unionByName(new_alias.select(stored_alias.columns))
         counts = _union([new_ent.select(*WB), new_alias.select(*WB)]).groupBy(*WB).agg(
             F.count(F.lit(1)).alias("inserted"))
         return ent_next, alias_next, counts
 
     def _routing_next(self, accepted: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
         names = resolved.where(F.col("fold") == "lower").select(*WB, F.col("key").alias("lkey"), "platform_id")
-        writes = self.routing_rows.join(accepted, WB, "left_semi").join(names, [*WB, "lkey"])
+        writes = self.routing_rows.join(accepted, WB, "left_semi").join(names, [*WB, "lkey"]).select(
+            "base_date", "platform_id", "compliance", "adherence", "batch_seq", "source", "row_idx")
         keys = ["base_date", "platform_id"]
-        order = F.struct("batch_seq", "source", "row_idx")
-        last = writes.groupBy(*keys).agg(F.max_by(F.struct("compliance", "adherence"), order).alias("v")).select(
-            *keys, "v.compliance", "v.adherence")
+        order_cols = ["batch_seq", "source", "row_idx"]
         stored = self.state["routing"]
-        nxt = stored.join(last.select(*keys), keys, "left_anti").unionByName(last)
+        nxt = upsert(stored, writes, keys, order_cols)
+        # A write inserts when it is the first write of a key that was not stored; later writes update.
+        order = F.struct(*order_cols)
         stored_keys = stored.select(*keys).distinct().withColumn("stored", F.lit(True))
         firsts = writes.groupBy(*keys).agg(F.min(order).alias("first"))
         audit = (
