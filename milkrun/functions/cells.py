@@ -108,3 +108,26 @@ def payment_code(text: Column, num: Column) -> Column:
         .when(num.isNull() | (num == 0), F.lit("0"))
         .otherwise(number_text(num))
     )
+
+
+def parsed_number_columns(i: int, dtype: T.DecimalType, prefix: str = "") -> list[Column]:
+    """Helper columns for cell ``i``: the rounded value, blank flag and numeric flag, computed once."""
+    t, n = F.col(f"{prefix}t{i}"), F.col(f"{prefix}n{i}")
+    return [
+        to_decimal(t, n, dtype).alias(f"_v{i}"),
+        is_blank(t, n).alias(f"_b{i}"),
+        (n.isNotNull() | t.rlike(NUMERIC_TEXT)).alias(f"_ok{i}"),
+    ]
+
+
+def parsed_measure(i: int, dtype: T.DecimalType, blank_as_zero: bool = True) -> Column:
+    zero = F.lit(0).cast(dtype) if blank_as_zero else F.lit(None).cast(dtype)
+    return F.when(F.col(f"_b{i}"), zero).otherwise(F.col(f"_v{i}"))
+
+
+def parsed_problem(i: int, blank_allowed: bool) -> Column:
+    return (
+        F.when(F.col(f"_b{i}"), F.lit(None if blank_allowed else BLANK_VALUE).cast("string"))
+        .when(~F.col(f"_ok{i}"), F.lit(BAD_NUMBER))
+        .when(F.col(f"_v{i}").isNull(), F.lit(OVERFLOW))
+    )

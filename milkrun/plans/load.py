@@ -123,55 +123,56 @@ def typed_global_rows(cells: DataFrame) -> DataFrame:
     """Meta Geral rows: date (NULL if invalid), measures and the problem a new row would have."""
     g = sheet_grid(cells, SHEET_GLOBAL_TARGETS, 3)
     dtype = column_type("global_target", "compliance")
-    value_problem = _first_problem(
-        C.number_problem(F.col("t1"), F.col("n1"), dtype, blank_allowed=False),
-        C.number_problem(F.col("t2"), F.col("n2"), dtype, blank_allowed=False))
-    return g.select(
+    parsed = g.select(
         *WB, "row_idx", C.serial_to_date(F.col("n0"), F.col("date1904")).alias("base_date"),
         blank_row(3).alias("blank"),
-        C.to_decimal(F.col("t1"), F.col("n1"), dtype).alias("compliance"),
-        C.to_decimal(F.col("t2"), F.col("n2"), dtype).alias("adherence"),
-        value_problem.alias("value_problem"),
+        *C.parsed_number_columns(1, dtype), *C.parsed_number_columns(2, dtype))
+    return parsed.select(
+        *WB, "row_idx", "base_date", "blank",
+        C.parsed_measure(1, dtype, blank_as_zero=False).alias("compliance"),
+        C.parsed_measure(2, dtype, blank_as_zero=False).alias("adherence"),
+        _first_problem(C.parsed_problem(1, False), C.parsed_problem(2, False)).alias("value_problem"),
     )
 
+
 def typed_platform_target_rows(cells: DataFrame) -> DataFrame:
     """Metas Plataforma rows: date, name, measures (blank 0) and the problem a new row would have."""
     g = sheet_grid(cells, SHEET_PLATFORM_TARGETS, 9)
     name = F.coalesce(C.cell_text(F.col("t1"), F.col("n1")), F.lit(""))
-    measures, problems = [], []
-    for col, i in PT_MEASURES:
-        dtype = column_type("platform_target", col)
-        t, n = F.col(f"t{i}"), F.col(f"n{i}")
-        measures.append(C.measure(t, n, dtype).alias(col))
-        problems.append(C.number_problem(t, n, dtype, blank_allowed=True))
-    return g.select(
+    types = {i: column_type("platform_target", col) for col, i in PT_MEASURES}
+    parsed = g.select(
         *WB, "row_idx", C.serial_to_date(F.col("n0"), F.col("date1904")).alias("base_date"),
-        blank_row(9).alias("blank"), name.alias("name"), F.lower(name).alias("lkey"), *measures,
-        _first_problem(*problems).alias("value_problem"),
+        blank_row(9).alias("blank"), name.alias("name"),
+        *[c for i, dtype in types.items() for c in C.parsed_number_columns(i, dtype)])
+    return parsed.select(
+        *WB, "row_idx", "base_date", "blank", "name", F.lower("name").alias("lkey"),
+        *[C.parsed_measure(i, types[i]).alias(col) for col, i in PT_MEASURES],
+        _first_problem(*[C.parsed_problem(i, True) for _, i in PT_MEASURES]).alias("value_problem"),
     )
 
+
 def typed_delivery_rows(cells: DataFrame) -> DataFrame:
     """Indicadores rows: typed delivery values and the first problem of the row."""
     g = sheet_grid(cells, SHEET_DELIVERIES, 9)
-    base_date = C.serial_to_date(F.col("n0"), F.col("date1904"))
-    site = F.coalesce(C.cell_text(F.col("t2"), F.col("n2")), F.lit(""))
-    name = F.coalesce(C.cell_text(F.col("t3"), F.col("n3")), F.lit(""))
-    measures, problems = [], []
-    for col, i in DELIVERY_MEASURES:
-        dtype = column_type("delivery", col)
-        t, n = F.col(f"t{i}"), F.col(f"n{i}")
-        measures.append(C.measure(t, n, dtype).alias(col))
-        problems.append(C.number_problem(t, n, dtype, blank_allowed=True))
+    types = {i: column_type("delivery", col) for col, i in DELIVERY_MEASURES}
+    parsed = g.select(
+        *WB, "row_idx",
+        C.serial_to_date(F.col("n0"), F.col("date1904")).alias("base_date"),
+        blank_row(9).alias("blank"),
+        C.payment_code(F.col("t1"), F.col("n1")).alias("payment_code"),
+        F.coalesce(C.cell_text(F.col("t2"), F.col("n2")), F.lit("")).alias("delivery_site"),
+        F.coalesce(C.cell_text(F.col("t3"), F.col("n3")), F.lit("")).alias("name"),
+        *[c for i, dtype in types.items() for c in C.parsed_number_columns(i, dtype)])
     problem = (
-        F.when(blank_row(9), F.lit(BLANK_ROW))
-        .when(base_date.isNull(), F.lit(BAD_DATE))
-        .otherwise(_first_problem(*problems, F.when(F.length(site) > MAX_TEXT, F.lit(TOO_LONG))))
+        F.when(F.col("blank"), F.lit(BLANK_ROW))
+        .when(F.col("base_date").isNull(), F.lit(BAD_DATE))
+        .otherwise(_first_problem(*[C.parsed_problem(i, True) for _, i in DELIVERY_MEASURES],
+                                  F.when(F.length("delivery_site") > MAX_TEXT, F.lit(TOO_LONG))))
     )
-    return g.select(
-        *WB, "row_idx", base_date.alias("base_date"),
-        C.payment_code(F.col("t1"), F.col("n1")).alias("payment_code"),
-        site.alias("delivery_site"), name.alias("name"), F.upper(name).alias("ukey"),
-        *measures, problem.alias("problem"),
+    return parsed.select(
+        *WB, "row_idx", "base_date", "payment_code", "delivery_site", "name", F.upper("name").alias("ukey"),
+        *[C.parsed_measure(i, types[i]).alias(col) for col, i in DELIVERY_MEASURES],
+        problem.alias("problem"),
     )
 
 
