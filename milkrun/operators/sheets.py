@@ -54,9 +54,26 @@ def sheet_grid(cells: DataFrame, sheet: str, width: int) -> DataFrame:
         aggs.append(F.max(F.when(F.col("col_idx") == i, F.col("text_value"))).alias(f"t{i}"))
         aggs.append(F.max(F.when(F.col("col_idx") == i, F.col("num_value"))).alias(f"n{i}"))
     pivot = s.groupBy(*WB, "row_idx").agg(*aggs)
-    rows = sheet_extent(cells, sheet).select(
-        *WB, "date1904", F.explode(_index_range(F.lit(1), F.col("n_rows"))).alias("row_idx"))
-    return rows.join(pivot, [*WB, "row_idx"], "left")
+    return sheet_positions(sheet_extent(cells, sheet)).join(pivot, [*WB, "row_idx"], "left")
+
+
+# Rows of one sheet are generated in blocks of this many positions.
+ROW_BLOCK = 65536
+
+
+def sheet_positions(extent: DataFrame) -> DataFrame:
+    """Row positions 1..n_rows-1 of every sheet in ``extent``: source, batch_seq, date1904, row_idx.
+
+    Positions are made in blocks of ``ROW_BLOCK``: the blocks are spread over
+    tasks by hash before each is expanded, so a very long sheet is neither
+    generated by one task nor held as one long array.
+    """
+    n_blocks = F.floor((F.col("n_rows") + (ROW_BLOCK - 2)) / ROW_BLOCK).cast("int")
+    blocks = extent.select(*WB, "date1904", "n_rows", F.explode(_index_range(F.lit(0), n_blocks)).alias("block"))
+    start = F.col("block") * ROW_BLOCK + 1
+    end = F.when(F.col("n_rows") - start < ROW_BLOCK, F.col("n_rows")).otherwise(start + ROW_BLOCK)
+    return blocks.repartition(*WB, "block").select(
+        *WB, "date1904", F.explode(_index_range(start, end)).alias("row_idx"))
 
 
 def blank_row(width: int) -> Column:

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from milkrun.operators.sheets import sheet_rows
 from milkrun.plans import workbooks as W
 from milkrun.schemas import TABLES
@@ -79,3 +81,21 @@ def test_batch_bounds_and_inventory(spark):
     assert (b["rows"], b["first_date"], b["last_date"]) == (5, JAN, dt.date(2018, 4, 1))
     inv = {r["sheet"]: r for r in W.workbook_inventory(golden(spark)).collect()}
     assert (inv["Plataforma"]["cells"], inv["Plataforma"]["n_rows"], inv["Plataforma"]["n_cols"]) == (18, 6, 3)
+
+
+def test_sheet_positions_cover_every_row_once_across_blocks(spark):
+    from milkrun.operators.sheets import ROW_BLOCK, sheet_positions
+
+    sizes = [0, 1, 2, 3, ROW_BLOCK, ROW_BLOCK + 1, ROW_BLOCK + 2, 2 * ROW_BLOCK + 5]
+    extent = spark.createDataFrame(
+        [(f"wb{i}.xlsx", i, n, i % 2 == 0) for i, n in enumerate(sizes)] + [("wb_null.xlsx", 99, None, False)],
+        "source string, batch_seq long, n_rows int, date1904 boolean")
+    got = sheet_positions(extent).groupBy("source").agg(
+        F.count("row_idx").alias("rows"), F.countDistinct("row_idx").alias("distinct"),
+        F.min("row_idx").alias("lo"), F.max("row_idx").alias("hi"))
+    found = {r["source"]: (r["rows"], r["distinct"], r["lo"], r["hi"]) for r in got.collect()}
+    for i, n in enumerate(sizes):
+        want = (n - 1, n - 1, 1, n - 1) if n >= 2 else None
+        assert found.get(f"wb{i}.xlsx") == want, (n, found.get(f"wb{i}.xlsx"))
+    assert "wb_null.xlsx" not in found
+    assert dict(sheet_positions(extent).dtypes)["row_idx"] == "int"
