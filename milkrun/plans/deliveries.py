@@ -215,7 +215,9 @@ def delivery_multiset_diff(a: DataFrame, b: DataFrame) -> DataFrame:
 def export_deliveries_by_month(delivery: DataFrame, out_root: str) -> DataFrame:
     """Write the delivery table partitioned by month as a new snapshot, then report each month.
 
-    The snapshot folder is new for every run and becomes current only when the
+    Rows are rebalanced by month, so each month's files come from few tasks
+    while adaptive execution splits a month too large for one task. The
+    snapshot folder is new for every run and becomes current only when the
     ``_exports`` record is appended after the write, so the previous copy stays
     readable until the new one is complete; months without rows simply have no
     partition in the new snapshot.
@@ -225,7 +227,7 @@ def export_deliveries_by_month(delivery: DataFrame, out_root: str) -> DataFrame:
     folder = f"{out_root}/snapshots/{run}"
     (
         delivery.withColumn("month", month_start("base_date"))
-        .repartition("month")
+        .hint("rebalance", "month")
         .write.mode("errorifexists").partitionBy("month").parquet(folder)
     )
     previous = _latest_export(spark, out_root)

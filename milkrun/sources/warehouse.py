@@ -160,7 +160,8 @@ def commit_state(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                 df = df.where(in_range & month.isin(list(touched_months)))
             else:
                 df = df.limit(0)
-        (df.withColumn("month", month).repartition("month")
+        # Rebalance groups rows by month but lets adaptive execution split a hot month over several tasks.
+        (df.withColumn("month", month).hint("rebalance", "month")
          .write.mode("errorifexists").partitionBy("month").parquet(delivery_folder))
 
     def writer(name: str, df: DataFrame):

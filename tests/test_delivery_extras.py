@@ -47,6 +47,28 @@ def test_export_round_trip(spark, sf001, tmp_path):
     assert again.count() == smaller.count()
 
 
+
+def test_export_splits_a_hot_month_over_several_writers(spark, sf001, tmp_path):
+    # Nine of every ten rows are moved into one month, read over several input partitions.
+    d = Warehouse(spark, sf001).delivery
+    hot = d.repartition(6).withColumn(
+        "base_date", F.when(F.col("delivery_id") % 10 != 0, F.lit("2020-01-15").cast("date")).otherwise(
+            F.col("base_date")))
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        stats = {r["month"]: r["rows"] for r in deliveries.export_deliveries_by_month(
+            hot, str(tmp_path / "export")).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    want = {r["month"]: r["n"] for r in hot.groupBy(F.trunc("base_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    assert stats == want
+    files = list((tmp_path / "export" / "snapshots").glob("*/month=2020-01-01/*.parquet"))
+    assert len(files) > 1
+    back = deliveries.read_exported_deliveries(spark, str(tmp_path / "export")).select(d.columns)
+    assert back.exceptAll(hot).count() == 0 and hot.exceptAll(back).count() == 0
+
 def test_scan_range_with_platforms(spark, sf001):
     d = Warehouse(spark, sf001).delivery
     got = deliveries.scan_delivery_range(d, "2018-01-01", "2018-12-31", [1, 2]).collect()
