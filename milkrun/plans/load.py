@@ -188,6 +188,9 @@ class LoadResult:
     touched_months: DataFrame | None = None
 
 
+# Largest span of replaced days (about 270 years, a few MB as a hash table) whose day table is broadcast.
+MAX_BROADCAST_DAYS = 100_000
+
 class WorkbookLoad:
     """One load of many workbooks onto a stored state, with the given steps."""
 
@@ -503,6 +506,11 @@ class WorkbookLoad:
         ranges = new_rows.groupBy(*WB).agg(F.min("base_date").alias("lo"), F.max("base_date").alias("hi"))
         cover = ranges.select(*WB, F.explode(F.sequence("lo", "hi")).alias("base_date"))
         last_cover = cover.groupBy("base_date").agg(F.max(workbook_order()).alias("last_wb"))
+        bounds = ranges.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+        # last_cover holds one row per covered day; when that span is known to be small it is
+        # broadcast, so neither the stored fact nor the new rows are shuffled to apply it.
+        if bounds["lo"] is not None and (bounds["hi"] - bounds["lo"]).days < MAX_BROADCAST_DAYS:
+            last_cover = F.broadcast(last_cover)
         cols = [f.name for f in TABLES["delivery"].fields]
         stored = self.state["delivery"]
         stored_keep = stored.join(last_cover.select("base_date"), "base_date", "left_anti").select(cols)
@@ -510,7 +518,6 @@ class WorkbookLoad:
         nxt = stored_keep.unionByName(new_keep)
         self.touched_months = cover.select(F.trunc("base_date", "month").alias("month")).distinct()
         # Rows each workbook deletes: those present just before it and dated inside its range.
-        bounds = ranges.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
         in_range = stored.limit(0) if bounds["lo"] is None else stored.where(
             (F.col("base_date") >= F.lit(bounds["lo"])) & (F.col("base_date") <= F.lit(bounds["hi"])))
         origins = in_range.groupBy("base_date").agg(F.count(F.lit(1)).alias("cnt")).select(
