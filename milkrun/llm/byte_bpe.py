@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,15 +43,26 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PIECE_PATTERN):
         self.ranks = {entry.decode("latin-1"): rank for entry, rank in ranks.items()}
-        self.entries = {rank: entry for entry, rank in ranks.items()}
+        self.entries = np.full(max(ranks.values()) + 1, None, object)
+        self.entries[list(ranks.values())] = list(ranks)
         self.pieces = regex.compile(pattern)
         self.text = {rank: entry for entry, rank in self.ranks.items()}
         #: Entries that merging can give; a search from the left may only use these.
-        self.reached = {e: r for e, r in self.ranks.items() if merge_in_rank_order(e, self.ranks) == [r]}
-        self.longest = max(map(len, self.ranks))
+        reached = {e: r for e, r in self.ranks.items() if merge_in_rank_order(e, self.ranks) == [r]}
+        self.reach = max(map(len, self.ranks))
         self.found = ahocorasick.Automaton()
-        for entry, rank in self.reached.items():
-            self.found.add_word(entry, rank)
+        #: The longest entry that begins a string, for every string that begins an entry.
+        self.longest: dict[str, int] = {}
+        #: The next shorter entry that begins an entry.
+        self.shorter: dict[int, int | None] = {}
+        for entry in sorted(reached):
+            self.found.add_word(entry, reached[entry])
+            best = None
+            for size in range(1, len(entry) + 1):
+                if size == len(entry):
+                    self.shorter[reached[entry]] = best
+                best = reached.get(entry[:size], best)
+                self.longest[entry[:size]] = best
         self.fits = lru_cache(maxsize=500_000)(self._fits)
 
     def _fits(self, left: int, right: int) -> bool:
@@ -60,35 +72,39 @@ class ByteBpe:
         """Ids of one piece, given as Latin-1 characters."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        longest_match, reached, fits, reach = self.found.longest_prefix, self.reached, self.fits, self.longest
+        path_length, longest, shorter, fits, reach, text = (
+            self.found.longest_prefix, self.longest, self.shorter, self.fits, self.reach, self.text)
+        match = lambda at: longest[(part := piece[at:at + reach])[:path_length(part)]]
         dead = bytearray(len(piece) + 1)
         path: list[int] = []
-        at, size = 0, longest_match(piece[:reach])
+        at, rank = 0, match(0)
         while at < len(piece):
-            while size:
-                rank = reached.get(piece[at:at + size])
-                if rank is not None and not dead[at + size] and (not path or fits(path[-1], rank)):
-                    break
-                size -= 1
-            if size:
+            while rank is not None and (dead[at + len(text[rank])] or path and not fits(path[-1], rank)):
+                rank = shorter[rank]
+            if rank is not None:
                 path.append(rank)
-                at += size
-                size = longest_match(piece[at:at + reach])
+                at += len(text[rank])
+                if at < len(piece):
+                    rank = match(at)
             else:
                 dead[at] = 1
-                before = len(self.text[path.pop()])
-                at, size = at - before, before - 1
+                rank = path.pop()
+                at -= len(text[rank])
+                rank = shorter[rank]
         return path
 
     def encode_chunks(self, chunks: list[str]) -> Iterator[list[int]]:
         for chunk in chunks:
+            if chunk.isascii() and chunk.removeprefix(" ").isalpha():  # one piece, without a search
+                yield self.encode_piece(chunk)
+                continue
             ids: list[int] = []
             for piece in self.pieces.findall(chunk):
-                ids += self.encode_piece(piece.encode("utf-8").decode("latin-1"))
+                ids += self.encode_piece(piece if piece.isascii() else piece.encode("utf-8").decode("latin-1"))
             yield ids
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.entries.__getitem__, ids))
+    def decode(self, ids: np.ndarray | list[int]) -> bytes:
+        return b"".join(self.entries[ids].tolist()) if len(ids) else b""
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -120,7 +136,7 @@ def decode(ids: Column | str, ranks_path: str, pattern: str = PIECE_PATTERN) ->
     @F.arrow_udf("binary")
     def run(lists: pa.Array) -> pa.Array:
         bpe = _codec(ranks_path, pattern)[0]
-        return pa.array([bpe.decode(x.as_py() or []) for x in lists], pa.binary())
+        return pa.array([bpe.decode(x.values.to_numpy() if x.is_valid else []) for x in lists], pa.binary())
 
     return run(ids)
 

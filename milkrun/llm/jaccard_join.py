@@ -4,11 +4,11 @@ If two sets are similar enough, the rarest few shingles of each - their prefixes
 documents that meet in a prefix are compared:
 
 1. Documents with equal shingle sets count once. Sets with equal prefixes and sizes form a group.
-2. Groups that share a prefix shingle and have fitting sizes form pairs. They are expanded to their members.
+2. Groups that share a prefix shingle form pairs, if their sizes and what comes before it leave room for enough overlap. They are expanded to their members.
 3. An upper bound of the overlap from small histograms drops most pairs; full sets verify the rest.
 
 Clusters of near copies would give as many pairs as the square of their size. Each set is therefore first
-compared only with the most copied set at its shingles, and the components found that way are joined.
+compared only with the most typical set at its shingles, and the components found that way are joined.
 A second pass compares every remaining pair whose sets are not yet connected, so no link is lost.
 """
 
@@ -70,20 +70,23 @@ def prefix_rows(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """One row per document: set size, ids of its set and prefix group, the prefix and the histogram."""
     frequent, counts = frequent_shingles(documents, size)
 
-    def rare_first(shingles: np.ndarray) -> np.ndarray:
+    def rare_first(shingles: np.ndarray, most: int) -> tuple[np.ndarray, int]:
+        """The ``most`` rarest shingles, and how many percent of them are frequent."""
         if not len(frequent):
-            return shingles
+            return shingles[:most], 0
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        return shingles[np.argsort(np.where(frequent[at] == shingles, counts[at], 0), kind="stable")]
+        n = np.where(frequent[at] == shingles, counts[at], 0)
+        order = np.argsort(n, kind="stable")[:most]
+        return shingles[order], int(100 * np.mean(n[order] > 0))
 
     def one(doc_id: int | None, text_key: int, data: bytes) -> dict:
         shingles = shingle_hashes(data, size)
         n = len(shingles)
-        prefix = rare_first(shingles)[:n - -(-percent * n // 100) + 1] if n else shingles
+        prefix, common = rare_first(shingles, n - -(-percent * n // 100) + 1) if n else (shingles, 0)
         ids = [int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(x.tobytes(), seed=n % 2**32)))) for x in (shingles, prefix)]
         bins = np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=BINS).astype("<i4").tobytes()
         return {"doc_id": doc_id, "text_key": text_key, "n": n, "set_id": ids[0], "group_id": ids[1],
-                "prefix": prefix.view(np.int64), "bins": bins}
+                "common": common, "prefix": prefix.view(np.int64), "bins": bins}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,9 +95,9 @@ def prefix_rows(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([one(i.as_py(), k.as_py(), _bytes(t)) for i, k, t in zip(*part.columns)], schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n", pa.int64()), ("set_id", pa.int64()),
-                        ("group_id", pa.int64()), ("prefix", pa.list_(pa.int64())), ("bins", pa.binary())])
+                        ("group_id", pa.int64()), ("common", pa.int64()), ("prefix", pa.list_(pa.int64())), ("bins", pa.binary())])
     return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        run, "doc_id long, text_key long, n long, set_id long, group_id long, prefix array<long>, bins binary")
+        run, "doc_id long, text_key long, n long, set_id long, group_id long, common long, prefix array<long>, bins binary")
 
 
 def _similar(overlap: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
@@ -138,8 +141,13 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int,
                  .where(reaches("left", "right")).select("a", "b"), "linked")
 
 
-def _sizes_fit(left: Column, right: Column, percent: int) -> Column:
-    return 100 * F.least(left, right) >= percent * F.greatest(left, right)
+def _may_reach(left: Column, left_at: Column, right: Column, right_at: Column, percent: int) -> Column:
+    """Whether two sets can be similar whose first common shingle stands at these places of their order.
+
+    What stands before the first common shingle is not shared. A pair that passes has at least this row.
+    """
+    most = F.least(left - left_at, right - right_at)
+    return 100 * most >= percent * (left + right - most)
 
 
 def similar_sets(documents: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -147,18 +155,19 @@ def similar_sets(documents: DataFrame, size: int, percent: int) -> tuple[DataFra
     rows = stage(prefix_rows(documents, size, percent), "prefixes")
     filled = rows.where("n > 0")
     sets = stage(filled.groupBy("set_id").agg(
-        F.first("n").alias("n"), F.first("group_id").alias("group_id"), F.count("*").alias("copies"), F.first("bins").alias("bins"),
+        F.first("n").alias("n"), F.first("group_id").alias("group_id"), F.first("common").alias("common"), F.count("*").alias("copies"), F.first("bins").alias("bins"),
         F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_key")).alias("source")), "distinct-sets")
-    groups = sets.groupBy("group_id").agg(F.first("n").alias("n"), F.sum("copies").alias("copies"), F.min("set_id").alias("lead"))
+    groups = sets.groupBy("group_id").agg(F.first("n").alias("n"), F.first("common").alias("common"), F.sum("copies").alias("copies"), F.min("set_id").alias("lead"))
 
     prefixes = filled.groupBy("group_id").agg(F.first("prefix").alias("prefix"))
     at_shingle = Window.partitionBy("shingle")
-    met = prefixes.select("group_id", F.explode("prefix").alias("shingle")).withColumn("groups", F.count("*").over(at_shingle))
-    shared = stage(met.where("groups > 1").select("shingle", "group_id").join(groups, "group_id"), "shared-shingles")
+    met = prefixes.select("group_id", F.posexplode("prefix").alias("at", "shingle")).withColumn("groups", F.count("*").over(at_shingle))
+    shared = stage(met.where("groups > 1").select("shingle", "at", "group_id").join(groups, "group_id"), "shared-shingles")
 
-    # Each set against the most copied one at its shingles, and against the first of its own group.
-    most = F.max(F.struct("copies", "lead", "n")).over(at_shingle)
-    to_most = shared.withColumn("most", most).where(_sizes_fit(F.col("n"), F.col("most.n"), percent)).select(
+    # Each set against the most typical one at its shingles, and against the first of its own group. The text that
+    # others were made from has the fewest shingles of its own, so near copies are more like it than like each other.
+    most = F.max(F.struct("common", "copies", "lead", "n", "at")).over(at_shingle)
+    to_most = shared.withColumn("most", most).where(_may_reach(F.col("n"), F.col("at"), F.col("most.n"), F.col("most.at"), percent)).select(
         "group_id", F.col("most.lead").alias("b")).union(groups.select("group_id", "lead")).distinct()
     first_pairs = sets.select("group_id", F.col("set_id").alias("a")).join(to_most, "group_id").where("a <> b")
     stars = connected_components(verified(first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
@@ -168,11 +177,11 @@ def similar_sets(documents: DataFrame, size: int, percent: int) -> tuple[DataFra
     member = stage(sets.select("set_id", "group_id").join(stars.toDF("set_id", "component"), "set_id", "left").select(
         "set_id", "group_id", F.coalesce("component", "set_id").alias("component")), "members")
     spans = member.groupBy("group_id").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    sides = shared.select("shingle", "group_id", "n").join(spans, "group_id")
-    left, right = (sides.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("group_id", "n", "low", "high")]) for s in "ab")
+    sides = shared.select("shingle", "at", "group_id", "n").join(spans, "group_id")
+    left, right = (sides.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("group_id", "at", "n", "low", "high")]) for s in "ab")
     apart = F.least("low_a", "low_b") < F.greatest("high_a", "high_b")
     group_pairs = left.join(right, "shingle").where(
-        (F.col("group_id_a") < F.col("group_id_b")) & _sizes_fit(F.col("n_a"), F.col("n_b"), percent) & apart).select(
+        (F.col("group_id_a") < F.col("group_id_b")) & _may_reach(F.col("n_a"), F.col("at_a"), F.col("n_b"), F.col("at_b"), percent) & apart).select(
         "group_id_a", "group_id_b").distinct().union(spans.where("low < high").select("group_id", "group_id"))
     a, b = (member.toDF(s, f"group_id_{s}", f"component_{s}") for s in "ab")
     rest = group_pairs.join(a, "group_id_a").join(b, "group_id_b").where("component_a <> component_b").select(
