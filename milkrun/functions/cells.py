@@ -54,7 +54,7 @@ def number_text(num: Column) -> Column:
     whole = num == F.floor(num)
     small = F.abs(num) < F.lit(1e16)
     return (
-        F.when(small & whole, F.concat(num.cast("decimal(38,0)").cast("string"), F.lit(".0")))
+        F.when(whole & (F.abs(num) < F.lit(1e37)), F.concat(num.cast("decimal(38,0)").cast("string"), F.lit(".0")))
         .when(small, F.regexp_replace(num.cast("decimal(38,18)").cast("string"), "0+$", ""))
         .otherwise(num.cast("string"))
     )

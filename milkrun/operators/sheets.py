@@ -133,11 +133,12 @@ def routing_grid(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns (sheets, grid). ``grid`` has one row per label row and column
     1..n_cols-1: source, batch_seq, row_idx, col_idx, label, partner_row,
     h_text/h_num (header cell), c_text/c_num (label row) and a_text/a_num
-    (partner row); the value cells are NULL when blank.
+    (partner row); the value cells are NULL when blank. A label of a sheet without
+    date columns has one row whose col_idx is NULL, so that its name is still checked.
     """
     lay = routing_layout(cells)
     per_col = lay["labels"].select(
-        "*", F.explode(_index_range(F.lit(1), F.col("n_cols"))).alias("col_idx"))
+        "*", F.explode_outer(_index_range(F.lit(1), F.col("n_cols"))).alias("col_idx"))
     v = lay["values"]
     comp = v.select(*WB, "row_idx", "col_idx", F.col("v_text").alias("c_text"), F.col("v_num").alias("c_num"))
     adh = v.select(*WB, F.col("row_idx").alias("partner_row"), "col_idx",

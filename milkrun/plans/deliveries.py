@@ -131,7 +131,7 @@ def payment_code_kind(code: str = "payment_code"):
     c = F.col(code)
     return (
         F.when(c == "0", F.lit("default"))
-        .when(c.rlike(r"^[0-9]+\.0$"), F.lit("numeric"))
+        .when(c.rlike(r"^[0-9]+\.0\z"), F.lit("numeric"))
         .when(F.length(c) > 200, F.lit("long"))
         .otherwise(F.lit("text"))
     )

@@ -106,7 +106,7 @@ def typed_routing_rows(grid: DataFrame) -> DataFrame:
     has_partner = F.col("partner_row").isNotNull()
     problem = (
         F.when(~has_partner, F.lit(MISSING_PARTNER))
-        .when(header_date.isNull(), F.lit(BAD_DATE))
+        .when(header_date.isNull() & F.col("col_idx").isNotNull(), F.lit(BAD_DATE))
         .otherwise(_first_problem(
             C.number_problem(c_text, c_num, dtype, blank_allowed=True),
             C.number_problem(a_text, a_num, dtype, blank_allowed=True)))
@@ -464,10 +464,10 @@ class WorkbookLoad:
 
     def _routing_next(self, accepted: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
         names = resolved.where(F.col("fold") == "lower").select(*WB, F.col("key").alias("lkey"), "platform_id")
-        writes = self.routing_rows.join(accepted, WB, "left_semi").join(names, [*WB, "lkey"]).select(
-            "base_date", "platform_id", "compliance", "adherence", "batch_seq", "source", "row_idx")
+        writes = self.routing_rows.where("col_idx is not null").join(accepted, WB, "left_semi").join(names, [*WB, "lkey"]).select(
+            "base_date", "platform_id", "compliance", "adherence", "batch_seq", "source", "row_idx", "col_idx")
         keys = ["base_date", "platform_id"]
-        order_cols = ["batch_seq", "source", "row_idx"]
+        order_cols = ["batch_seq", "source", "row_idx", "col_idx"]
         stored = self.state["routing"]
         nxt = upsert(stored, writes, keys, order_cols)
         # A write inserts when it is the first write of a key that was not stored; later writes update.

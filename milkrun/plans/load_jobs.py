@@ -20,7 +20,7 @@ from milkrun.plans.deliveries import delivery_multiset_diff
 from milkrun.plans.load import LoadResult, WorkbookLoad
 from milkrun.plans.scorecard import annual_scorecard
 from milkrun.schemas import CELLS, TABLE_NAMES
-from milkrun.session import scratch_folder
+from milkrun.session import scratch_folder, stage_all
 from milkrun.sources.warehouse import Warehouse, commit_state, current_state, read_extra
 
 APPLIED = "_applied"
@@ -98,21 +98,26 @@ def load_into_scratch(spark: SparkSession, root: str) -> Warehouse:
 
 # ---- single-step loads ----------------------------------------------------------------------------
 
+def _written(result: LoadResult, *tables: str) -> dict[str, DataFrame]:
+    """The named next tables, written together so that a dimension and its aliases belong to one load."""
+    return stage_all({name: result.tables[name] for name in tables}, "next")
+
+
 def load_platforms_job(spark: SparkSession, root: str) -> DataFrame:
     """Platforms after the Plataforma sheets: new ids added first-wins, stored rows unchanged."""
-    return run_load(spark, root, ("platforms",)).tables["platform"]
+    return _written(run_load(spark, root, ("platforms",)), "platform", "platform_alias")["platform"]
 
 
 def load_platform_aliases_job(spark: SparkSession, root: str) -> DataFrame:
-    return run_load(spark, root, ("platforms",)).tables["platform_alias"]
+    return _written(run_load(spark, root, ("platforms",)), "platform", "platform_alias")["platform_alias"]
 
 
 def load_carriers_job(spark: SparkSession, root: str) -> DataFrame:
-    return run_load(spark, root, ("carriers",)).tables["carrier"]
+    return _written(run_load(spark, root, ("carriers",)), "carrier", "carrier_alias")["carrier"]
 
 
 def load_carrier_aliases_job(spark: SparkSession, root: str) -> DataFrame:
-    return run_load(spark, root, ("carriers",)).tables["carrier_alias"]
+    return _written(run_load(spark, root, ("carriers",)), "carrier", "carrier_alias")["carrier_alias"]
 
 
 def load_routing_job(spark: SparkSession, root: str) -> DataFrame:

@@ -117,11 +117,12 @@ def annual_routing_actuals(routing: DataFrame) -> DataFrame:
 
 def period_scorecard(platform_target: DataFrame, global_target: DataFrame, delivery: DataFrame,
                      routing: DataFrame, period: str = "year", on_zero_volume: str = "fail") -> DataFrame:
-    name, _ = _period(period)
+    name, key = _period(period)
     keys = [name, "platform_id"]
     targets = period_targets(platform_target, global_target, period)
-    actual = period_delivery_actuals(delivery, period, on_zero_volume).select(
-        *keys, "volume_per_vehicle", "density", "cost_per_litre")
+    # Only rows with targets reach the KPIs, so a platform without targets cannot make them fail.
+    sums = delivery_sums(delivery, [key.alias(name), F.col("platform_id")]).join(targets.select(*keys), keys, "left_semi")
+    actual = with_delivery_kpis(sums, on_zero_volume).select(*keys, "volume_per_vehicle", "density", "cost_per_litre")
     routed = period_routing_actuals(routing, period).select(*keys, "compliance", "adherence")
     return (
         targets.join(actual, keys, "left")

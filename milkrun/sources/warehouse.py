@@ -50,24 +50,6 @@ def current_state(spark: SparkSession, root: str) -> dict | None:
     return None if row is None else row.asDict()
 
 
-def table_path(spark: SparkSession, root: str, table: str) -> str:
-    state = current_state(spark, root)
-    if state is None:
-        return f"{root}/{table}.parquet"
-    return f"{root}/{state['folder']}/{table}"
-
-
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """One warehouse table with its declared schema."""
-    state = current_state(spark, root)
-    if state is None:
-        path = f"{root}/{table}.parquet"
-    else:
-        path = f"{root}/{state['folder']}/{table}"
-    df = spark.read.parquet(path)
-    return conform_columns(df, table) if table in TABLES else df
-
-
 class Warehouse:
     """Lazily read warehouse tables by attribute: ``Warehouse(spark, root).delivery``."""
 
@@ -108,7 +90,9 @@ class Warehouse:
 
     def raw(self, name: str) -> DataFrame:
         """A table's declared columns as stored, without casting (for data-quality checks)."""
-        df = self.spark.read.parquet(self.path(name))
+        df = self._read_months() if name == "delivery" and self._state is not None else None
+        if df is None:
+            df = self.spark.read.parquet(self.path(name))
         return df.select([f.name for f in TABLES[name].fields]) if name in TABLES else df
 
     def __getattr__(self, name: str) -> DataFrame:

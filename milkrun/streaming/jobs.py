@@ -99,13 +99,13 @@ def stream_annual_scorecard(spark: SparkSession, delivery_path: str, routing_pat
     _run(dsum, out_root, "delivery_sums", _batch_writer(f"{out_root}/delivery_sums"))
     _run(rsum, out_root, "routing_sums", _batch_writer(f"{out_root}/routing_sums"))
     keys = ["year", "platform_id"]
-    d = latest_per_key(spark, f"{out_root}/delivery_sums", keys)
+    targets = annual_targets(platform_target, global_target)
+    d = latest_per_key(spark, f"{out_root}/delivery_sums", keys).join(targets.select(*keys), keys, "left_semi")
     d = d.select(*keys, *delivery_kpis(F.col("total_daily_volume"), F.col("total_vehicles"), F.col("total_volume"),
                                        F.col("total_km"), F.col("total_cost"), on_zero_volume))
     r = latest_per_key(spark, f"{out_root}/routing_sums", keys).select(
         *keys, mean_of(F.col("c_sum"), F.col("c_n")).alias("compliance"),
         mean_of(F.col("a_sum"), F.col("a_n")).alias("adherence"))
-    targets = annual_targets(platform_target, global_target)
     return targets.join(d, keys, "left").join(r, keys, "left").select(*keys, *SCORECARD_COLUMNS)
 
 
