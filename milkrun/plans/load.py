@@ -10,10 +10,9 @@ nothing and is rejected; later workbooks still load.
 Nothing here loops over workbooks. Checks that do not depend on earlier
 workbooks are computed once for all of them. The rest depend on the set of
 earlier *accepted* workbooks only through which platforms exist and which
-target keys were already added, and a smaller accepted set can only make a
-workbook fail more. So the accepted set is found as a fixpoint: start from
-every workbook that passes its own checks, drop those that fail given the
-earlier ones still in the set, and repeat until nothing is dropped. Every
+target keys were already added. So the accepted set is found as a fixpoint:
+start from every workbook that passes its own checks, judge all of them on
+that set, and repeat with the set found until it stays the same. Every
 round is a few joins over small per-workbook tables; the fact-sized delivery
 rows take part only through their distinct platform names. The final state
 is then one plan: first-wins and last-wins picks by load order, an anti-join
@@ -196,7 +195,7 @@ class WorkbookLoad:
 
     def __init__(self, spark: SparkSession, state: dict[str, DataFrame], cells: DataFrame,
                  steps: tuple[str, ...] = LOAD_STEPS, next_delivery_id: int | None = None,
-                 platforms_from_sheets: bool | None = None, max_rounds: int = 100):
+                 platforms_from_sheets: bool | None = None):
         unknown = set(steps) - set(LOAD_STEPS)
         if unknown:
             raise ValueError(f"unknown load steps: {sorted(unknown)}")
@@ -205,7 +204,6 @@ class WorkbookLoad:
         self.steps = tuple(s for s in LOAD_STEPS if s in steps)
         self.platforms_from_sheets = ("platforms" in self.steps) if platforms_from_sheets is None \
             else platforms_from_sheets
-        self.max_rounds = max_rounds
         self._next_delivery_id = next_delivery_id
         checkpoint_root(spark)
         self.cells = stage(distinct_cells(cells), "cells")
@@ -407,23 +405,20 @@ class WorkbookLoad:
     # ---- the accepted set ------------------------------------------------------------------------
 
     def accepted_set(self) -> tuple[DataFrame, DataFrame]:
-        """(accepted workbooks, all failures judged on the accepted set)."""
-        accepted = self.all_wbs
+        """(accepted workbooks, all failures judged on the accepted set).
+
+        Each round judges every self-consistent workbook on the set of the round before. A workbook depends
+        only on earlier ones, so each round settles at least one more and the set repeats in the end.
+        """
+        candidates = self.all_wbs
         if self.indep_failures is not None:
-            accepted = accepted.join(self.indep_failures.select(*WB), WB, "left_anti")
-        accepted = stage(accepted, "accepted")
-        size = accepted.count()
-        for _ in range(self.max_rounds):
-            dep = self.dependent_failures(accepted)
-            if dep is None:
-                break
-            nxt = stage(accepted.join(dep.select(*WB), WB, "left_anti"), "accepted")
-            nxt_size = nxt.count()
-            if nxt_size == size:
+            candidates = candidates.join(self.indep_failures.select(*WB), WB, "left_anti")
+        accepted = candidates = stage(candidates, "accepted")
+        while (dep := self.dependent_failures(accepted)) is not None:
+            judged = stage(candidates.join(dep.select(*WB), WB, "left_anti"), "accepted")
+            if judged.exceptAll(accepted).isEmpty() and accepted.exceptAll(judged).isEmpty():
                 break
-            accepted, size = nxt, nxt_size
-        else:
-            raise RuntimeError("accepted workbook set did not settle")
+            accepted = judged
         failures = [f for f in (self.indep_failures, dep) if f is not None]
         all_failures = _union(failures) if failures else self.spark.createDataFrame(
             [], "source string, batch_seq long, sheet string, row_idx int, reason string")

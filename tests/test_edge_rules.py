@@ -67,3 +67,25 @@ def test_long_numbers_and_codes(spark):
     frame = spark.createDataFrame([(None, 1e16, "12.0\n"), (None, 123.0, "12.0")], "t string, n double, c string")
     assert [tuple(r) for r in frame.select(cell_text(F.col("t"), F.col("n")), payment_code_kind("c")).collect()] == [
         ("10000000000000000.0", "text"), ("123.0", "numeric")]
+
+
+def judged(spark, state, rows):
+    load = WorkbookLoad(spark, state, cells_frame(spark, rows), steps=("platforms", "platform_targets"))
+    return {r.source: r.accepted for r in load.validation(*load.accepted_set()).collect()}
+
+
+def test_workbook_is_judged_without_platforms_of_rejected_ones(spark):
+    state = empty_state(spark) | {
+        "platform": spark.createDataFrame([(5, "Xis")], TABLES["platform"]), "platform_target": table(spark, "platform_target", [(JAN, 5, *[1] * 7)])}
+    book = lambda n, platform, name, cost: cells(f"{n}.xlsx", n, {
+        "Plataforma": [["id", "alias", "name"], [platform, "X", "Xis"]], "Metas Plataforma": [["h"] * 9, [JAN, name, cost, *[1] * 6]]})
+    # The first adds a lower id for the stored name, but names an unknown platform. The second repeats a stored target, so its value is not checked.
+    rows = book(1, 1, "Nowhere", 1) + book(2, 5, "Xis", 123456)
+    assert judged(spark, state, rows) == {"1.xlsx": False, "2.xlsx": True}
+
+
+def test_chain_of_rejections_settles(spark):
+    """Each workbook names the platform that the one before it adds; the first is rejected, so all are."""
+    book = lambda n: cells(f"{n}.xlsx", n, {
+        "Plataforma": [["id", "alias", "name"], [n, f"a{n}", f"P{n}"]], "Metas Plataforma": [["h"] * 9, [JAN, f"P{n - 1}", *[1] * 7]]})
+    assert judged(spark, empty_state(spark), book(1) + book(2) + book(3)) == {f"{n}.xlsx": False for n in (1, 2, 3)}
