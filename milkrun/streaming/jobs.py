@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from milkrun.functions.kpi import delivery_kpis, mean_of, nonzero, year_of
 from milkrun.operators.sheets import WB
@@ -27,6 +28,10 @@ from milkrun.session import scratch_folder
 from milkrun.sources.warehouse import Warehouse, read_extra
 
 
+#: Most files that one micro-batch reads, so that a backlog of small files is not one batch each.
+FILES_PER_BATCH = 1000
+
+
 def stream_source_path(path: str) -> str:
     """A path the file stream source accepts: a single local file becomes an exact one-file glob."""
     if path.endswith(".parquet") and os.path.isfile(path):
@@ -34,7 +39,7 @@ def stream_source_path(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, table: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, table: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     schema = CELLS if table is None else TABLES[table]
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(stream_source_path(path)))
@@ -115,6 +120,23 @@ def stream_annual_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
                                    w.platform_target, w.global_target, scratch_folder(spark, "stream-scorecard"))
 
 
+# ---- stored cells -------------------------------------------------------------------------------
+
+def _store_cells(batch: DataFrame, folder: str) -> None:
+    batch.repartition("batch_seq").distinct().write.mode("overwrite").partitionBy("batch_seq").parquet(folder)
+
+
+def _stored_cells(spark: SparkSession, store: str) -> DataFrame:
+    """All stored cells with the number of the micro-batch that brought them."""
+    return spark.read.schema(StructType([*CELLS.fields, StructField("batch", LongType())])).parquet(store)
+
+
+def _cells_of(cells: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The cells of some workbooks; only the folders from their first to their last batch_seq are read."""
+    low, high = wanted.agg(F.min("batch_seq"), F.max("batch_seq")).first()
+    return cells.where(F.col("batch_seq").between(low, high)).join(wanted, WB, "left_semi").select(CELLS.fieldNames())
+
+
 # ---- name checks on arriving cells --------------------------------------------------------------
 
 def stream_unresolved_names(spark: SparkSession, cells_path: str, platform: DataFrame, out_root: str) -> DataFrame:
@@ -125,10 +147,10 @@ def stream_unresolved_names(spark: SparkSession, cells_path: str, platform: Data
     latest result always covers every cell seen so far.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(f"{out_root}/cells/batch={batch_id}")
-        mine = spark.read.parquet(f"{out_root}/cells/batch={batch_id}")
-        touched = mine.select(*WB).distinct()
-        seen = spark.read.parquet(f"{out_root}/cells").drop("batch").join(touched, WB, "left_semi")
+        _store_cells(batch, f"{out_root}/cells/batch={batch_id}")
+        cells = _stored_cells(spark, f"{out_root}/cells")
+        touched = cells.where(F.col("batch") == batch_id).select(*WB).distinct()
+        seen = _cells_of(cells, touched)
         unresolved_platform_names(seen, platform).write.mode("overwrite").parquet(
             f"{out_root}/names/batch={batch_id}")
         touched.write.mode("overwrite").parquet(f"{out_root}/touched/batch={batch_id}")
@@ -145,35 +167,38 @@ def stream_unresolved_names_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- continuous workbook load -------------------------------------------------------------------
 
-def stream_workbook_load(spark: SparkSession, cells_path: str, warehouse_path: str, target_path: str) -> DataFrame:
-    """Apply workbooks as their cells arrive; returns the final delivery table.
+def stream_workbook_load(spark: SparkSession, cells_path: str, warehouse_path: str, target_path: str,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Store the cells that have arrived, then apply their workbooks; returns the final delivery table.
 
-    Arriving cells are stored per micro-batch. A workbook counts as complete
-    once a workbook with a larger batch_seq has started to arrive, and complete
-    workbooks not yet processed are loaded in batch order into ``target_path``
-    (whose processed-workbook record makes a restarted stream skip them). When
-    the available input is exhausted the remaining workbooks are complete too.
-    Rejected workbooks are listed with each committed state.
+    A workbook's cells may be spread over files in any order, so nothing is applied before the available
+    input is read. Workbooks are then loaded in batch order into ``target_path``, whose record of processed
+    workbooks makes a restarted stream skip them. Cells that arrive in a later run than their workbook
+    change nothing and are listed by ``late_cells``.
     """
     store = f"{target_path}/_incoming"
+    _run(read_stream(spark, cells_path, files_per_batch=files_per_batch), target_path, "workbooks",
+         lambda batch, batch_id: _store_cells(batch, f"{store}/batch={batch_id}"), mode="append")
+    cells = _stored_cells(spark, store)
+    waiting = cells.select(*WB).distinct()
+    applied = read_extra(spark, target_path, APPLIED)
+    if applied is not None:
+        waiting = waiting.join(applied.select(*WB), WB, "left_anti")
+    last = cells.agg(F.max("batch")).first()[0]
+    if last is not None and not waiting.isEmpty():
+        # Noted before the load: a workbook whose load was stopped is noted again with what has come since.
+        taken = f"{target_path}/_taken/upto={last}"
+        waiting.write.mode("overwrite").parquet(taken)
+        load_cells(spark, _cells_of(cells, spark.read.parquet(taken)), warehouse_path, target_path)
+    return Warehouse(spark, target_path).delivery
 
-    def pending() -> DataFrame:
-        # Incoming cells are partitioned by batch_seq, so skipping applied batches prunes whole folders.
-        seen = spark.read.parquet(store).drop("batch").withColumn("batch_seq", F.col("batch_seq").cast("long"))
-        applied = read_extra(spark, target_path, APPLIED)
-        done = None if applied is None else applied.agg(F.max("batch_seq")).first()[0]
-        return seen if done is None else seen.where(F.col("batch_seq") >= F.lit(done))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").partitionBy("batch_seq").parquet(f"{store}/batch={batch_id}")
-        cells = pending().select([f.name for f in CELLS.fields])
-        newest = cells.agg(F.max("batch_seq")).first()[0]
-        if newest is not None:
-            load_cells(spark, cells.where(F.col("batch_seq") < F.lit(newest)), warehouse_path, target_path)
-
-    _run(read_stream(spark, cells_path), target_path, "workbooks", handle, mode="append")
-    load_cells(spark, pending().select([f.name for f in CELLS.fields]), warehouse_path, target_path)
-    return Warehouse(spark, target_path).delivery
+def late_cells(spark: SparkSession, target_path: str) -> DataFrame:
+    """Cells that came after their workbook was applied by ``stream_workbook_load``, without repeats of applied cells."""
+    taken = spark.read.parquet(f"{target_path}/_taken").groupBy(*WB).agg(F.max("upto").alias("upto"))
+    cells = _stored_cells(spark, f"{target_path}/_incoming").join(taken, WB)
+    part = lambda condition: cells.where(condition).select(CELLS.fieldNames())
+    return part("batch > upto").subtract(part("batch <= upto"))
 
 
 def stream_workbook_load_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming queries end equal to their batch counterparts once the input is read, also after a restart."""
 
-
 from milkrun.plans import deliveries, load_jobs, scorecard, workbooks
+from milkrun.session import scratch_folder
 from milkrun.sources.warehouse import Warehouse
 from milkrun.streaming import jobs as S
 from tests.compare import assert_same_rows, rows_of_spark
@@ -45,17 +45,20 @@ def test_workbook_load_stream_equals_batch(spark, sf001):
                      rows_of_spark(load_jobs.load_workbooks_job(spark, sf001)))
 
 
-def test_workbook_load_over_several_micro_batches(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
-
-    from milkrun.plans.load_jobs import cells_path_of, read_cells
-    from milkrun.session import scratch_folder
-
-    cells = read_cells(spark, cells_path_of(sf001))
-    seqs = sorted(r[0] for r in cells.select("batch_seq").distinct().collect())
-    src = tmp_path / "arriving"
-    for i, chunk in enumerate([seqs[:1], seqs[1:2], seqs[2:]]):
-        cells.where(F.col("batch_seq").isin(chunk)).coalesce(1).write.parquet(str(src / f"part{i}"))
-    got = S.stream_workbook_load(spark, str(src) + "/*/*.parquet", sf001, scratch_folder(spark, "stream-multi"))
-    want = load_jobs.load_workbooks_job(spark, sf001)
-    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+def test_workbook_load_with_scattered_and_late_cells(spark, sf001, tmp_path):
+    cells = load_jobs.read_cells(spark, load_jobs.cells_path_of(sf001))
+    held_back = cells.where("sheet = 'Indicadores' and row_idx = 1 and col_idx = 2").limit(1).cache()
+    assert held_back.count() == 1
+    rest = cells.subtract(held_back).cache()
+    source, target = str(tmp_path / "arriving"), scratch_folder(spark, "stream-scattered")
+    for i, part in enumerate(rest.randomSplit([0.4, 0.3, 0.3], seed=5)):
+        part.coalesce(1).write.parquet(f"{source}/part{i}")
+    load = lambda: S.stream_workbook_load(spark, f"{source}/*/*.parquet", sf001, target, files_per_batch=1)
+    got = rows_of_spark(load())
+    batch = scratch_folder(spark, "batch")
+    load_jobs.load_cells(spark, rest, sf001, batch)
+    assert_same_rows(got, rows_of_spark(Warehouse(spark, batch).delivery))
+    assert S.late_cells(spark, target).count() == 0
+    held_back.write.parquet(f"{source}/part9")
+    assert_same_rows(rows_of_spark(load()), got)
+    assert S.late_cells(spark, target).collect() == held_back.collect()
