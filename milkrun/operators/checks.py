@@ -35,14 +35,16 @@ def duplicate_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Child ids with no parent row (NULL ids count as absent), per declared foreign key."""
+    """Child ids with no parent row (NULL ids count as absent), per declared foreign key.
+
+    Rows are counted per id first, so the join sees each id once, however many rows a parent has.
+    """
     frames = []
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         parents = tables[parent].select(F.col(pcol).alias("id")).distinct()
         frames.append(
-            tables[child].select(F.col(ccol).alias("id"))
+            tables[child].groupBy(F.col(ccol).alias("id")).agg(F.count(F.lit(1)).alias("rows"))
             .join(parents, "id", "left_anti")
-            .groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(child).alias("child_table"), "id", "rows")
         )
     return _union(frames)

@@ -201,15 +201,11 @@ def duplicate_delivery_rows(delivery: DataFrame) -> DataFrame:
 
 def delivery_multiset_diff(a: DataFrame, b: DataFrame) -> DataFrame:
     """Value tuples (all columns but the id) whose counts differ between two delivery states."""
-    ca = a.groupBy(*DELIVERY_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("a_rows"))
-    cb = b.groupBy(*DELIVERY_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("b_rows"))
-    cond = [ca[c].eqNullSafe(cb[c]) for c in DELIVERY_VALUE_COLUMNS]
-    j = ca.join(cb, cond, "full_outer")
-    return j.select(
-        *[F.coalesce(ca[c], cb[c]).alias(c) for c in DELIVERY_VALUE_COLUMNS],
-        F.coalesce(ca["a_rows"], F.lit(0)).alias("a_rows"),
-        F.coalesce(cb["b_rows"], F.lit(0)).alias("b_rows"),
-    ).where(F.col("a_rows") != F.col("b_rows"))
+    def counted(state: DataFrame, in_a: int) -> DataFrame:
+        return state.select(*DELIVERY_VALUE_COLUMNS, F.lit(in_a).alias("in_a"), F.lit(1 - in_a).alias("in_b"))
+
+    return counted(a, 1).union(counted(b, 0)).groupBy(*DELIVERY_VALUE_COLUMNS).agg(
+        F.sum("in_a").alias("a_rows"), F.sum("in_b").alias("b_rows")).where(F.col("a_rows") != F.col("b_rows"))
 
 
 def export_deliveries_by_month(delivery: DataFrame, out_root: str) -> DataFrame:

@@ -27,14 +27,15 @@ def _nearest(centres: list[list[float]]) -> tuple[Column, Column]:
     return best_idx, best
 
 
-def kpi_clusters(scorecard: DataFrame, k: int = 4, max_iter: int = 300) -> DataFrame:
+def kpi_clusters(scorecard: DataFrame, k: int = 4, max_iter: int = 10_000) -> DataFrame:
     """k-means (Lloyd) on standardised actual KPIs of scorecard rows with all five actuals.
 
     Each KPI is standardised by its mean and population standard deviation (0 when
     that deviation is 0). The initial centres are the first k points in
     (year, platform_id) order; ties go to the lowest centre index; an empty
-    cluster keeps its centre; iteration stops when no assignment changes. Every
-    round is one aggregation over the points; only the k centres reach the driver.
+    cluster keeps its centre; iteration stops when no assignment changes, and
+    raises an error if that takes more than ``max_iter`` rounds. Every round is one
+    aggregation over the points; only the k centres reach the driver.
     """
     kept = scorecard.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in KPIS])).select(
         "year", "platform_id", *KPIS)
@@ -59,6 +60,8 @@ def kpi_clusters(scorecard: DataFrame, k: int = 4, max_iter: int = 300) -> DataF
             break
         means = {r["cluster"]: [float(r[c]) for c in KPIS] for r in rows}
         previous, centres = centres, [means.get(j, centres[j]) for j in range(len(centres))]
+    else:
+        raise RuntimeError(f"the clusters did not settle in {max_iter} rounds")
     idx, sq = _nearest(centres)
     return z.select("year", "platform_id", idx.cast("int").alias("cluster"), F.sqrt(sq).alias("distance"))
 
