@@ -5,7 +5,8 @@ Files are read with Spark's ``binaryFile`` source and decoded per file inside
 inline strings, cached formula values, sheet relationships, the sheet
 dimension (its extent, blank rows included) and the workbook's 1904 date flag.
 Booleans become 0 or 1 and error cells become text, so number checks reject
-them. A file is one task's work; a folder is spread over all executors.
+them. A file is one task's work; a folder is spread over all executors. Sheets
+are read twice, row by row: once for their extent and for damage, once for cells.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -25,6 +28,10 @@ from milkrun.schemas import CELLS
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+#: Sheet name under which a damaged file is reported; no real sheet may have brackets in its name.
+UNREADABLE = "[unreadable]"
+#: Cells handed to Spark at a time.
+BLOCK_CELLS = 50_000
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 DECODED = ("source string, sheet string, row_idx int, col_idx int, text_value string, num_value double, "
@@ -55,71 +62,111 @@ def _text_of(node: ET.Element) -> str:
     return "".join(t.text or "" for t in node.iter(_q("t")))
 
 
-def decode_workbook(data: bytes) -> tuple[bool, list[tuple[str, int, int, list[tuple[int, int, str | None, float | None]]]]]:
-    """(date1904, [(sheet name, n_rows, n_cols, [(row, col, text, number), ...]), ...]) of one .xlsx file."""
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
-        names = set(z.namelist())
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        pr = wb.find(_q("workbookPr"))
-        date1904 = pr is not None and pr.get("date1904", "0").lower() in ("1", "true")
-        rels = {}
+def _number_or_text(cell: ET.Element, shared: list[str]) -> tuple[str | None, float | None]:
+    """The value of a cell as text or as a number; an empty cell has neither."""
+    kind, value = cell.get("t", "n"), cell.findtext(_q("v"))
+    if kind == "inlineStr":
+        node = cell.find(_q("is"))
+        return (None if node is None else _text_of(node)), None
+    if not value:
+        return None, None
+    if kind == "s":
+        return shared[int(value)], None
+    if kind in ("str", "e"):
+        return value, None
+    if kind == "b":
+        return None, float(value.strip() in ("1", "true"))
+    return None, float(value)
+
+
+class Workbook:
+    """One .xlsx file, read row by row: a sheet is never held as a whole."""
+
+    def __init__(self, data: bytes):
+        self._zip = zipfile.ZipFile(io.BytesIO(data))
+        names = set(self._zip.namelist())
+        book = ET.fromstring(self._zip.read("xl/workbook.xml"))
+        properties = book.find(_q("workbookPr"))
+        self.date1904 = properties is not None and properties.get("date1904", "0").lower() in ("1", "true")
+        targets = {}
         if "xl/_rels/workbook.xml.rels" in names:
-            for rel in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")):
+            for rel in ET.fromstring(self._zip.read("xl/_rels/workbook.xml.rels")):
                 target = rel.get("Target", "")
-                rels[rel.get("Id")] = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-        shared: list[str] = []
+                targets[rel.get("Id")] = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+        self._shared: list[str] = []
         if "xl/sharedStrings.xml" in names:
-            shared = [_text_of(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall(_q("si"))]
-        sheets = []
-        listed = wb.find(_q("sheets"))
-        for i, sh in enumerate([] if listed is None else list(listed)):
-            name = sh.get("name")
-            target = rels.get(sh.get(f"{{{REL_NS}}}id"), f"xl/worksheets/sheet{i + 1}.xml")
-            root = ET.fromstring(z.read(target))
-            cells = []
-            max_r = max_c = -1
-            for c in root.iter(_q("c")):
-                r, col = _split_ref(c.get("r"))
-                kind = c.get("t", "n")
-                v = c.find(_q("v"))
-                text, num = None, None
-                if kind == "inlineStr":
-                    node = c.find(_q("is"))
-                    text = _text_of(node) if node is not None else None
-                elif v is None or v.text is None:
+            self._shared = [_text_of(si) for si in self._elements("xl/sharedStrings.xml", "si")]
+        listed = book.find(_q("sheets"))
+        self.sheets = [(sheet.get("name"), targets.get(sheet.get(f"{{{REL_NS}}}id"), f"xl/worksheets/sheet{i}.xml"))
+                       for i, sheet in enumerate([] if listed is None else listed, start=1)]
+
+    def _elements(self, part: str, *tags: str) -> Iterator[ET.Element]:
+        """The elements of these tags in a part, each dropped from memory after its use."""
+        wanted, parents = {_q(t) for t in tags}, []
+        with self._zip.open(part) as stream:
+            for event, element in ET.iterparse(stream, ("start", "end")):
+                if event == "start":
+                    parents.append(element)
                     continue
-                elif kind == "s":
-                    text = shared[int(v.text)]
-                elif kind in ("str", "e"):
-                    text = v.text
-                elif kind == "b":
-                    num = 1.0 if v.text.strip() in ("1", "true") else 0.0
-                else:
-                    num = float(v.text)
-                if text is None and num is None:
-                    continue
-                cells.append((r, col, text, num))
-                max_r, max_c = max(max_r, r), max(max_c, col)
-            dim = root.find(_q("dimension"))
-            n_rows, n_cols = max_r + 1, max_c + 1
-            if dim is not None and dim.get("ref"):
-                last = dim.get("ref").split(":")[-1]
-                dr, dc = _split_ref(last)
-                n_rows, n_cols = max(n_rows, dr + 1), max(n_cols, dc + 1)
-            sheets.append((name, n_rows, n_cols, cells))
-    return date1904, sheets
+                parents.pop()
+                if element.tag in wanted:
+                    yield element
+                    if parents:
+                        parents[-1].clear()
+
+    def cells(self, part: str) -> Iterator[tuple[int, int, str | None, float | None]]:
+        """(row, column, text, number) of each filled cell, then the sheet's declared last cell without a value.
+
+        A row or cell without a reference follows the one before it.
+        """
+        row, last = -1, None
+        for element in self._elements(part, "row", "dimension"):
+            if element.tag == _q("dimension"):
+                last = element.get("ref")
+                continue
+            row, column = int(element.get("r", row + 2)) - 1, -1
+            for cell in element.iterfind(_q("c")):
+                at, column = _split_ref(cell.get("r")) if cell.get("r") else (row, column + 1)
+                text, number = _number_or_text(cell, self._shared)
+                if text is not None or number is not None:
+                    yield at, column, text, number
+        if last:
+            yield *_split_ref(last.split(":")[-1]), None, None
+
+    def extent(self, part: str) -> tuple[int, int]:
+        """Rows and columns up to the last filled or declared cell. Reads the whole sheet, so it also finds damage."""
+        n_rows = n_cols = 0
+        for row, column, _, _ in self.cells(part):
+            n_rows, n_cols = max(n_rows, row + 1), max(n_cols, column + 1)
+        return n_rows, n_cols
+
+
+def decode_workbook(data: bytes) -> Iterator[tuple]:
+    """(sheet, row_idx, col_idx, text_value, num_value, date1904, n_rows, n_cols) of each filled cell of a file.
+
+    A damaged file gives a single cell on a sheet named ``UNREADABLE`` with the error as its text.
+    """
+    try:
+        book = Workbook(data)
+        extents = [book.extent(part) for _, part in book.sheets]
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, IndexError, ValueError, NotImplementedError, RuntimeError) as error:
+        yield UNREADABLE, 0, 0, f"{type(error).__name__}: {error}", None, False, 1, 1
+        return
+    for (name, part), extent in zip(book.sheets, extents):
+        for row, column, text, number in book.cells(part):
+            if text is not None or number is not None:
+                yield name, row, column, text, number, book.date1904, *extent
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["sheet", "row_idx", "col_idx", "text_value", "num_value", "date1904", "n_rows", "n_cols"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            date1904, sheets = decode_workbook(bytes(content))
-            rows = [
-                (path, name, r, c, t, v, date1904, n_rows, n_cols)
-                for name, n_rows, n_cols, cells in sheets for r, c, t, v in cells
-            ]
-            yield pd.DataFrame(rows, columns=["source", "sheet", "row_idx", "col_idx", "text_value",
-                                              "num_value", "date1904", "n_rows", "n_cols"])
+            cells = decode_workbook(bytes(content))
+            while block := list(islice(cells, BLOCK_CELLS)):
+                frame = pd.DataFrame(block, columns=columns)
+                frame.insert(0, "source", path)
+                yield frame
 
 
 def scan_workbooks(spark: SparkSession, path: str, batch_order: DataFrame | None = None) -> DataFrame:
@@ -127,7 +174,8 @@ def scan_workbooks(spark: SparkSession, path: str, batch_order: DataFrame | None
 
     ``batch_order`` maps ``source`` (the file path) to ``batch_seq``; by default
     files load in path order. Numbering runs over the list of files, one row
-    per file, never over cells.
+    per file, never over cells. A damaged file does not stop the scan: it gives one
+    cell on the sheet ``UNREADABLE``, so a load rejects that workbook and reports it.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path))

@@ -1,8 +1,9 @@
 """Workbook scan: exact round trip of hand-made cells through .xlsx files (all content made up)."""
 
 import datetime as dt
+import zipfile
 
-from milkrun.sources.xlsx import column_index, scan_workbooks
+from milkrun.sources.xlsx import UNREADABLE, column_index, decode_workbook, scan_workbooks
 from tests.workbook_builder import cells as build_cells
 from tests.workbook_files import column_name, write_xlsx
 
@@ -35,3 +36,30 @@ def test_round_trip(spark, tmp_path):
     want = sorted((b, s, r, c, t, v, d, nr, nc) for _, b, s, r, c, t, v, d, nr, nc in first + second)
     assert norm == want
     assert {r["source"].rsplit("/", 1)[1] for r in got} == {"001-a.xlsx", "002-b.xlsx"}
+
+
+def test_damaged_files_are_reported_and_others_load(spark, tmp_path):
+    """One file is no archive, one is cut off inside a sheet (both damaged on purpose for the test)."""
+    good = [("Meta Geral", 2, 2, [(0, 0, "d", None), (1, 1, None, 0.5)])]
+    write_xlsx(str(tmp_path / "1-good.xlsx"), good)
+    (tmp_path / "2-noise.xlsx").write_bytes(b"not a workbook")
+    with zipfile.ZipFile(tmp_path / "1-good.xlsx") as whole, zipfile.ZipFile(tmp_path / "3-cut.xlsx", "w") as cut:
+        for name in whole.namelist():
+            data = whole.read(name)
+            cut.writestr(name, data[:-40] if "worksheets" in name else data)
+    got = sorted((r["batch_seq"], r["sheet"], r["row_idx"], r["col_idx"]) for r in scan_workbooks(spark, str(tmp_path)).collect())
+    assert got == [(1, "Meta Geral", 0, 0), (1, "Meta Geral", 1, 1), (2, UNREADABLE, 0, 0), (3, UNREADABLE, 0, 0)]
+
+
+def test_cells_without_references_follow_each_other(tmp_path):
+    write_xlsx(str(tmp_path / "a.xlsx"), [("s", 1, 1, [(0, 0, None, 1.0)])])
+    rows = '<row><c><v>1</v></c><c r="D1"><v>2</v></c><c><v>3</v></c></row><row r="5"><c/><c t="b"><v>1</v></c></row><row><c><v>4</v></c></row>'
+    with zipfile.ZipFile(tmp_path / "a.xlsx") as whole, zipfile.ZipFile(tmp_path / "b.xlsx", "w") as bare:
+        for name in whole.namelist():
+            data = whole.read(name).decode()
+            if "worksheets" in name:
+                data = data[:data.index("<row")] + rows + data[data.index("</sheetData>"):]
+            bare.writestr(name, data)
+    cells = list(decode_workbook((tmp_path / "b.xlsx").read_bytes()))
+    assert [(r, c, v) for _, r, c, _, v, *_ in cells] == [(0, 0, 1.0), (0, 3, 2.0), (0, 4, 3.0), (4, 1, 1.0), (5, 0, 4.0)]
+    assert {x[-2:] for x in cells} == {(6, 5)}
