@@ -30,7 +30,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return byte_bpe.token_digests(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    """The ids to train on: one row (doc_id, ids) per document."""
+    return docs.select("doc_id", byte_bpe.encode("text", tokenizer_file("byte_bpe_50k.tiktoken")).alias("ids"))
 
 
 STAGES = [

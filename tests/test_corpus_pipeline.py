@@ -1,0 +1,12 @@
+import corpus_pipeline
+from milkrun.llm.byte_bpe import decode
+from milkrun.llm.tokenizer_files import tokenizer_file
+
+
+def test_the_last_stage_returns_the_ids_of_every_document(spark):
+    texts = ["The river runs under the bridge.", "Été 漢字 🙂", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokens = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+    assert dict(tokens.dtypes) == {"doc_id": "bigint", "ids": "array<int>"}
+    back = tokens.select("doc_id", decode("ids", tokenizer_file("byte_bpe_50k.tiktoken")).alias("text")).collect()
+    assert {r.doc_id: bytes(r.text).decode() for r in back} == {i: t or "" for i, t in enumerate(texts)}
