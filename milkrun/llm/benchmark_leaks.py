@@ -1,9 +1,9 @@
-"""Passages of benchmark items in documents, found by SimHash fingerprints of item-sized windows.
+"""Passages of benchmark items in documents, found by the exact similarity of item-sized windows.
 
-Only a window that shares a shingle with an item can be similar to it, so windows are laid where such a
-shingle stands, aligned with the item and as long as it. Each window and item has a 64-bit SimHash of its
-words. Fingerprints that differ in at most RADIUS bits agree in one of RADIUS + 1 blocks, so a join on blocks
-finds them all. The exact similarity of weighted shingles then decides.
+Only a window that shares shingles with an item can be similar to it, so windows are laid where such a
+shingle stands, aligned with the item and as long as it. A document that holds too few of an item's shingles
+for any window to be similar is left out first; this bound loses nothing. Each window is then compared with
+the item that placed it.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from milkrun.session import stage
 
 SHINGLE_WORDS = 5
-#: Bits in which the fingerprints of a window and an item may differ.
-RADIUS = 12
 #: Item shingles up to this number are sent to all tasks; more are joined by a shuffle.
 MAX_BROADCAST_SHINGLES = 1_000_000
 
@@ -34,63 +32,47 @@ def shingles(rows: DataFrame, *keys: str) -> DataFrame:
     return spread.select(*keys, "at", F.xxhash64(*[F.col("w")[name] for name in names]).alias("shingle"))
 
 
-def fingerprints(rows: DataFrame, *keys: str) -> DataFrame:
-    """A SimHash per row: each word votes on all 64 bits by the bits of its hash, as often as it occurs."""
-    votes = rows.select(*keys, F.explode("words").alias("word")).select(*keys, F.xxhash64("word").alias("h"))
-    bit = lambda i: F.shiftrightunsigned("h", i).bitwiseAND(F.lit(1))
-    sums = votes.groupBy(*keys).agg(F.count("*").alias("n"), *[F.sum(bit(i)).alias(f"b{i}") for i in range(64)])
-    value = F.lit(0).cast("long")
-    for i in range(64):
-        value = value.bitwiseOR(F.when(2 * F.col(f"b{i}") > F.col("n"), F.shiftleft(F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-    return sums.select(*keys, value.alias("fingerprint"))
-
-
-def blocks(fingerprint: Column) -> Column:
-    """The fingerprint cut into RADIUS + 1 numbered blocks."""
-    edges = [64 * i // (RADIUS + 1) for i in range(RADIUS + 2)]
-    return F.array(*[F.struct(F.lit(i).alias("i"), F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << high - low) - 1)).alias("bits"))
-                     for i, (low, high) in enumerate(zip(edges, edges[1:]))])
-
-
-def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(doc_id, item_id, similarity): documents with a window that is similar to a benchmark item.
-
-    The similarity is that of the best window: common over all shingles of five words, each counted as
-    often as it occurs. Null texts hold nothing; items of fewer than five words are too short to tell a
-    leak and are left out. Rows repeated in either table give one result.
-    """
+def similar_windows(documents: DataFrame, benchmark: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, text_key, item_id, similarity) of each window that is similar to an item; ``text_key`` is a hash of the text."""
     items = stage(benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(
         F.size("words") >= SHINGLE_WORDS).distinct().withColumn("item", F.monotonically_increasing_id()).withColumn("size", F.size("words")), "items")
     item_shingles = stage(shingles(items, "item", "size"), "item-shingles")
-    anchors = item_shingles.select("shingle", "size", F.col("at").alias("offset")).distinct()
+    anchors = item_shingles.select("shingle", "item", "size", F.col("at").alias("offset"))
     if anchors.count() <= MAX_BROADCAST_SHINGLES:
         anchors = F.broadcast(anchors)
 
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     texts = keyed.select("doc_id", "text_key", words_of(F.col("text")).alias("words"))
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-    places = stage(shingles(texts, "doc_id", "text_key").join(anchors, "shingle").select(
-        "doc_id", "text_key", start.alias("start"), "size").distinct(), "places")
-    lists = places.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "size")).alias("places")).toDF("d", "k", "places")
+    # A similar window shares at least this part of the item's shingles, each at a place of its own.
+    enough = F.col("shared") >= similarity * (F.col("size") - (SHINGLE_WORDS - 1)) - 1e-9
+    places = stage(shingles(texts, "doc_id", "text_key").join(anchors, "shingle").groupBy("doc_id", "text_key", "item", "size").agg(
+        F.count("*").alias("shared"), F.collect_set(start).alias("starts")).where(enough), "places")
+    lists = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("item", "size", "starts")).alias("places")).toDF("d", "k", "places")
     found = keyed.join(lists, keyed["doc_id"].eqNullSafe(lists["d"]) & (keyed["text_key"] == lists["k"])).dropDuplicates(["doc_id", "text_key"])
-    cut = found.select("doc_id", words_of(F.col("text")).alias("all"), "places").select("doc_id", "all", F.explode("places").alias("p"))
-    windows = stage(cut.select("doc_id", "p.size", F.slice("all", F.col("p.start") + 1, F.col("p.size")).alias("words")).distinct().withColumn(
+    cut = found.select("doc_id", "text_key", words_of(F.col("text")).alias("all"), F.explode("places").alias("p")).select(
+        "doc_id", "text_key", "all", "p.item", "p.size", F.explode("p.starts").alias("start"))
+    windows = stage(cut.select("doc_id", "text_key", "item", F.slice("all", F.col("start") + 1, F.col("size")).alias("words")).distinct().withColumn(
         "window", F.monotonically_increasing_id()), "windows")
 
-    sides = [fingerprints(rows, key, "size").select(key, "size", F.col("fingerprint").alias(f"{key}_print"), F.explode(blocks(F.col("fingerprint"))).alias("block"))
-             for rows, key in ((windows, "window"), (items, "item"))]
-    near = sides[0].join(sides[1], ["size", "block"]).where(
-        F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select("window", "item").distinct()
-
-    weigh = lambda rows, key: rows.groupBy(key, "shingle").agg(F.count("*").alias(f"{key}_n"))
-    common = near.join(weigh(shingles(windows, "window"), "window"), "window").join(weigh(item_shingles, "item"), ["item", "shingle"]).groupBy(
+    weigh = lambda rows, key: rows.groupBy(*{key, "item"}, "shingle").agg(F.count("*").alias(f"{key}_n"))
+    common = weigh(shingles(windows, "window", "item"), "window").join(weigh(item_shingles, "item"), ["item", "shingle"]).groupBy(
         "window", "item").agg(F.sum(F.least("window_n", "item_n")).alias("common"))
     total = lambda rows: F.size(rows) - (SHINGLE_WORDS - 1)
-    judged = common.join(windows.select("window", "doc_id", total("words").alias("a")), "window").join(
+    judged = common.join(windows.select("window", "doc_id", "text_key", total("words").alias("a")), "window").join(
         items.select("item", "item_id", total("words").alias("b")), "item")
     share = F.col("common") / (F.col("a") + F.col("b") - F.col("common"))
-    return judged.withColumn("similarity", share).where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(
-        F.max("similarity").alias("similarity"))
+    return judged.select("doc_id", "text_key", "item_id", share.alias("similarity")).where(F.col("similarity") >= similarity)
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """(doc_id, item_id, similarity): documents with a window that is similar to a benchmark item.
+
+    The similarity is that of the best window: common over all shingles of five words, each counted as
+    often as it occurs. Null texts hold nothing; items of fewer than five words are too short to tell a
+    leak and are left out. Rows repeated in either table give one result.
+    """
+    return similar_windows(documents, benchmark, similarity).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:

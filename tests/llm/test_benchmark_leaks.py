@@ -44,3 +44,16 @@ def test_equals_a_search_of_every_window(spark):
     assert kept.columns == documents.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(range(len(texts))) - {i for i, _ in want})
     assert find_leaks(documents.limit(0), benchmark).count() == 0 == find_leaks(documents, benchmark.limit(0)).count()
+
+
+def test_finds_copies_with_a_replaced_run_of_words(spark):
+    """The replaced run is as long as a similarity of 0.8 allows, of other words or of one word repeated."""
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(10**6)}" for _ in range(n)] for n in (15, 24, 38, 50, 100, 200) for _ in range(5)]
+    texts = []
+    for item in items:
+        gone = (len(item) - 4) // 9
+        texts += [" ".join(item[:-gone] + [f"x{rng.randrange(10**6)}" for _ in range(gone)]), " ".join(item[:-gone] + ["blank"] * gone)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()} == {(i, i // 2) for i in range(len(texts))}
