@@ -21,7 +21,8 @@ KINDS = ("assign", "access", "hex")
 #: Parts of a credential that mean little alone.
 IDENTIFIER = r"(?i)(?<![a-z0-9])(?:user(?:name)?|login|account|client_?id|key_?id)[\"']?\x20*[:=]\x20*[\"']?[a-z0-9@._-]+"
 ENDPOINT = r"(?:https?|ftp|ssh|postgres|mysql|redis|amqp)://[^\s\"'<>]+"
-WEAK_SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{16,128}+={0,2}(?![A-Za-z0-9+/_-])"
+#: Of any length: keys and tokens can be long. Embedded media files are told by what introduces them.
+WEAK_SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?<!data:(?:image|font|audio|video)/[a-z0-9.+-]{1,40};base64,)[A-Za-z0-9+/_-]{16,}+={0,2}(?![A-Za-z0-9+/_-])"
 
 #: Code points between the starts of parts that belong together.
 REACH = 300
