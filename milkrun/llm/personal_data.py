@@ -2,8 +2,9 @@
 
 Strict patterns with checks (Luhn sums, number ranges, digit counts) find emails, IP addresses, payment cards
 and phone numbers. Looser generators propose many overlapping candidates. Boosted trees learn from the
-candidates' layout and surroundings which of them look like confirmed data; the strict checks themselves are
-hidden from the trees. A threshold calibrated on other documents selects the candidates to redact as well.
+candidates' layout and surroundings which of them look like confirmed data, also as it is written without a
+plus sign, without a country code or with the @ spelled out. Only candidates that break a check however they
+are read speak against a layout. A threshold calibrated on other documents selects the candidates to redact as well.
 
 Candidates are described by a few small numbers, so all documents together give a short table of distinct
 descriptions with counts. The trees learn from that table, and one more pass applies the result.
@@ -28,11 +29,20 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Candidates: runs of eight digits or more with marks between them, and names around an @ or its spellings.
 NUMBER_LIKE = r"(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20().,/-]{0,2}[0-9]){7,}+(?![A-Za-z0-9])"
 ADDRESS_LIKE = r"(?<![^\s<(])[A-Za-z0-9._%+-]{1,64}+(?:\x20?[(\[]at[)\]]\x20?|\x20@\x20?|@)[A-Za-z0-9.-]{3,}+"
+#: The plus sign and country code of a phone number.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})[\x20.-]*"
+AT = r"@|[(\[]at[)\]]"
+AT_SPELLINGS = (" (at) ", "(at)", " [at] ", "[at]", " @ ")
+#: Numbers of other kinds: with marks that no phone or card number has, dates, and four parts like an IP address.
+OTHER_NUMBER = (r"[,/]|^[0-9]{4}[.-][0-9]{1,2}[.-][0-9]{1,2}(?![0-9])|^[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4}(?![0-9])"
+                r"|^[0-9]+(?:\.[0-9]+){3}$")
 #: Words before a candidate that tell what it is.
 HINTS = r"(?i)(?:phone|tel|call|mobile|fax|card|visa|iban|account|mail|contact|address)[^A-Za-z0-9]*$"
 
 KINDS = ("email", "ip", "card", "phone")
 FEATURES = ("digits", "groups", "longest", "spaces", "dashes", "dots", "brackets", "at", "hint", "line_start", "sentence_end")
+#: The first features describe the candidate itself, the others what stands around it.
+OWN_FEATURES = 8
 
 
 def _digits(text: Column) -> Column:
@@ -77,32 +87,57 @@ def describe(text: Column, span: Column) -> Column:
         flag((after == "") | after.isin(".", ",", ";", "\n")))
 
 
+def loosened(span: Column) -> Column:
+    """A confirmed candidate in the looser spellings that the strict rules miss."""
+    own = span["text"]
+    spelled = F.when(own.startswith("+"), F.array(F.substring(own, 2, 2**31 - 1), F.regexp_replace(own, COUNTRY_CODE, ""))).when(
+        own.contains("@"), F.array(*[F.regexp_replace(own, r"\x20?@\x20?", at) for at in AT_SPELLINGS])).otherwise(F.array().cast("array<string>"))
+    return F.transform(spelled, lambda t: F.struct(span["start"].alias("start"), span["end"].alias("end"), t.alias("text")))
+
+
+def refuted(span: Column) -> Column:
+    """Whether an unconfirmed candidate breaks a check in any spelling: no domain, a wrong digit count or sum, another kind of number."""
+    own = span["text"]
+    domain = own.rlike(rf"(?:{AT})\x20?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    return F.when(own.rlike(AT), ~domain).otherwise(~F.length(_digits(own)).between(9, 11) | own.rlike(OTHER_NUMBER))
+
+
 def learn(documents: DataFrame, precision: float = 0.98, trees: int = 10) -> list[str]:
     """The descriptions (numbers joined by commas) whose score passes the calibrated threshold.
 
     Documents are split by a hash of the text: half teach the trees, the other half set the threshold, the
-    lowest score from which on at least ``precision`` of the candidates are confirmed. Without confirmed
-    and unconfirmed candidates in the first half nothing is selected.
+    lowest score from which on at least ``precision`` of the candidates are confirmed. Refuted candidates are
+    the counterexamples, unless confirmed data in a looser spelling has their layout. Candidates that are neither
+    are only scored. Without confirmed ones nothing is selected; without counterexamples, the layouts of looser spellings.
     """
     text = F.col("text")
+
+    def labelled(span: Column, known: Column) -> Column:
+        one = lambda s, y, loose: F.struct(describe(text, s).alias("x"), y.cast("double").alias("y"), F.lit(loose).alias("loose"))
+        looser = F.when(known, loosened(span)).otherwise(F.array().cast(SPANS))
+        return F.concat(F.array(one(span, F.when(known, 1).when(refuted(span), 0), False)), F.transform(looser, lambda s: one(s, F.lit(1), True)))
+
     rows = documents.select("text").where(text.rlike(NUMBER_LIKE) | text.rlike(ADDRESS_LIKE))
-    told = rows.select((F.xxhash64("text") % 2 == 0).alias("teach"), F.explode(bind(_confirmed_struct(text), lambda known: F.transform(
-        candidates(text), lambda s: F.struct(describe(text, s).alias("x"), overlaps(s, [known[k] for k in KINDS]).alias("y"))))).alias("c"))
-    table = told.groupBy("teach", "c.x", F.col("c.y").cast("double").alias("y")).agg(F.count("*").cast("double").alias("n"))
-    table = table.select("teach", "y", "n", "x", *[F.col("x")[i].cast("double").alias(f) for i, f in enumerate(FEATURES)]).coalesce(1)
+    told = rows.select((F.xxhash64("text") % 2 == 0).alias("teach"), F.explode(bind(_confirmed_struct(text), lambda known: F.flatten(F.transform(
+        candidates(text), lambda s: labelled(s, overlaps(s, [known[k] for k in KINDS])))))).alias("c"))
+    table = told.groupBy("teach", "c.x", "c.y", "c.loose").agg(F.count("*").cast("double").alias("n"))
+    table = table.withColumn("loose", F.max("loose").over(Window.partitionBy(F.slice("x", 1, OWN_FEATURES))))
+    table = table.withColumn("y", F.when(~F.col("loose") | (F.col("y") > 0), F.col("y")))
+    table = table.select("teach", "y", "n", "x", "loose", *[F.col("x")[i].cast("double").alias(f) for i, f in enumerate(FEATURES)]).coalesce(1)
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table).cache()
     try:
-        teach = table.where("teach")
+        listed_once = lambda rows: [r[0] for r in rows.select(F.concat_ws(",", F.col("x").cast("array<string>"))).distinct().collect()]
+        teach = table.where("teach and y is not null")
         if teach.select("y").distinct().count() < 2:
-            return []
+            return listed_once(table.where("loose"))
         model = GBTClassifier(labelCol="y", weightCol="n", maxIter=trees, maxDepth=3, seed=1).fit(teach)
         scored = model.transform(table).withColumn("score", vector_to_array("probability")[1])
         down = Window.orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         right = F.sum(F.col("n") * F.col("y")).over(down) / F.sum("n").over(down)
-        lowest = scored.where("not teach").withColumn("precision", right).where(F.col("precision") >= precision).agg(F.min("score")).first()[0]
+        lowest = scored.where("not teach and y is not null").withColumn("precision", right).where(F.col("precision") >= precision).agg(F.min("score")).first()[0]
         if lowest is None:
             return []
-        return [r[0] for r in scored.where(F.col("score") >= lowest).select(F.concat_ws(",", F.col("x").cast("array<string>"))).distinct().collect()]
+        return listed_once(scored.where(F.col("score") >= lowest))
     finally:
         table.unpersist()
 

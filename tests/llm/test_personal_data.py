@@ -62,6 +62,20 @@ def test_trees_add_what_looks_like_confirmed_data(spark):
     assert clean[600] == "Note x has card <likely> here." and clean[0] == "Note 0 has card <card> here." and clean[300] == texts[300]
 
 
+def test_trees_find_common_looser_spellings(spark):
+    """Numbers without plus sign or country code and spelled-out addresses are as common here as strict ones. All are made up."""
+    number = lambda i: f"(743) 555-{1000 + i}"
+    forms = [lambda i: f"Call +1 {number(i)} now.", lambda i: f"Call {number(i)} now.", lambda i: f"Call 1 {number(i)} now.",
+             lambda i: "Write to kim@example.com now.", lambda i: "Write to kim (at) example.com now.",
+             lambda i: f"Order {i:03}-55-77-{i:05}-1 came.", lambda i: f"Made 2019-01-{10 + i % 20} 12 and more.", lambda i: "Meet kim (at) home now."]
+    texts = [f"{form(i)} Note {i}" for form in forms for i in range(60)]
+    clean = {r.doc_id: r.text for r in pd.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i in range(60):
+        assert clean[60 + i] == clean[120 + i] == f"Call <likely> now. Note {i}"
+        assert clean[240 + i] == f"Write to <likely> now. Note {i}"
+        assert all("<likely>" not in clean[60 * k + i] for k in (0, 3, 5, 6, 7))
+
+
 def test_positions(spark):
     row = spark.range(1).select(find(F.lit("🙂ab ab\n"), "ab").alias("s")).first().s
     assert [tuple(x) for x in row] == [(1, 3, "ab"), (4, 6, "ab")]
