@@ -31,6 +31,9 @@ _CLASS_TABLE = np.array([[byte in members for members in _CLASS_BYTES.values()]
 _STARTS = np.array([byte & 0xC0 != 0x80 for byte in range(256)], np.int64)
 _BLANK_BYTES, _SYMBOL_BYTES = list(_BLANKS), list(_SYMBOLS)
 
+#: References of up to this number of languages are sent to all tasks; more are joined by a shuffle.
+MAX_BROADCAST_LANGUAGES = 10_000
+
 
 @dataclass(frozen=True)
 class QualityLimits:
@@ -41,8 +44,6 @@ class QualityLimits:
     word_distance: float = 0.55
     min_words: int = 50
     common_words: int = 100
-    #: A language needs this share of all words for a reference, which bounds their number.
-    min_language_share: float = 0.001
 
 
 def js_distance(left: np.ndarray, right: np.ndarray) -> float:
@@ -77,10 +78,10 @@ def _byte_counts(text: bytes) -> np.ndarray:
     return np.bincount(np.frombuffer(text, np.uint8), minlength=256)
 
 
-def language_references(documents: DataFrame, limits: QualityLimits = QualityLimits()) -> dict[str, dict]:
-    """Per language, counts of character classes, of the most common words and of all words.
+def language_references(documents: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """(lang, reference): per language, counts of character classes, of the most common words and of all words.
 
-    Null languages form one of their own. The result has at most ``1 / min_language_share`` languages.
+    Null languages form one of their own, named by an empty text. Every language with a word has a row, whatever its share.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,37 +112,37 @@ def language_references(documents: DataFrame, limits: QualityLimits = QualityLim
     counts = stage(texts.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")),
                    "word-counts")
     is_class = F.substring("word", 1, 1) == F.lit(b" ")
-    totals = counts.where(~is_class).groupBy("lang").agg(F.sum("n").alias("total"))
-    everything = F.sum("total").over(Window.partitionBy(F.lit(1)))
-    kept = totals.withColumn("all", everything).where(F.col("total") >= limits.min_language_share * F.col("all"))
     most = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    common = counts.where(~is_class).withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= limits.common_words)
-    rows = common.select("lang", "word", "n").union(counts.where(is_class)).join(kept.select("lang", "total"), "lang").collect()
-    found: dict[str, dict] = {}
-    for row in rows:
-        one = found.setdefault(row.lang, {"words": {}, "classes": np.zeros(len(CLASSES), np.int64), "total": row.total})
-        if row.word[:1] == b" ":
-            one["classes"][CLASSES.index(bytes(row.word[1:]).decode())] = row.n
-        else:
-            one["words"][bytes(row.word)] = row.n
-    return found
+    common = counts.where(~is_class).withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= limits.common_words).groupBy(
+        "lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("common"))
+    of_class = lambda name: F.coalesce(F.sum(F.when(F.col("word") == F.lit(b" " + name.encode()), F.col("n"))), F.lit(0))
+    sums = counts.groupBy("lang").agg(F.array(*map(of_class, CLASSES)).alias("classes"), F.sum(F.when(~is_class, F.col("n"))).alias("total"))
+    return sums.join(common, "lang").select("lang", F.struct(
+        "lang", "classes", F.col("common.word").alias("words"), F.col("common.n").alias("counts"), "total").alias("reference"))
+
+
+def with_references(documents: DataFrame, limits: QualityLimits) -> DataFrame:
+    """(row, reference): each document as a struct, beside the reference of its language."""
+    references = stage(language_references(documents, limits), "language-references")
+    if references.count() <= MAX_BROADCAST_LANGUAGES:
+        references = F.broadcast(references)
+    rows = documents.select(F.struct("*").alias("row"), F.coalesce("lang", F.lit("")).alias("lang"))
+    return rows.join(references, "lang", "left").select("row", "reference")
 
 
 PROFILE = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     class_distance double, word_distance double"""
 
 
-def profile(text: Column | str, lang: Column | str, references: dict[str, dict], limits: QualityLimits) -> Column:
+def profile(text: Column | str, reference: Column | str, limits: QualityLimits) -> Column:
     """A struct of word, line and symbol counts and both distances, null below the minimum length."""
-    known = {lang: (ref["classes"], list(ref["words"]), np.array([*ref["words"].values(), ref["total"] - sum(ref["words"].values())]))
-             for lang, ref in references.items()}
 
-    def one(data: bytes, lang: str) -> tuple:
+    def one(data: bytes, known: tuple | None) -> tuple:
         words, counts = data.split(), _byte_counts(data)
         chars = int(counts @ _STARTS)
         class_distance = word_distance = None
-        if lang in known:
-            classes, common, expected = known[lang]
+        if known:
+            classes, common, expected = known
             if chars >= limits.min_chars:
                 class_distance = js_distance(counts @ _CLASS_TABLE, classes)
             if len(words) >= limits.min_words:
@@ -152,14 +153,20 @@ def profile(text: Column | str, lang: Column | str, references: dict[str, dict],
                 repeated_window_words(words), class_distance, word_distance)
 
     @F.arrow_udf(f"struct<{PROFILE}>")
-    def run(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        rows = [one(t.as_buffer().to_pybytes() if t.is_valid else b"", lang.as_py() or "") for t, lang in zip(texts, langs)]
+    def run(texts: pa.Array, references: pa.Array) -> pa.Array:
+        known: dict[str | None, tuple | None] = {None: None}
+        rows = []
+        for i, (text, lang) in enumerate(zip(texts, references.field("lang").to_pylist())):
+            if lang not in known:
+                ref = references[i].as_py()
+                known[lang] = np.array(ref["classes"]), ref["words"], np.array([*ref["counts"], ref["total"] - sum(ref["counts"])])
+            rows.append(one(text.as_buffer().to_pybytes() if text.is_valid else b"", known[lang]))
         types = [pa.int64()] * 5 + [pa.float64()] * 2
         names = [field.split()[0] for field in PROFILE.split(",")]
         columns = list(zip(*rows)) or [[]] * 7
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    return run(text, lang)
+    return run(text, reference)
 
 
 def judge(found: Column, limits: QualityLimits) -> tuple[Column, Column]:
@@ -175,8 +182,7 @@ def quality_report(documents: DataFrame, limits: QualityLimits = QualityLimits()
 
     Null texts have no words and fail. Null languages are compared with each other. Repeated rows stay.
     """
-    references = language_references(documents, limits)
-    rows = documents.select("doc_id", profile("text", "lang", references, limits).alias("p"))
+    rows = with_references(documents.select("doc_id", "text", "lang"), limits).select("row.doc_id", profile("row.text", "reference", limits).alias("p"))
     failed, kept = judge(F.col("p"), limits)
     return rows.select("doc_id", "p.n_words", "p.word_chars", "p.n_symbols", "p.n_dup_lines", "p.n_repeat_words",
                        failed.alias("base_failed"), kept.alias("kept"), "p.class_distance", "p.word_distance")
@@ -184,8 +190,7 @@ def quality_report(documents: DataFrame, limits: QualityLimits = QualityLimits()
 
 def keep_good(documents: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The documents that pass, with all their columns."""
-    references = language_references(documents, limits)
-    return documents.where(judge(profile("text", "lang", references, limits), limits)[1])
+    return with_references(documents, limits).where(judge(profile("row.text", "reference", limits), limits)[1]).select("row.*")
 
 
 def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,3 +47,14 @@ def test_counts_and_verdicts(spark):
     kept = tq.keep_good(df)
     assert kept.columns == df.columns and kept.count() == sum(r.kept for r in got)
     assert tq.quality_report(df.limit(0)).count() == 0
+
+
+def test_rare_languages_are_compared_too(spark):
+    """A text of mere marks, made up for the test, fails in its language however much text another language has."""
+    rng = random.Random(6)
+    prose = lambda words: " ".join(rng.choices(words.split(), k=200))
+    rows = [(i, prose("el río bajo la piedra y puente camina lento otra vez"), "es") for i in range(12)]
+    rows += [(12, " ".join(f"ZZ!!%{i}" for i in range(200)), "es"), (13, prose("the of and to river stone") * 15_000, "en")]
+    report = {r.doc_id: r for r in tq.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not report[12].base_failed and not report[12].kept
+    assert all(report[i].class_distance is not None and report[i].word_distance is not None for i in range(13))
