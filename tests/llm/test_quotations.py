@@ -21,3 +21,13 @@ def test_threads_without_quotes(spark):
         (1, 0, 3, 2, "d", "Fine.", 2, 2), (1, 0, 3, 2, "d", "Fine.", 2, 2), (1, 4, 4, None, "b", "Hm.", 1, 0), (1, 1, 5, 1, "a", "At noon.\n\nBye.", 1, 1),
         (2, 0, 0, None, "a", "Other.", 1, 0), (1, 6, 6, None, None, "", 0, 0), (None, 1, 1, None, "x", "Lost.", 1, 0)], key=str)
     assert rebuild_conversations(df.limit(0)).count() == 0
+
+
+def test_quoted_parts_and_answers_between_quotes(spark):
+    """The messages are made up for the test."""
+    long = "We could meet at the old bridge by the river on Monday. Bring a map. Who will carry the boat from the house down to the water?"
+    rows = [(1, 0, "a", long), (1, 1, "b", "Hello all, this is something else."), (1, 2, "c", "> the old bridge by the river on\n> Monday. Bring\nFine."),
+            (1, 3, "d", "> We could meet at the old bridge by the river on Monday.\nYes.\n> Who will carry the boat from the house down to the water?\nI will."),
+            (1, 4, "b", "> Bring a map.\nWhich?"), (1, 5, "b", "> a quote of some other message that nobody here has ever said\nHm.")]
+    got = rebuild_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.turn: (r.reply_to, r.n_linked) for r in got} == {0: (None, 0), 1: (None, 0), 2: (0, 1), 3: (0, 2), 4: (0, 1), 5: (None, 0)}
