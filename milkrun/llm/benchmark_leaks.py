@@ -76,8 +76,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The documents that hold no benchmark item, with all columns. Documents without an id are always kept."""
-    return documents.join(find_leaks(documents, benchmark, similarity).select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    """The documents that hold no benchmark item, with all columns. Ids may be null or repeated: the text counts too."""
+    leaks = similar_windows(documents, benchmark, similarity).select("doc_id", "text_key").distinct()
+    same = documents["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(documents["text"]) == leaks["text_key"])
+    return documents.join(leaks, same, "left_anti")
 
 
 def find_leaks_job(spark: SparkSession, folder: str) -> DataFrame:

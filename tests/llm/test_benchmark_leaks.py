@@ -57,3 +57,10 @@ def test_finds_copies_with_a_replaced_run_of_words(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()} == {(i, i // 2) for i in range(len(texts))}
+
+
+def test_drops_leaks_with_null_or_repeated_ids(spark):
+    item = "one two three four five six seven eight nine ten"
+    documents = spark.createDataFrame([(None, item), (None, "clean text"), (1, item), (1, "also clean"), (2, None)], "doc_id long, text string")
+    kept = drop_leaks(documents, spark.createDataFrame([(0, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean text"), (1, "also clean"), (2, None)}
