@@ -185,6 +185,30 @@ class LoadResult:
     audit: DataFrame
     next_delivery_id: int
     touched_months: DataFrame | None = None
+    #: The id of each accepted workbook's first delivery; its sheet rows follow one by one.
+    delivery_ids: DataFrame | None = None
+
+
+def covering_workbooks(days: DataFrame) -> DataFrame:
+    """Every day inside a workbook's first..last delivery date: (batch_seq, source, base_date, first, next).
+
+    ``first`` marks the first workbook in load order that covers the day, ``next`` is the workbook that covers it
+    after this one, null for the last. ``days`` has the dates of each workbook's deliveries.
+    """
+    ranges = days.groupBy(*WB).agg(F.min("base_date").alias("lo"), F.max("base_date").alias("hi"))
+    by_day = Window.partitionBy("base_date").orderBy("batch_seq", "source")
+    return ranges.select(*WB, F.explode(F.sequence("lo", "hi")).alias("base_date")).select(
+        *WB, "base_date", (F.row_number().over(by_day) == 1).alias("first"), F.lead(workbook_order()).over(by_day).alias("next"))
+
+
+def removed_deliveries(cover: DataFrame, days: DataFrame, stored: DataFrame) -> DataFrame:
+    """(batch_seq, source, deleted): the rows each workbook deletes, those of its range that are there when it loads.
+
+    Stored rows go with the first workbook that covers their day, a workbook's own rows (``days``, with their number) with the next one.
+    """
+    old = stored.groupBy("base_date").agg(F.count("*").alias("rows")).join(cover.where("first"), "base_date").select("rows", workbook_order().alias("by"))
+    new = days.join(cover.where("next is not null"), [*WB, "base_date"]).select("rows", F.col("next").alias("by"))
+    return old.unionByName(new).groupBy("by").agg(F.sum("rows").alias("deleted")).select("by.batch_seq", "by.source", "deleted")
 
 
 # Largest span of replaced days (about 270 years, a few MB as a hash table) whose day table is broadcast.
@@ -284,7 +308,10 @@ class WorkbookLoad:
         if name_keys:
             second["names"] = _union(name_keys).groupBy(*WB, "sheet", "fold", "key").agg(
                 F.min("row_idx").alias("row_idx"))
+        if "deliveries" in self.steps:
+            second["delivery_days"] = self.delivery_rows.where("base_date is not null").groupBy(*WB, "base_date").agg(F.count("*").alias("rows"))
         s2 = stage_all(second, "checks")
+        self.delivery_days = s2.get("delivery_days")
         self.indep_failures = s2.get("failures")
         self.name_keys = s2.get("names")
 
@@ -333,28 +360,20 @@ class WorkbookLoad:
         Lower-case matching picks the lowest visible id, upper-case the highest.
         Unresolvable names have no row.
         """
-        cat = self.platform_catalog(accepted)
-        keyed = cat.select(
+        folded = self.platform_catalog(accepted).select(
             "platform_id", "kind", "v_batch", "v_source",
-            F.explode(F.array(
+            F.inline(F.array(
                 F.struct(F.lit("lower").alias("fold"), F.lower("platform_name").alias("key")),
                 F.struct(F.lit("upper").alias("fold"), F.upper("platform_name").alias("key")),
-            )).alias("k"),
-        ).select("platform_id", "kind", "v_batch", "v_source", "k.fold", "k.key")
+            )))
         names = self.name_keys.select(*WB, "fold", "key").distinct()
-        visible = (
-            (F.col("kind") == "stored")
-            | ((F.col("kind") == "added")
-               & _earlier(F.col("v_batch"), F.col("v_source"), F.col("batch_seq"), F.col("source")))
-            | ((F.col("kind") == "own") & (F.col("v_batch") == F.col("batch_seq"))
-               & (F.col("v_source") == F.col("source")))
-        )
-        return (
-            names.join(keyed, ["fold", "key"]).where(visible)
-            .groupBy(*WB, "fold", "key")
-            .agg(F.when(F.first("fold") == "lower", F.min("platform_id"))
-                 .otherwise(F.max("platform_id")).alias("platform_id"))
-        )
+        earlier = (F.col("kind") == "stored") | _earlier(F.col("v_batch"), F.col("v_source"), F.col("batch_seq"), F.col("source"))
+        shared = names.join(folded.where("kind <> 'own'"), ["fold", "key"]).where(earlier)
+        own = folded.where("kind = 'own'").select(
+            F.col("v_batch").alias("batch_seq"), F.col("v_source").alias("source"), "fold", "key", "platform_id")
+        found = shared.select(*WB, "fold", "key", "platform_id").unionByName(names.join(own, [*WB, "fold", "key"]))
+        return found.groupBy(*WB, "fold", "key").agg(
+            F.when(F.first("fold") == "lower", F.min("platform_id")).otherwise(F.max("platform_id")).alias("platform_id"))
 
     def _new_global_rows(self, accepted: DataFrame) -> DataFrame:
         rows = self.global_rows.where(F.col("base_date").isNotNull())
@@ -386,11 +405,12 @@ class WorkbookLoad:
             _failures(new.where(F.col("value_problem").isNotNull()), sheet, F.col("row_idx"),
                       F.col("value_problem")))
 
-    def dependent_failures(self, accepted: DataFrame) -> DataFrame | None:
+    def dependent_failures(self, accepted: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+        """(resolved names, failures) of all workbooks if ``accepted`` are the ones that load."""
         frames = []
         resolved = None
         if self.name_keys is not None:
-            resolved = self.resolve_names(accepted)
+            resolved = stage(self.resolve_names(accepted), "resolved-names")
             unresolved = self.name_keys.join(resolved, [*WB, "fold", "key"], "left_anti")
             frames.append(unresolved.select(*WB, "sheet", F.col("row_idx").cast("int"),
                                             F.lit(UNKNOWN_PLATFORM).alias("reason")))
@@ -400,12 +420,12 @@ class WorkbookLoad:
         if "platform_targets" in self.steps:
             frames.append(self._new_row_failures(self._new_platform_target_rows(accepted, resolved),
                                                  ["base_date", "platform_id"], SHEET_PLATFORM_TARGETS))
-        return _union(frames) if frames else None
+        return resolved, stage(_union(frames), "failures") if frames else None
 
     # ---- the accepted set ------------------------------------------------------------------------
 
-    def accepted_set(self) -> tuple[DataFrame, DataFrame]:
-        """(accepted workbooks, all failures judged on the accepted set).
+    def accepted_set(self) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+        """(accepted workbooks, all failures judged on the accepted set, names resolved on it).
 
         Each round judges every self-consistent workbook on the set of the round before. A workbook depends
         only on earlier ones, so each round settles at least one more and the set repeats in the end.
@@ -414,15 +434,19 @@ class WorkbookLoad:
         if self.indep_failures is not None:
             candidates = candidates.join(self.indep_failures.select(*WB), WB, "left_anti")
         accepted = candidates = stage(candidates, "accepted")
-        while (dep := self.dependent_failures(accepted)) is not None:
-            judged = stage(candidates.join(dep.select(*WB), WB, "left_anti"), "accepted")
-            if judged.exceptAll(accepted).isEmpty() and accepted.exceptAll(judged).isEmpty():
+        while True:
+            resolved, dependent = self.dependent_failures(accepted)
+            if dependent is None:
+                break
+            judged = stage(candidates.join(dependent.select(*WB), WB, "left_anti"), "accepted")
+            both = accepted.withColumn("side", F.lit(1)).unionByName(judged.withColumn("side", F.lit(-1)))
+            if both.groupBy(*WB).agg(F.sum("side").alias("side")).where("side <> 0").isEmpty():
                 break
             accepted = judged
-        failures = [f for f in (self.indep_failures, dep) if f is not None]
+        failures = [f for f in (self.indep_failures, dependent) if f is not None]
         all_failures = _union(failures) if failures else self.spark.createDataFrame(
             [], "source string, batch_seq long, sheet string, row_idx int, reason string")
-        return accepted, all_failures
+        return accepted, all_failures, resolved
 
     def validation(self, accepted: DataFrame, failures: DataFrame) -> DataFrame:
         """One row per workbook: accepted, else the first failing sheet in loader order, a row and a reason."""
@@ -498,13 +522,13 @@ class WorkbookLoad:
             .join(names, [*WB, "ukey"])
             .withColumn("delivery_id", F.lit(base) + F.col("offset") + F.col("row_idx") - 1)
         )
-        ranges = new_rows.groupBy(*WB).agg(F.min("base_date").alias("lo"), F.max("base_date").alias("hi"))
-        cover = ranges.select(*WB, F.explode(F.sequence("lo", "hi")).alias("base_date"))
-        last_cover = cover.groupBy("base_date").agg(F.max(workbook_order()).alias("last_wb"))
-        bounds = ranges.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+        days = self.delivery_days.join(accepted, WB, "left_semi")
+        cover = stage(covering_workbooks(days), "covered-days")
+        lo, hi = cover.agg(F.min("base_date"), F.max("base_date")).first()
+        last_cover = cover.where("next is null").select("base_date", workbook_order().alias("last_wb"))
         # last_cover holds one row per covered day; when that span is known to be small it is
         # broadcast, so neither the stored fact nor the new rows are shuffled to apply it.
-        if bounds["lo"] is not None and (bounds["hi"] - bounds["lo"]).days < MAX_BROADCAST_DAYS:
+        if lo is not None and (hi - lo).days < MAX_BROADCAST_DAYS:
             last_cover = F.broadcast(last_cover)
         cols = [f.name for f in TABLES["delivery"].fields]
         stored = self.state["delivery"]
@@ -512,26 +536,15 @@ class WorkbookLoad:
         new_keep = new_rows.join(last_cover, "base_date").where(F.col("last_wb") == workbook_order()).select(cols)
         nxt = stored_keep.unionByName(new_keep)
         self.touched_months = cover.select(F.trunc("base_date", "month").alias("month")).distinct()
-        # Rows each workbook deletes: those present just before it and dated inside its range.
-        in_range = stored.limit(0) if bounds["lo"] is None else stored.where(
-            (F.col("base_date") >= F.lit(bounds["lo"])) & (F.col("base_date") <= F.lit(bounds["hi"])))
-        origins = in_range.groupBy("base_date").agg(F.count(F.lit(1)).alias("cnt")).select(
-            "base_date", F.lit(None).cast("struct<batch_seq:bigint,source:string>").alias("origin"), "cnt"
-        ).unionByName(new_rows.groupBy("base_date", workbook_order().alias("origin")).agg(
-            F.count(F.lit(1)).alias("cnt")))
-        removals = (
-            origins.join(cover.select("base_date", workbook_order().alias("by")), "base_date")
-            .where(F.col("origin").isNull() | (F.col("by") > F.col("origin")))
-            .groupBy("base_date", "origin", "cnt").agg(F.min("by").alias("by"))
-            .groupBy("by").agg(F.sum("cnt").alias("deleted"))
-            .select(F.col("by.batch_seq").alias("batch_seq"), F.col("by.source").alias("source"), "deleted")
-        )
+        in_range = stored.limit(0) if lo is None else stored.where(F.col("base_date").between(F.lit(lo), F.lit(hi)))
+        removals = removed_deliveries(cover, days, in_range)
+        self.delivery_ids = offsets.select(*WB, (F.lit(base) + F.col("offset")).alias("first_delivery_id"))
         audit = offsets.select(*WB, F.col("n").alias("inserted")).join(removals, WB, "left").select(
             *WB, "inserted", F.coalesce("deleted", F.lit(0)).alias("deleted"))
         return nxt, audit, base + int(total)
 
     def run(self) -> LoadResult:
-        accepted, failures = self.accepted_set()
+        accepted, failures, resolved = self.accepted_set()
         tables = dict(self.state)
         audits = []
 
@@ -549,7 +562,6 @@ class WorkbookLoad:
             tables["carrier"], tables["carrier_alias"], counts = self._dimension_next(
                 "carriers", "carrier", "carrier_alias", "carrier_id", "carrier_name", accepted)
             audits.append(audit_rows(counts, "carriers"))
-        resolved = stage(self.resolve_names(accepted)) if self.name_keys is not None else None
         if "routing" in self.steps:
             tables["routing"], counts = self._routing_next(accepted, resolved)
             audits.append(audit_rows(counts, "routing"))
@@ -572,8 +584,9 @@ class WorkbookLoad:
         if next_id is None:
             next_id = self._base_delivery_id()
         audit = _union(audits) if audits else None
-        validation = stage(self.validation(accepted, stage(failures)))
+        validation = stage(self.validation(accepted, failures), "validation")
         touched = getattr(self, "touched_months", None) if "deliveries" in self.steps else None
         return LoadResult(tables=tables, accepted=accepted, validation=validation,
                           audit=audit, next_delivery_id=next_id,
-                          touched_months=None if touched is None else stage(touched, "touched"))
+                          touched_months=None if touched is None else stage(touched, "touched"),
+                          delivery_ids=self.delivery_ids if "deliveries" in self.steps else None)

@@ -4,29 +4,29 @@
 entry point. It reads the current state (the target's latest committed
 snapshot, else the plain tables under ``warehouse_path``), skips workbooks a
 previous run already processed, validates and applies the rest in one plan,
-and commits all eight tables together with the processed-workbook record,
-the validation report and the cumulative audit counts. A run stopped at any
-point leaves the previous snapshot current, and a rerun resumes exactly where
-the last committed run ended.
+and commits all eight tables together with what happened to each workbook. These
+records are appended to two history tables: one row per workbook tried, and
+the audit counts per workbook and step. A run stopped at any point leaves the
+previous snapshot current, and a rerun resumes exactly where the last
+committed run ended.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milkrun.operators.sheets import WB
+from milkrun.operators.sheets import WB, workbooks
 from milkrun.plans.deliveries import delivery_multiset_diff
 from milkrun.plans.load import LoadResult, WorkbookLoad
 from milkrun.plans.scorecard import annual_scorecard
 from milkrun.schemas import CELLS, TABLE_NAMES
-from milkrun.session import scratch_folder, stage_all
-from milkrun.sources.warehouse import Warehouse, commit_state, current_state, read_extra
+from milkrun.session import scratch_folder, stage, stage_all
+from milkrun.sources.warehouse import Warehouse, commit_state, current_state, read_history
 
-APPLIED = "_applied"
-VALIDATION = "_validation"
-AUDIT = "_audit"
-REJECTED = "_rejected"
+#: History tables: every workbook tried, with its outcome, and the rows each load step changed for it.
+WORKBOOKS = "workbooks"
+AUDIT = "audit"
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
@@ -54,31 +54,32 @@ def load_cells(spark: SparkSession, cells: DataFrame, warehouse_path: str, targe
     """Load the workbooks of a cell frame that the target has not processed yet, and commit."""
     target = target_path or warehouse_path
     state = _current(spark, warehouse_path, target)
-    applied = read_extra(spark, target, APPLIED)
-    if applied is not None:
-        cells = cells.join(applied.select(*WB), WB, "left_anti")
+    tried = read_history(spark, target, WORKBOOKS)
+    if tried is not None:
+        cells = cells.join(tried.select(*WB), WB, "left_anti")
     if cells.isEmpty():
         return target
     result = WorkbookLoad(spark, state.tables(), cells, next_delivery_id=state.next_delivery_id).run()
-    processed = result.validation.select(*WB, "accepted")
-    previous_audit = read_extra(spark, target, AUDIT)
-    audit = result.audit if previous_audit is None else previous_audit.unionByName(result.audit)
-    previous_rejected = read_extra(spark, target, REJECTED)
-    rejected = result.validation.where(~F.col("accepted"))
-    extras = {
-        APPLIED: processed if applied is None else applied.unionByName(processed),
-        VALIDATION: result.validation,
-        REJECTED: rejected if previous_rejected is None else previous_rejected.unionByName(rejected),
-        AUDIT: audit,
-    }
     touched = None
     if result.touched_months is not None:
         # Months whose rows a load can change; bounded by the calendar.
         touched = [r["month"] for r in result.touched_months.collect()]
-    commit_state(spark, target, result.tables, result.next_delivery_id, extras, touched_months=touched)
+    commit_state(spark, target, result.tables, result.next_delivery_id, touched_months=touched,
+                 history={WORKBOOKS: workbook_outcomes(result), AUDIT: result.audit})
     return target
 
 
+def workbook_outcomes(result: LoadResult) -> DataFrame:
+    """One row per workbook tried: its validation, the deliveries it added and removed, and the id of its first delivery."""
+    counts = result.audit.where("step = 'deliveries'").select(*WB, "inserted", "deleted")
+    found = result.validation.join(counts, WB, "left")
+    if result.delivery_ids is not None:
+        found = found.join(result.delivery_ids, WB, "left")
+    else:
+        found = found.withColumn("first_delivery_id", F.lit(None).cast("long"))
+    return found.fillna(0, ["inserted", "deleted"])
+
+
 def run_load(spark: SparkSession, root: str, steps: tuple[str, ...] | None = None,
              platforms_from_sheets: bool | None = None) -> LoadResult:
     """An uncommitted load of ``root``'s sheet_cells onto ``root``'s tables."""
@@ -140,7 +141,7 @@ def load_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
     tables = Warehouse(spark, root).tables()
     tables["delivery"] = result.tables["delivery"]
     commit_state(spark, target, tables, result.next_delivery_id,
-                 {REJECTED: result.validation.where(~F.col("accepted"))})
+                 history={WORKBOOKS: workbook_outcomes(result)})
     return Warehouse(spark, target).delivery
 
 
@@ -152,13 +153,53 @@ def load_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def workbook_validation_job(spark: SparkSession, root: str) -> DataFrame:
-    w = load_into_scratch(spark, root)
-    return w.spark.read.parquet(w.path(VALIDATION))
+    """Whether the full load accepts each workbook and, if not, where it first fails."""
+    return read_history(spark, load_into_scratch(spark, root).root, WORKBOOKS).select(*WB, "accepted", "sheet", "row_idx", "reason")
 
 
 def load_audit_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows inserted, updated and deleted by the full load, per accepted workbook and step."""
+    return read_history(spark, load_into_scratch(spark, root).root, AUDIT).drop("version")
+
+
+def load_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """The history of two runs over a folder that has grown: the first finds half of the workbooks, the second all of them."""
+    cells = read_cells(spark, cells_path_of(root))
+    place = F.row_number().over(Window.orderBy("batch_seq", "source"))  # over the list of workbooks
+    listed = stage(workbooks(cells).withColumn("place", place), "workbooks")
+    early = listed.where(F.col("place") <= listed.count() // 2)
+    target = scratch_folder(spark, "warehouse")
+    load_cells(spark, cells.join(early, WB, "left_semi"), root, target)
+    first = current_state(spark, target)
+    load_cells(spark, cells, root, target)
+    run = F.when(F.lit(first is not None) & (F.col("version") == 1), 1).otherwise(2)
+    return read_history(spark, target, WORKBOOKS).select(*WB, run.alias("run"), "accepted", "inserted", "deleted")
+
+
+#: Delivery ids that meet in one key when deliveries are matched with the id ranges of workbooks.
+ID_BLOCK = 65_536
+
+
+def delivery_lineage(delivery: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """(delivery_id, source, batch_seq, row_idx): the sheet row each delivery came from, null if no workbook brought it.
+
+    A workbook's rows have consecutive ids, so its place in ``outcomes`` is a range. Ranges are cut at multiples
+    of ``ID_BLOCK`` and joined by block, so each delivery meets only the few ranges of its own block.
+    """
+    last = F.col("first_delivery_id") + F.col("inserted") - 1
+    block = lambda at: F.floor(at / ID_BLOCK).cast("long")
+    ranges = outcomes.where("accepted and inserted > 0").select(
+        *WB, "first_delivery_id", last.alias("last_delivery_id"), F.explode(F.sequence(block(F.col("first_delivery_id")), block(last))).alias("block"))
+    held = delivery.select("delivery_id", block(F.col("delivery_id")).alias("block")).alias("d")
+    within = (F.col("d.block") == F.col("r.block")) & F.col("delivery_id").between(F.col("first_delivery_id"), F.col("last_delivery_id"))
+    return held.join(ranges.alias("r"), within, "left").select(
+        "delivery_id", *WB, (F.col("delivery_id") - F.col("first_delivery_id") + 1).cast("int").alias("row_idx"))
+
+
+def delivery_lineage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where every delivery left by the full load came from."""
     w = load_into_scratch(spark, root)
-    return w.spark.read.parquet(w.path(AUDIT))
+    return delivery_lineage(w.delivery, read_history(spark, w.root, WORKBOOKS))
 
 
 def workbooks_to_scorecard_job(spark: SparkSession, root: str) -> DataFrame:

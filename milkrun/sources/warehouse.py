@@ -6,6 +6,10 @@ files (as delivered by an export) or a managed folder written by
 ``states/<version>`` and records finished snapshots in a ``_commits`` table.
 Readers only ever see committed snapshots, so a writer stopped mid-write
 never exposes a half-written state.
+
+What happened in each run is kept in history tables under ``_history``. They grow by
+appended files; rows of earlier runs are never written again. Each row names its snapshot,
+so rows of a run that stopped before its commit do not count.
 """
 
 from __future__ import annotations
@@ -14,16 +18,26 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from milkrun.schemas import TABLE_NAMES, TABLES
 from milkrun.session import run_all
 
 COMMITS = "_commits"
+HISTORY = "_history"
 MONTHS = "delivery_months"
 
 
+def append_rows(df: DataFrame, path: str) -> int:
+    """Add rows to the Parquet table at ``path`` by column name and return their number. Without rows nothing is written."""
+    if df.isEmpty():
+        return 0
+    seen = Observation()
+    df.observe(seen, F.count("*").alias("rows")).write.mode("append").parquet(path)
+    return seen.get["rows"]
+
+
 def conform_columns(df: DataFrame, table: str) -> DataFrame:
     """Declared columns of ``table``, in declared order and types."""
     schema = TABLES[table]
@@ -115,7 +129,7 @@ class Warehouse:
 
 def commit_state(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                  next_delivery_id: int, extras: dict[str, DataFrame] | None = None,
-                 touched_months: list | None = None) -> str:
+                 touched_months: list | None = None, history: dict[str, DataFrame] | None = None) -> str:
     """Write a full next state as a new snapshot, then record it as committed.
 
     The snapshot folder is new and unique, so the previous state stays intact
@@ -125,6 +139,8 @@ def commit_state(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     snapshot has a manifest and ``touched_months`` names the months a change
     can affect, only those months are rewritten; every other month keeps its
     previous folder, and a touched month left without rows drops out.
+
+    ``history`` has rows to append to the history tables, by table; each gets the new ``version`` and ``snapshot``.
     """
     previous = current_state(spark, root)
     version = 1 if previous is None else int(previous["version"]) + 1
@@ -156,7 +172,11 @@ def commit_state(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                 df.write.mode("errorifexists").parquet(f"{root}/{folder}/{name}")
         return write
 
-    run_all([writer(n, d) for n, d in {**tables, **(extras or {})}.items()])
+    def recorder(name: str, df: DataFrame):
+        rows = df.select("*", F.lit(version).alias("version"), F.lit(folder).alias("snapshot"))
+        return lambda: append_rows(rows, f"{root}/{HISTORY}/{name}")
+
+    run_all([writer(n, d) for n, d in {**tables, **(extras or {})}.items()] + [recorder(n, d) for n, d in (history or {}).items()])
     if "delivery" in tables:
         written = _try_read(spark, delivery_folder)
         months = [] if written is None or "month" not in written.columns else [
@@ -176,9 +196,9 @@ def commit_state(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return folder
 
 
-def read_extra(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """A side table (audit counts, rejected workbooks, applied record) of the current snapshot."""
-    state = current_state(spark, root)
-    if state is None:
+def read_history(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """All committed rows of a history table, each with the ``version`` that its run wrote; None before the first."""
+    rows, commits = _try_read(spark, f"{root}/{HISTORY}/{name}"), _try_read(spark, f"{root}/{COMMITS}")
+    if rows is None or commits is None:
         return None
-    return _try_read(spark, f"{root}/{state['folder']}/{name}")
+    return rows.join(commits.select(F.col("folder").alias("snapshot")), "snapshot", "left_semi").drop("snapshot")

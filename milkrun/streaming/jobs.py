@@ -20,12 +20,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from milkrun.functions.kpi import delivery_kpis, mean_of, nonzero, year_of
 from milkrun.operators.sheets import WB
-from milkrun.plans.load_jobs import APPLIED, load_cells
+from milkrun.plans.load_jobs import WORKBOOKS, load_cells
 from milkrun.plans.scorecard import SCORECARD_COLUMNS, annual_targets
 from milkrun.plans.workbooks import unresolved_platform_names
 from milkrun.schemas import CELLS, TABLES
 from milkrun.session import scratch_folder
-from milkrun.sources.warehouse import Warehouse, read_extra
+from milkrun.sources.warehouse import Warehouse, read_history
 
 
 #: Most files that one micro-batch reads, so that a backlog of small files is not one batch each.
@@ -181,7 +181,7 @@ def stream_workbook_load(spark: SparkSession, cells_path: str, warehouse_path: s
          lambda batch, batch_id: _store_cells(batch, f"{store}/batch={batch_id}"), mode="append")
     cells = _stored_cells(spark, store)
     waiting = cells.select(*WB).distinct()
-    applied = read_extra(spark, target_path, APPLIED)
+    applied = read_history(spark, target_path, WORKBOOKS)
     if applied is not None:
         waiting = waiting.join(applied.select(*WB), WB, "left_anti")
     last = cells.agg(F.max("batch")).first()[0]
