@@ -49,6 +49,17 @@ def serial_to_date(num: Column, date1904: Column) -> Column:
     return F.when(valid, F.date_add(epoch, F.least(days, max_days).cast("int")))
 
 
+def serial_to_timestamp(num: Column, date1904: Column) -> Column:
+    """Serial number to a moment without time zone, rounded to the second; NULL where :func:`serial_to_date` is."""
+    seconds = F.pmod(F.round(num * F.lit(86400.0)), F.lit(86400.0))
+    return serial_to_date(num, date1904).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def format_timestamp(moment: Column) -> Column:
+    """A whole-second moment without time zone as ``YYYY-MM-DD HH:MM:SS``."""
+    return moment.cast("string")
+
+
 def number_text(num: Column) -> Column:
     """A numeric cell as decimal text with at least one decimal: 123 -> '123.0', 1.25 -> '1.25'."""
     whole = num == F.floor(num)
@@ -96,6 +107,11 @@ def parse_double(text: Column, num: Column) -> Column:
     )
 
 
+def rounded_double(text: Column, num: Column, scale: int) -> Column:
+    """As :func:`parse_double`, rounded half away from zero as a decimal column of that scale would store it."""
+    return F.coalesce(to_decimal(text, num, T.DecimalType(38, scale)).cast("double"), parse_double(text, num))
+
+
 def row_id(text: Column, num: Column) -> Column:
     """An id cell: a number or numeric text rounded half away from zero to a whole number."""
     return to_decimal(text, num, T.DecimalType(38, 0)).try_cast("long")

@@ -58,6 +58,12 @@ def upsert(table: DataFrame, batch: DataFrame, keys: Sequence[str], order: Seque
     return table.join(last.select(*keys), list(keys), "left_anti").unionByName(last)
 
 
+def repoint(child: DataFrame, moved: DataFrame, column: str) -> DataFrame:
+    """Child rows with each moved parent id (``old_id``) replaced by its ``new_id``; null and other ids stay."""
+    return child.join(moved.select(F.col("old_id").alias(column), "new_id"), column, "left").withColumn(
+        column, F.coalesce("new_id", column)).select(child.columns)
+
+
 def delete_where(table: DataFrame, predicate: Column) -> DataFrame:
     """Remove rows where ``predicate`` is true; rows where it is NULL stay."""
     return table.where(~F.coalesce(predicate, F.lit(False)))

@@ -94,10 +94,10 @@ def sheet_rows(cells: DataFrame, sheet: str = "Indicadores", width: int = 9) ->
 
 # ---- the routing cross-tab ----------------------------------------------------------------------
 
-def routing_layout(cells: DataFrame) -> dict[str, DataFrame]:
+def routing_layout(cells: DataFrame, spacer_rows: int = 1) -> dict[str, DataFrame]:
     """Markers, block-1 labels with their partners, header dates and value cells of each cross-tab.
 
-    Block 1 holds rows c+1..a-2 (compliance), block 2 rows a..end (adherence),
+    Block 1 holds the rows after c (compliance) up to the ``spacer_rows`` above a, block 2 rows a..end (adherence),
     where c and a are the first rows (after the header) whose column-0 text is a
     marker, ignoring case. A block-1 label's partner is the first block-2 row
     with the same label ignoring case.
@@ -114,7 +114,7 @@ def routing_layout(cells: DataFrame) -> dict[str, DataFrame]:
     sheets = extent.join(markers, WB, "left")
     placed = col0.join(sheets.where(F.col("c_row").isNotNull() & F.col("a_row").isNotNull()), WB)
     block1 = placed.where(
-        (F.col("row_idx") >= F.col("c_row") + 1) & (F.col("row_idx") <= F.col("a_row") - 2)
+        (F.col("row_idx") >= F.col("c_row") + 1) & (F.col("row_idx") < F.col("a_row") - spacer_rows)
         & F.col("label").isNotNull() & (F.col("label") != ""))
     block2 = placed.where(F.col("row_idx") >= F.col("a_row")).groupBy(
         *WB, F.lower("label").alias("key")).agg(F.min("row_idx").alias("partner_row"))

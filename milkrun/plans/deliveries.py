@@ -14,8 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milkrun.functions.kpi import guarded_ratio, month_start, year_of
-from milkrun.session import scratch_folder
+from milkrun.functions.kpi import as_double, guarded_ratio, month_start, year_of
+from milkrun.operators.quantiles import exact_quantiles
+from milkrun.session import scratch_folder, stage
 from milkrun.sources.warehouse import Warehouse
 
 DELIVERY_VALUE_COLUMNS = [
@@ -255,6 +256,23 @@ def read_exported_deliveries(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(latest[1]).drop("month")
 
 
+def delivery_kpi_outliers(delivery: DataFrame) -> DataFrame:
+    """Deliveries whose own KPI lies far outside those of their platform's year: (delivery_id, kpi, value, low, high).
+
+    The limits lie one and a half times the distance between the exact quartiles below the first and above the third.
+    A KPI whose divisor is 0 is left out; repeated rows count each time.
+    """
+    ratio = lambda name, part, whole: F.struct(F.lit(name).alias("kpi"), F.when(F.col(whole) != 0, as_double(part) / as_double(whole)).alias("value"))
+    values = delivery.select("delivery_id", year_of("base_date").alias("year"), "platform_id", F.inline(F.array(
+        ratio("cost_per_litre", "cost", "volume"), ratio("density", "volume", "km"), ratio("volume_per_vehicle", "daily_volume", "vehicles")))).where(
+        "value is not null")
+    groups = ["kpi", "year", "platform_id"]
+    quartiles = exact_quantiles(values, groups, "value", {"q1": (1, 4), "q3": (3, 4)})
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    limits = stage(quartiles.select(*groups, (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high")), "kpi-limits")
+    return values.join(limits, groups).where("value < low or value > high").select("delivery_id", "kpi", "value", "low", "high")
+
+
 # ---- jobs over a warehouse folder -------------------------------------------------------------
 
 def daily_platform_totals_job(spark: SparkSession, root: str) -> DataFrame:
@@ -297,6 +315,10 @@ def site_activity_job(spark: SparkSession, root: str) -> DataFrame:
     return site_activity(Warehouse(spark, root).delivery)
 
 
+def delivery_kpi_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_kpi_outliers(Warehouse(spark, root).delivery)
+
+
 def scan_delivery_range_job(spark: SparkSession, root: str) -> DataFrame:
     return scan_delivery_range(Warehouse(spark, root).delivery)
 

@@ -160,7 +160,7 @@ def typed_delivery_rows(cells: DataFrame) -> DataFrame:
         blank_row(9).alias("blank"),
         C.payment_code(F.col("t1"), F.col("n1")).alias("payment_code"),
         F.coalesce(C.cell_text(F.col("t2"), F.col("n2")), F.lit("")).alias("delivery_site"),
-        F.coalesce(C.cell_text(F.col("t3"), F.col("n3")), F.lit("")).alias("name"),
+        C.cell_text(F.col("t3"), F.col("n3")).alias("name"),
         *[c for i, dtype in types.items() for c in C.parsed_number_columns(i, dtype)])
     problem = (
         F.when(F.col("blank"), F.lit(BLANK_ROW))
@@ -169,7 +169,7 @@ def typed_delivery_rows(cells: DataFrame) -> DataFrame:
                                   F.when(F.length("delivery_site") > MAX_TEXT, F.lit(TOO_LONG))))
     )
     return parsed.select(
-        *WB, "row_idx", "base_date", "payment_code", "delivery_site", "name", F.upper("name").alias("ukey"),
+        *WB, "row_idx", "base_date", "payment_code", "delivery_site", "name", F.upper(F.coalesce("name", F.lit(""))).alias("ukey"),
         *[C.parsed_measure(i, types[i]).alias(col) for col, i in DELIVERY_MEASURES],
         problem.alias("problem"),
     )

@@ -64,8 +64,9 @@ def load_cells(spark: SparkSession, cells: DataFrame, warehouse_path: str, targe
     if result.touched_months is not None:
         # Months whose rows a load can change; bounded by the calendar.
         touched = [r["month"] for r in result.touched_months.collect()]
+    result.audit = stage(result.audit, "audit")
     commit_state(spark, target, result.tables, result.next_delivery_id, touched_months=touched,
-                 history={WORKBOOKS: workbook_outcomes(result), AUDIT: result.audit})
+                 history={WORKBOOKS: stage(workbook_outcomes(result), "outcomes"), AUDIT: result.audit})
     return target
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milkrun.functions.kpi import (
-    delivery_kpis, mean_of, month_start, nonzero, year_of,
+    as_double, delivery_kpis, mean_of, month_start, nonzero, year_of,
 )
 from milkrun.sources.warehouse import Warehouse
 
@@ -99,6 +99,31 @@ def annual_delivery_actuals(delivery: DataFrame, on_zero_volume: str = "fail") -
     return period_delivery_actuals(delivery, "year", on_zero_volume)
 
 
+def cost_per_litre_bridge(delivery: DataFrame) -> DataFrame:
+    """Each year's change in overall cost per litre, split by platform into a rate and a mix part.
+
+    The overall cost is the platforms' cost per litre weighted by their shares of the volume. ``rate_effect`` is what a
+    dearer or cheaper platform changed at its new share, ``mix_effect`` what its change of share did at the old cost.
+    Over a year's platforms both add up to the change. A platform new this year counts at last year's overall cost.
+    Years whose year before has no deliveries have no rows; without volume in either year both effects are null.
+    """
+    actuals = annual_delivery_actuals(delivery).select("year", "platform_id", "total_volume", F.col("cost_per_litre").alias("c"))
+    volumes = actuals.groupBy("year").agg(F.sum("total_volume").alias("volume"))
+    shares = actuals.join(volumes, "year").withColumn("s", F.when(F.col("volume") != 0, as_double("total_volume") / as_double("volume")))
+    overall = shares.groupBy("year").agg(F.sum(F.col("s") * F.col("c")).alias("overall"))
+    years = overall.select("year").join(overall.select(F.col("year") + 1, "overall").toDF("year", "overall"), "year").join(volumes, "year")
+    this_year = shares.select("year", "platform_id", "s", "c")
+    last_year = shares.select(F.col("year") + 1, "platform_id", "s", "c").toDF("year", "platform_id", "s0", "c0")
+    both = this_year.join(last_year, ["year", "platform_id"], "full_outer").join(years, "year")
+    share, share_before = (F.coalesce(F.when(F.col(cost).isNull(), 0.0), share) for share, cost in (("s", "c"), ("s0", "c0")))
+    before = F.coalesce("c0", "overall")
+    known = F.col("overall").isNotNull() & (F.col("volume") != 0)
+    return both.select(
+        "year", "platform_id", F.col("c").alias("cost_per_litre"), F.col("c0").alias("previous"),
+        F.when(known, F.coalesce(share * (F.col("c") - before), F.lit(0.0))).alias("rate_effect"),
+        F.when(known, (share - share_before) * (before - F.col("overall"))).alias("mix_effect"))
+
+
 def period_routing_actuals(routing: DataFrame, period: str = "year") -> DataFrame:
     name, key = _period(period)
     return routing.groupBy(key.alias(name), F.col("platform_id")).agg(
@@ -375,3 +400,7 @@ def kpi_guard_hits_job(spark: SparkSession, root: str) -> DataFrame:
 def target_attainment_streaks_job(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return target_attainment_streaks(w.platform_target, w.delivery)
+
+
+def cost_per_litre_bridge_job(spark: SparkSession, root: str) -> DataFrame:
+    return cost_per_litre_bridge(Warehouse(spark, root).delivery)

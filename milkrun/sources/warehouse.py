@@ -18,7 +18,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milkrun.schemas import TABLE_NAMES, TABLES
@@ -27,15 +27,19 @@ from milkrun.session import run_all
 COMMITS = "_commits"
 HISTORY = "_history"
 MONTHS = "delivery_months"
+#: ``places`` has the folder of each table; a table that a commit doesn't change stays where it is.
+COMMIT = "version long, folder string, next_delivery_id long, committed_at timestamp_ntz, places map<string,string>"
 
 
 def append_rows(df: DataFrame, path: str) -> int:
-    """Add rows to the Parquet table at ``path`` by column name and return their number. Without rows nothing is written."""
-    if df.isEmpty():
-        return 0
-    seen = Observation()
-    df.observe(seen, F.count("*").alias("rows")).write.mode("append").parquet(path)
-    return seen.get["rows"]
+    """Add rows to the Parquet table at ``path`` by column name and return their number. Without rows nothing is written.
+
+    The rows are counted before they are written, so a frame that is dear to compute should be staged first.
+    """
+    rows = df.count()
+    if rows:
+        df.write.mode("append").parquet(path)
+    return rows
 
 
 def conform_columns(df: DataFrame, table: str) -> DataFrame:
@@ -44,9 +48,9 @@ def conform_columns(df: DataFrame, table: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
+def _try_read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as exc:
         text = str(exc)
         if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
@@ -56,11 +60,10 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
 
 def current_state(spark: SparkSession, root: str) -> dict | None:
     """The latest committed snapshot of a managed warehouse, or None."""
-    commits = _try_read(spark, f"{root}/{COMMITS}")
+    commits = _try_read(spark, f"{root}/{COMMITS}", COMMIT)
     if commits is None:
         return None
-    row = commits.orderBy(F.col("version").desc()).select(
-        "version", "folder", "next_delivery_id").first()
+    row = commits.orderBy(F.col("version").desc()).select("version", "folder", "next_delivery_id", "places").first()
     return None if row is None else row.asDict()
 
 
@@ -76,7 +79,12 @@ class Warehouse:
     def path(self, table: str) -> str:
         if self._state is None:
             return f"{self.root}/{table}.parquet"
-        return f"{self.root}/{self._state['folder']}/{table}"
+        return (self._state["places"] or {}).get(table, f"{self.root}/{self._state['folder']}/{table}")
+
+    def places(self) -> dict[str, str]:
+        """Where each table of the current state lies."""
+        kept = {} if self._state is None else self._state["places"] or {}
+        return {name: self.path(name) for name in TABLE_NAMES} | kept
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -90,7 +98,7 @@ class Warehouse:
         """(month, path) of every delivery month folder in the current snapshot."""
         if self._state is None:
             return None
-        return _try_read(self.spark, f"{self.root}/{self._state['folder']}/{MONTHS}")
+        return _try_read(self.spark, self.path(MONTHS))
 
     def _read_months(self) -> DataFrame | None:
         manifest = self.month_manifest()
@@ -128,9 +136,11 @@ class Warehouse:
 
 
 def commit_state(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                 next_delivery_id: int, extras: dict[str, DataFrame] | None = None,
+                 next_delivery_id: int | None, base: Warehouse | None = None,
                  touched_months: list | None = None, history: dict[str, DataFrame] | None = None) -> str:
-    """Write a full next state as a new snapshot, then record it as committed.
+    """Write the next state of some tables as a new snapshot, then record it as committed.
+
+    Tables not given stay as they are in ``base``, by default in the previous state. Tables beside the declared ones may be given too.
 
     The snapshot folder is new and unique, so the previous state stays intact
     until the commit record is appended; a stop before that leaves the
@@ -144,10 +154,11 @@ def commit_state(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     """
     previous = current_state(spark, root)
     version = 1 if previous is None else int(previous["version"]) + 1
+    before = Warehouse(spark, root) if base is None and previous is not None else base
     folder = f"states/{version:06d}-{uuid.uuid4().hex[:12]}"
     prior_manifest = None
     if previous is not None and touched_months is not None:
-        prior_manifest = _try_read(spark, f"{root}/{previous['folder']}/{MONTHS}")
+        prior_manifest = Warehouse(spark, root).month_manifest()
     delivery_folder = f"{root}/{folder}/delivery"
 
     def write_delivery(df: DataFrame) -> None:
@@ -176,7 +187,7 @@ def commit_state(spark: SparkSession, root: str, tables: dict[str, DataFrame],
         rows = df.select("*", F.lit(version).alias("version"), F.lit(folder).alias("snapshot"))
         return lambda: append_rows(rows, f"{root}/{HISTORY}/{name}")
 
-    run_all([writer(n, d) for n, d in {**tables, **(extras or {})}.items()] + [recorder(n, d) for n, d in (history or {}).items()])
+    run_all([writer(n, d) for n, d in tables.items()] + [recorder(n, d) for n, d in (history or {}).items()])
     if "delivery" in tables:
         written = _try_read(spark, delivery_folder)
         months = [] if written is None or "month" not in written.columns else [
@@ -188,10 +199,9 @@ def commit_state(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                 else prior_manifest
             manifest = kept.select("month", "path").unionByName(manifest)
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{folder}/{MONTHS}")
-    record = spark.createDataFrame(
-        [(version, folder, int(next_delivery_id), _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-        "version long, folder string, next_delivery_id long, committed_at timestamp_ntz",
-    )
+    places = (before.places() if before else {}) | {name: f"{root}/{folder}/{name}" for name in [*tables, *([MONTHS] if "delivery" in tables else [])]}
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    record = spark.createDataFrame([(version, folder, next_delivery_id, now, places)], COMMIT)
     record.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
     return folder
 

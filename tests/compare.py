@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("platform", "platform_alias", "carrier", "carrier_alias", "global_target",
-          "platform_target", "routing", "delivery", "sheet_cells")
+          "platform_target", "routing", "delivery", "delivery_carrier", "sheet_cells")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

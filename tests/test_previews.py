@@ -29,9 +29,37 @@ def test_routing_long(spark):
     assert (rows[(4, 2)]["compliance"], rows[(4, 2)]["adherence"], rows[(4, 2)]["base_date"]) == (0.6, 0.0, FEB)
 
 
+def test_routing_long_rounds_as_stored(spark):
+    sheet = [[None, JAN], ["% Cumprimento"], ["Norte", 0.8125], ["Sul", " 0.0005 "], ["Leste", -0.0015], [None], ["% Aderência"], ["norte", "x"], ["sul", 0.12349]]
+    rows = {r["label"]: (r["compliance"], r["adherence"]) for r in W.routing_long(cells_frame(spark, cells("r.xlsx", 1, {"Roteirização": sheet}))).collect()}
+    assert rows == {"Norte": (0.813, None), "Sul": (0.001, 0.123), "Leste": (-0.002, None)}
+
+
+def test_unread_routing_rows(spark):
+    sheet = [[None, JAN, FEB], ["Total", 1], ["% Cumprimento"], ["Norte", 0.9, 0.8], [None, 0.1], ["Sul", 0.7], ["Oeste", 5, 6], ["% ADERÊNCIA"],
+             ["NORTE", 0.9], ["norte", 0.1, 0.2], ["oeste", 1], [7, 1], [None, None, 3], ["sul", 0.5]]
+    frame = cells_frame(spark, cells("r.xlsx", 1, {"Roteirização": sheet}) + cells("none.xlsx", 2, {"Roteirização": sheet[:5]}))
+    got = lambda n: sorted(tuple(r)[2:] for r in W.unread_routing_rows(frame, n).collect())
+    after = [(9, "repeated", "norte", 2), (10, "unpaired", "oeste", 1), (11, "unpaired", "7.0", 1), (12, "no_label", None, 1)]
+    assert got(1) == [(1, "outside", "Total", 1), (4, "no_label", None, 1), (6, "spacer", "Oeste", 2), *after]
+    assert got(0) == [(1, "outside", "Total", 1), (4, "no_label", None, 1), after[0], *after[2:]]
+
+
+def test_workbook_dates(spark):
+    flat = lambda *dates: [["h"], *[[d, 1] for d in dates]]
+    sheets = {"Meta Geral": flat(43101.5, 43101.999999, "43101", None, 60, 0.5), "Roteirização": [[None, 43101, 2958465.999999, 61]], "Plataforma": flat(43101)}
+    got = {(r["sheet"], r["row_idx"], r["col_idx"]): (r["date_text"], r["has_time"]) for r in W.workbook_dates(
+        cells_frame(spark, cells("d.xlsx", 1, sheets))).collect()}
+    bad = (None, None)
+    assert got == {
+        ("Meta Geral", 1, 0): ("2018-01-01 12:00:00", True), ("Meta Geral", 2, 0): ("2018-01-02 00:00:00", False), ("Meta Geral", 3, 0): bad,
+        ("Meta Geral", 5, 0): bad, ("Meta Geral", 6, 0): bad, ("Roteirização", 0, 1): ("2018-01-01 00:00:00", False),
+        ("Roteirização", 0, 2): bad, ("Roteirização", 0, 3): ("1900-03-01 00:00:00", False)}
+
+
 def test_conform_deliveries(spark):
     extra = cells("wb2.xlsx", 2, {"Indicadores": [HEADER9, [JAN, 5, "x" * 201, "Norte", "1,5", 1, 1, 1, 1],
-                                                   [None] * 9, ["texto", 1, "s", "", 1, 1, 1, 1, 1]]})
+                                                   [None] * 9, ["texto", 1, "s", "", 1, 1, 1, 1, 1], [JAN, 1, "s", None, 1, 1, 1, 1, 1]]})
     rows = {(r["source"], r["row_idx"]): r for r in W.conform_deliveries(golden(spark, extra)).collect()}
     r3 = rows[("wb1.xlsx", 3)]
     assert (r3["payment_code"], r3["delivery_site"], r3["volume"], r3["ok"]) == ("0", "", Decimal("2000"), True)
@@ -39,7 +67,8 @@ def test_conform_deliveries(spark):
     bad = rows[("wb2.xlsx", 1)]
     assert bad["cost"] is None and bad["payment_code"] == "5.0" and not bad["ok"]
     assert not rows[("wb2.xlsx", 2)]["ok"] and rows[("wb2.xlsx", 2)]["base_date"] is None
-    assert rows[("wb2.xlsx", 3)]["base_date"] is None and rows[("wb2.xlsx", 3)]["platform_name"] is None
+    assert rows[("wb2.xlsx", 3)]["base_date"] is None and rows[("wb2.xlsx", 3)]["platform_name"] == ""
+    assert rows[("wb2.xlsx", 4)]["platform_name"] is None and not rows[("wb2.xlsx", 4)]["ok"]
 
 
 def test_unresolved_names(spark):
