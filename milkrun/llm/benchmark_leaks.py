@@ -1,7 +1,7 @@
 """Passages of benchmark items in documents, found by the exact similarity of item-sized windows.
 
-Only a window that shares shingles with an item can be similar to it, so windows are laid where such a
-shingle stands, aligned with the item and as long as it. A document that holds too few of an item's shingles
+The best window can always be moved until it ends with a shingle that the item has too, so windows as long as the
+item are laid to end at each such shingle. A document that holds too few of an item's shingles
 for any window to be similar is left out first; this bound loses nothing. Each window is then compared with
 the item that placed it.
 """
@@ -37,13 +37,13 @@ def similar_windows(documents: DataFrame, benchmark: DataFrame, similarity: floa
     items = stage(benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(
         F.size("words") >= SHINGLE_WORDS).distinct().withColumn("item", F.monotonically_increasing_id()).withColumn("size", F.size("words")), "items")
     item_shingles = stage(shingles(items, "item", "size"), "item-shingles")
-    anchors = item_shingles.select("shingle", "item", "size", F.col("at").alias("offset"))
+    anchors = item_shingles.select("shingle", "item", "size").distinct()
     if anchors.count() <= MAX_BROADCAST_SHINGLES:
         anchors = F.broadcast(anchors)
 
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     texts = keyed.select("doc_id", "text_key", words_of(F.col("text")).alias("words"))
-    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
+    start = F.greatest(F.col("at") + SHINGLE_WORDS - F.col("size"), F.lit(0))
     # A similar window shares at least this part of the item's shingles, each at a place of its own.
     enough = F.col("shared") >= similarity * (F.col("size") - (SHINGLE_WORDS - 1)) - 1e-9
     places = stage(shingles(texts, "doc_id", "text_key").join(anchors, "shingle").groupBy("doc_id", "text_key", "item", "size").agg(
@@ -62,15 +62,18 @@ def similar_windows(documents: DataFrame, benchmark: DataFrame, similarity: floa
     judged = common.join(windows.select("window", "doc_id", "text_key", total("words").alias("a")), "window").join(
         items.select("item", "item_id", total("words").alias("b")), "item")
     share = F.col("common") / (F.col("a") + F.col("b") - F.col("common"))
-    return judged.select("doc_id", "text_key", "item_id", share.alias("similarity")).where(F.col("similarity") >= similarity)
+    short = [rows.select(*names, words_of(F.col("text")).alias("words")).where(F.size("words").between(1, SHINGLE_WORDS - 1)) for rows, names in (
+        (keyed, ("doc_id", "text_key")), (benchmark, ("item_id",)))]
+    whole = short[0].join(short[1], "words").select("doc_id", "text_key", "item_id", F.lit(1.0).alias("similarity"))
+    return judged.select("doc_id", "text_key", "item_id", share.alias("similarity")).where(F.col("similarity") >= similarity).union(whole)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, similarity): documents with a window that is similar to a benchmark item.
 
     The similarity is that of the best window: common over all shingles of five words, each counted as
-    often as it occurs. Null texts hold nothing; items of fewer than five words are too short to tell a
-    leak and are left out. Rows repeated in either table give one result.
+    often as it occurs. Null texts hold nothing. An item of fewer than five words is too short to tell a leak inside a
+    longer text; only documents with just these words hold it. Rows repeated in either table give one result.
     """
     return similar_windows(documents, benchmark, similarity).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 

@@ -141,17 +141,29 @@ def decode(ids: Column | str, ranks_path: str, pattern: str = PIECE_PATTERN) ->
     return run(ids)
 
 
+def encode_and_decode(text: Column | str, ranks_path: str, pattern: str = PIECE_PATTERN) -> Column:
+    """A struct of the ids of a text and the bytes they stand for, from one encoding. Null and empty texts give empty ones."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def run(texts: pa.Array) -> pa.Array:
+        bpe, encoder = _codec(ranks_path, pattern)
+        payloads = list(encoder.encode(t.as_py() for t in texts))
+        decoded = pa.array([bpe.decode(np.frombuffer(p, np.int32)) for p in payloads], pa.binary())
+        return pa.StructArray.from_arrays([list_array(payloads), decoded], ["ids", "decoded"])
+
+    return run(text)
+
+
 def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Encode and decode every document; one row each with the number of ids and digests of both results.
 
     Null texts count as empty; repeated rows stay repeated; columns besides doc_id and text are ignored.
     """
-    encoded = documents.select("doc_id", encode("text", ranks_path).alias("ids"))
-    return encoded.select(
+    return documents.select("doc_id", encode_and_decode("text", ranks_path).alias("r")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", ranks_path), 256).alias("decoded_sha256"),
+        F.size("r.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("r.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("r.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -26,10 +26,9 @@ from milkrun.llm.components import connected_components
 from milkrun.llm.shingles import shingle_hashes
 from milkrun.session import stage
 
-#: Shingles counted together when looking for frequent ones, and the count at which one is reported.
-COUNT_BLOCK, REPORT_COUNT = 4_000_000, 8
-#: Frequent shingles known to all tasks. It only orders shingles: a longer list saves comparisons, none are lost.
-MAX_FREQUENT = 200_000
+#: Cells of the table that estimates how many documents hold a shingle, and parts in which it is summed.
+#: It only puts shingles in order: a larger table saves comparisons, none are lost.
+CELLS, PARTS = 2**20, 64
 #: Bins of the histogram that bounds an overlap from above.
 BINS = 128
 
@@ -38,46 +37,50 @@ def _bytes(text: pa.Scalar) -> bytes:
     return text.as_buffer().to_pybytes() if text.is_valid else b""
 
 
-def frequent_shingles(documents: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that many documents share, in ascending order, and their counts. All documents are counted."""
+def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
+    """In how many documents the shingles of each cell occur, over all documents; ``_cell`` tells a shingle's cell.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, total = [], 0
-
-        def report() -> pa.RecordBatch:
-            found, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= REPORT_COUNT
-            return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+    Every task counts into a table of the same size, and the tables are added part by part.
+    """
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                held.append(shingle_hashes(_bytes(text), size))
-                total += len(held[-1])
-                if total >= COUNT_BLOCK:
-                    yield report()
-                    held, total = [], 0
-        if held:
-            yield report()
+                np.add.at(total, _cell(shingle_hashes(_bytes(text), size)), 1)
+        if total.any():
+            parts = np.minimum(total, 2**32 - 1).astype("<u4").reshape(PARTS, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS)), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, part = np.zeros(CELLS // PARTS, np.int64), None
+        for batch in batches:
+            for part, counts in zip(*batch.columns):
+                total += np.frombuffer(counts.as_buffer(), "<u4")
+        yield pa.RecordBatch.from_arrays([pa.array([part.as_py()], pa.int64()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
+
+    tables = documents.select("text").mapInArrow(count, "part long, counts binary").groupBy("part").applyInArrow(add, "part long, counts binary")
+    total = np.zeros((PARTS, CELLS // PARTS), np.int64)
+    for part, counts in tables.collect():
+        total[part] = np.frombuffer(counts, np.int64)
+    # Two bytes a cell are enough to tell frequent from rare, with the mean at 4,000 or below.
+    return np.minimum(total.ravel() / max(1.0, total.mean() / 4000), 65535).astype(np.uint16)
+
 
-    counts = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT).toArrow()
-    shingles, n = top.column("shingle").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    order = np.argsort(shingles)
-    return shingles[order], n[order]
+def _cell(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(CELLS)).astype(np.int64)
 
 
 def prefix_rows(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """One row per document: set size, ids of its set and prefix group, the prefix and the histogram."""
-    frequent, counts = frequent_shingles(documents, size)
+    frequencies = shingle_frequencies(documents, size)
+    often = 2 * frequencies.mean() + 1
 
     def rare_first(shingles: np.ndarray, most: int) -> tuple[np.ndarray, int]:
         """The ``most`` rarest shingles, and how many percent of them are frequent."""
-        if not len(frequent):
-            return shingles[:most], 0
-        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        n = np.where(frequent[at] == shingles, counts[at], 0)
+        n = frequencies[_cell(shingles)]
         order = np.argsort(n, kind="stable")[:most]
-        return shingles[order], int(100 * np.mean(n[order] > 0))
+        return shingles[order], int(100 * np.mean(n[order] > often))
 
     def one(doc_id: int | None, text_key: int, data: bytes) -> dict:
         shingles = shingle_hashes(data, size)
@@ -133,7 +136,8 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int,
         pairs.join(bins.toDF("a", "left"), "a").join(bins.toDF("b", "right"), "b").where(may_reach("left", "right")).select("a", "b"),
         "pairs")
     asked = open_pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    where = sets.join(asked, "set_id").select("set_id", "source.*")
+    # Staged, so that Spark knows its size: a short list goes to the texts instead of all texts to it.
+    where = stage(sets.join(asked, "set_id").select("set_id", "source.*"), "asked")
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     joined = where.join(texts, where["doc_id"].eqNullSafe(texts["doc_id"]) & (where["text_key"] == texts["text_key"]))
     full = stage(joined.select("set_id", "text").mapInArrow(shingle_sets, "set_id long, shingles binary").dropDuplicates(["set_id"]), "sets")
@@ -214,10 +218,11 @@ def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) ->
     """
     rows, sets = similar_sets(documents, size, percent)
     chosen = sets.groupBy("component").agg(F.min_by("source", F.struct(F.col("first_doc").isNull(), "first_doc", "source")).alias("s"))
-    kept = chosen.select("s.*").union(rows.where("n = 0").select("doc_id", "text_key").distinct()).toDF("kept_id", "kept_key")
-    keyed = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
-    return keyed.join(kept, keyed["id"].eqNullSafe(kept["kept_id"]) & (keyed["key"] == kept["kept_key"]), "left_semi").dropDuplicates(
-        ["id", "key"]).select("row.*")
+    kept = chosen.select("s.*").union(rows.where("n = 0").select("doc_id", "text_key").distinct())
+    # Plain keys, so that one shuffle serves the join and the removal of repeated rows. No table holds the least number as an id.
+    number = lambda c: F.coalesce(c, F.lit(-(2**63))).alias("id")
+    keyed = documents.select(F.struct("*").alias("row"), number("doc_id"), F.xxhash64("text").alias("key"))
+    return keyed.join(kept.select(number("doc_id"), F.col("text_key").alias("key")), ["id", "key"], "left_semi").dropDuplicates(["id", "key"]).select("row.*")
 
 
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Strict patterns with checks (Luhn sums, number ranges, digit counts) find emails, IP addresses, payment cards
 and phone numbers. Looser generators propose many overlapping candidates. Boosted trees learn from the
 candidates' layout and surroundings which of them look like confirmed data, also as it is written without a
-plus sign, without a country code or with the @ spelled out. Only candidates that break a check however they
-are read speak against a layout. A threshold calibrated on other documents selects the candidates to redact as well.
+plus sign, without a country code or with the @ spelled out. Candidates that break a check however they are read
+speak against a layout, as do plain numbers that no word before them explains. A threshold calibrated on other documents selects the candidates to redact as well.
 
 Candidates are described by a few small numbers, so all documents together give a short table of distinct
 descriptions with counts. The trees learn from that table, and one more pass applies the result.
@@ -22,7 +22,7 @@ from milkrun.llm.spans import SPANS, bind, find, listed, overlaps
 
 # Possessive quantifiers match the same as greedy ones here and keep long runs from deep recursion.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"
+IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
@@ -40,9 +40,9 @@ OTHER_NUMBER = (r"[,/]|^[0-9]{4}[.-][0-9]{1,2}[.-][0-9]{1,2}(?![0-9])|^[0-9]{1,2
 HINTS = r"(?i)(?:phone|tel|call|mobile|fax|card|visa|iban|account|mail|contact|address)[^A-Za-z0-9]*$"
 
 KINDS = ("email", "ip", "card", "phone")
-FEATURES = ("digits", "groups", "longest", "spaces", "dashes", "dots", "brackets", "at", "hint", "line_start", "sentence_end")
-#: The first features describe the candidate itself, the others what stands around it.
-OWN_FEATURES = 8
+FEATURES = ("digits", "groups", "longest", "spaces", "dashes", "dots", "brackets", "at", "plus", "hint", "line_start", "sentence_end")
+#: The first features say what a candidate looks like and whether a word before it explains it, the others where it stands.
+LAYOUT_FEATURES = 10
 
 
 def _digits(text: Column) -> Column:
@@ -83,10 +83,15 @@ def describe(text: Column, span: Column) -> Column:
     longest = F.array_max(F.transform(F.split(own, "[^0-9]+"), F.length))
     return F.array(
         F.least(F.length(_digits(own)), F.lit(20)), count("[0-9]+", 6), F.least(longest, F.lit(17)), count(r"\x20", 3), count("-", 3),
-        count(r"\.", 4), count(r"[()]", 2), count("@", 1), flag(before.rlike(HINTS)), flag((before == "") | before.endswith("\n")),
+        count(r"\.", 4), count(r"[()]", 2), count("@", 1), count(r"^\+", 1), flag(before.rlike(HINTS)), flag((before == "") | before.endswith("\n")),
         flag((after == "") | after.isin(".", ",", ";", "\n")))
 
 
+def plain_number(span: Column) -> Column:
+    """Whether a candidate is one run of digits, as many order numbers and other counts are."""
+    return span["text"].rlike("^[0-9]+$")
+
+
 def loosened(span: Column) -> Column:
     """A confirmed candidate in the looser spellings that the strict rules miss."""
     own = span["text"]
@@ -106,22 +111,23 @@ def learn(documents: DataFrame, precision: float = 0.98, trees: int = 10) -> lis
     """The descriptions (numbers joined by commas) whose score passes the calibrated threshold.
 
     Documents are split by a hash of the text: half teach the trees, the other half set the threshold, the
-    lowest score from which on at least ``precision`` of the candidates are confirmed. Refuted candidates are
-    the counterexamples, unless confirmed data in a looser spelling has their layout. Candidates that are neither
+    lowest score from which on at least ``precision`` of the candidates are confirmed. Refuted candidates and
+    plain numbers without a hint are the counterexamples, unless confirmed data in a looser spelling has their layout. Candidates that are neither
     are only scored. Without confirmed ones nothing is selected; without counterexamples, the layouts of looser spellings.
     """
     text = F.col("text")
 
     def labelled(span: Column, known: Column) -> Column:
+        hinted = describe(text, span)[FEATURES.index("hint")] == 1
         one = lambda s, y, loose: F.struct(describe(text, s).alias("x"), y.cast("double").alias("y"), F.lit(loose).alias("loose"))
-        looser = F.when(known, loosened(span)).otherwise(F.array().cast(SPANS))
-        return F.concat(F.array(one(span, F.when(known, 1).when(refuted(span), 0), False)), F.transform(looser, lambda s: one(s, F.lit(1), True)))
+        looser = F.filter(F.when(known, loosened(span)).otherwise(F.array().cast(SPANS)), lambda s: hinted | ~plain_number(s))
+        return F.concat(F.array(one(span, F.when(known, 1).when(refuted(span) | (plain_number(span) & ~hinted), 0), False)), F.transform(looser, lambda s: one(s, F.lit(1), True)))
 
     rows = documents.select("text").where(text.rlike(NUMBER_LIKE) | text.rlike(ADDRESS_LIKE))
     told = rows.select((F.xxhash64("text") % 2 == 0).alias("teach"), F.explode(bind(_confirmed_struct(text), lambda known: F.flatten(F.transform(
         candidates(text), lambda s: labelled(s, overlaps(s, [known[k] for k in KINDS])))))).alias("c"))
     table = told.groupBy("teach", "c.x", "c.y", "c.loose").agg(F.count("*").cast("double").alias("n"))
-    table = table.withColumn("loose", F.max("loose").over(Window.partitionBy(F.slice("x", 1, OWN_FEATURES))))
+    table = table.withColumn("loose", F.max("loose").over(Window.partitionBy(F.slice("x", 1, LAYOUT_FEATURES))))
     table = table.withColumn("y", F.when(~F.col("loose") | (F.col("y") > 0), F.col("y")))
     table = table.select("teach", "y", "n", "x", "loose", *[F.col("x")[i].cast("double").alias(f) for i, f in enumerate(FEATURES)]).coalesce(1)
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table).cache()

@@ -27,8 +27,6 @@ _PART_ENDS = re.compile(r"(?<=[.!?])\s+|\n")
 
 #: Words of a run, and neighbouring runs of which one is kept. Quotes of RUN + NEIGHBOURS - 1 words or more share a kept run with their source.
 RUN, NEIGHBOURS = 4, 4
-#: Runs by which a quote is looked up.
-MOST_PROBES = 8
 
 
 def passages(text: str) -> list[tuple[int, str]]:
@@ -71,7 +69,7 @@ def short_parts(passage: str) -> set[int]:
 
 def probes(quote: str) -> list[int]:
     """The keys by which a part of a passage is looked up."""
-    return sorted(run_keys(quote) or short_parts(quote))[:MOST_PROBES]
+    return sorted(run_keys(quote) or short_parts(quote))
 
 
 def said_parts(rows: DataFrame) -> DataFrame:

@@ -33,11 +33,11 @@ def test_equals_a_search_of_every_window(spark):
     texts += ["", None, "a b c", " ".join(items[0])]
     rows = [(i, t, 1) for i, t in enumerate(texts)] + [(len(texts) - 1, texts[-1], 1), (None, texts[-1], 2)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, size int")
-    benchmark = spark.createDataFrame([(i, " ".join(t), 1) for i, t in enumerate(items)] + [(0, " ".join(items[0]), 2), (90, None, 1), (91, "a b c", 1)],
+    benchmark = spark.createDataFrame([(i, " ".join(t), 1) for i, t in enumerate(items)] + [(0, " ".join(items[0]), 2), (90, None, 1), (91, "a b c", 1), (92, "b", 1)],
                                       "item_id long, text string, size int")
     got = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(documents, benchmark).collect()}
     want = {(i, k): s for i, t in enumerate(texts) for k, item in enumerate(items) if (s := best_window(t, " ".join(item))) >= 0.8}
-    want[None, 0] = 1.0
+    want |= {(None, 0): 1.0, (texts.index("a b c"), 91): 1.0}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
     kept = drop_leaks(documents, benchmark)
@@ -64,3 +64,19 @@ def test_drops_leaks_with_null_or_repeated_ids(spark):
     documents = spark.createDataFrame([(None, item), (None, "clean text"), (1, item), (1, "also clean"), (2, None)], "doc_id long, text string")
     kept = drop_leaks(documents, spark.createDataFrame([(0, item)], "item_id long, text string"))
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean text"), (1, "also clean"), (2, None)}
+
+
+def test_equals_a_search_of_every_window_with_words_put_in_and_left_out(spark):
+    rng = random.Random(6)
+    item = [f"w{i}" for i in range(100)]
+    texts = [" ".join(item[3:50] + ["new"] * 6 + item[50:97])]
+    for _ in range(80):
+        copy = item[rng.randint(0, 9):len(item) - rng.randint(0, 9)]
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.choice([0, 0, 1, 4])] = [f"x{rng.randrange(99)}"] * rng.choice([0, 1, 5])
+        texts.append(" ".join(["before"] * rng.randint(0, 20) + copy + ["behind"] * rng.randint(0, 20)))
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    want = {i: s for i, t in enumerate(texts) if (s := best_window(t, " ".join(item))) >= 0.8}
+    assert {r.doc_id: round(r.similarity, 9) for r in found.collect()} == {i: round(s, 9) for i, s in want.items()}
+    assert 0 in want and 10 < len(want) < len(texts)

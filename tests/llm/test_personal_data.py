@@ -79,3 +79,21 @@ def test_trees_find_common_looser_spellings(spark):
 def test_positions(spark):
     row = spark.range(1).select(find(F.lit("🙂ab ab\n"), "ab").alias("s")).first().s
     assert [tuple(x) for x in row] == [(1, 3, "ab"), (4, 6, "ab")]
+
+
+def test_order_numbers_stay(spark):
+    """Plain numbers are only taken for phone numbers behind a word that says so. All numbers are made up."""
+    phone = lambda i: f"74355{51000 + i}"
+    forms = [lambda i: f"Call +1{phone(i)} now.", lambda i: f"Reach +1{phone(i)} now.", lambda i: f"Order 20260{10000 + i} came.",
+             lambda i: f"Order 1{phone(i)} came.", lambda i: f"Call {phone(i)} now."]
+    texts = [f"{form(i)} Note {i}" for form in forms for i in range(60)]
+    clean = {r.doc_id: r.text for r in pd.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(clean[i] == texts[i] for i in range(120, 240))
+    assert all(clean[i] == f"Call <likely> now. Note {i - 240}" for i in range(240, 300))
+
+
+def test_many_matches_and_long_runs_of_digits(spark):
+    text = "5" * 1_000_000 + " " + "1.2.3.4 " * 3000
+    row = pd.personal_data_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    addresses = ",".join(f"ip:{at}:{at + 7}" for at in range(1_000_001, len(text), 8))
+    assert row.n_ip == 3000 and row.base_sha256 == hashlib.sha256(addresses.encode()).hexdigest()

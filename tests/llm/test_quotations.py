@@ -1,3 +1,5 @@
+import random
+
 from milkrun.llm.quotations import passages, rebuild_conversations
 
 
@@ -31,3 +33,18 @@ def test_quoted_parts_and_answers_between_quotes(spark):
             (1, 4, "b", "> Bring a map.\nWhich?"), (1, 5, "b", "> a quote of some other message that nobody here has ever said\nHm.")]
     got = rebuild_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert {r.turn: (r.reply_to, r.n_linked) for r in got} == {0: (None, 0), 1: (None, 0), 2: (0, 1), 3: (0, 2), 4: (0, 1), 5: (None, 0)}
+
+
+def test_recall_of_edited_quotes(spark):
+    """Long quotes with some words changed, from messages of random words made up for the test."""
+    rng = random.Random(3)
+    rows = []
+    for conv in range(150):
+        said = [f"w{rng.randrange(5000)}" for _ in range(rng.randint(60, 200))]
+        first = rng.randrange(len(said) - 40)
+        quote = said[first:first + rng.randint(30, 120)]
+        for _ in range(len(quote) // 30):
+            quote[rng.randrange(len(quote))] = "changed"
+        rows += [(conv, 0, "a", " ".join(said)), (conv, 1, "b", " ".join(f"w{rng.randrange(5000)}" for _ in range(50))), (conv, 2, "c", "> " + " ".join(quote) + "\nYes.")]
+    got = rebuild_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).where("turn = 2")
+    assert sum(r.reply_to == 0 for r in got.collect()) >= 0.95 * 150
