@@ -29,6 +29,8 @@ from milkrun.session import stage
 #: Cells of the table that estimates how many documents hold a shingle, and parts in which it is summed.
 #: It only puts shingles in order: a larger table saves comparisons, none are lost.
 CELLS, PARTS = 2**20, 64
+#: Keys of documents up to this number (about 100 MB) are sent to the texts; for more, the texts are shuffled.
+MAX_BROADCAST_KEYS = 2_000_000
 #: Bins of the histogram that bounds an overlap from above.
 BINS = 128
 
@@ -103,6 +105,11 @@ def prefix_rows(documents: DataFrame, size: int, percent: int) -> DataFrame:
         run, "doc_id long, text_key long, n long, set_id long, group_id long, common long, prefix array<long>, bins binary")
 
 
+def _beside_texts(keys: DataFrame) -> DataFrame:
+    """Staged keys of documents, marked for broadcast if their number allows it."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def _similar(overlap: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     return 100 * overlap >= percent * (left + right - overlap)
 
@@ -136,8 +143,7 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int,
         pairs.join(bins.toDF("a", "left"), "a").join(bins.toDF("b", "right"), "b").where(may_reach("left", "right")).select("a", "b"),
         "pairs")
     asked = open_pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    # Staged, so that Spark knows its size: a short list goes to the texts instead of all texts to it.
-    where = stage(sets.join(asked, "set_id").select("set_id", "source.*"), "asked")
+    where = _beside_texts(stage(sets.join(asked, "set_id").select("set_id", "source.*"), "asked"))
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     joined = where.join(texts, where["doc_id"].eqNullSafe(texts["doc_id"]) & (where["text_key"] == texts["text_key"]))
     full = stage(joined.select("set_id", "text").mapInArrow(shingle_sets, "set_id long, shingles binary").dropDuplicates(["set_id"]), "sets")
@@ -218,11 +224,16 @@ def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) ->
     """
     rows, sets = similar_sets(documents, size, percent)
     chosen = sets.groupBy("component").agg(F.min_by("source", F.struct(F.col("first_doc").isNull(), "first_doc", "source")).alias("s"))
-    kept = chosen.select("s.*").union(rows.where("n = 0").select("doc_id", "text_key").distinct())
-    # Plain keys, so that one shuffle serves the join and the removal of repeated rows. No table holds the least number as an id.
-    number = lambda c: F.coalesce(c, F.lit(-(2**63))).alias("id")
-    keyed = documents.select(F.struct("*").alias("row"), number("doc_id"), F.xxhash64("text").alias("key"))
-    return keyed.join(kept.select(number("doc_id"), F.col("text_key").alias("key")), ["id", "key"], "left_semi").dropDuplicates(["id", "key"]).select("row.*")
+    # Plain keys instead of null-safe ones; no table holds the least number as an id.
+    number = F.coalesce("doc_id", F.lit(-(2**63))).alias("id")
+    kept = chosen.select("s.*").union(rows.where("n = 0").select("doc_id", "text_key").distinct()).select(number, F.col("text_key").alias("key"))
+    held = rows.groupBy(number, F.col("text_key").alias("key")).agg(F.count("*").alias("copies"))
+    marked = stage(held.join(kept.withColumn("stays", F.lit(True)), ["id", "key"], "left").where("stays is null or copies > 1"), "marked-documents")
+    keyed = documents.select(F.struct("*").alias("row"), number, F.xxhash64("text").alias("key"))
+    single = keyed.join(_beside_texts(marked.select("id", "key")), ["id", "key"], "left_anti")
+    # Only rows that repeat are brought together.
+    repeated = keyed.join(_beside_texts(marked.where("stays").select("id", "key")), ["id", "key"], "left_semi").dropDuplicates(["id", "key"])
+    return single.union(repeated).select("row.*")
 
 
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
