@@ -63,7 +63,7 @@ class ByteBpe:
                     self.shorter[reached[entry]] = best
                 best = reached.get(entry[:size], best)
                 self.longest[entry[:size]] = best
-        self.fits = lru_cache(maxsize=500_000)(self._fits)
+        self.fits = lru_cache(maxsize=100_000)(self._fits)
 
     def _fits(self, left: int, right: int) -> bool:
         return merge_in_rank_order(self.text[left] + self.text[right], self.ranks) == [left, right]
@@ -117,7 +117,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def _codec(path: str, pattern: str) -> tuple[ByteBpe, ChunkEncoder]:
     """Kept by a Python worker for all its tasks."""
     bpe = ByteBpe(read_ranks(path), pattern)
-    return bpe, ChunkEncoder(bpe.encode_chunks)
+    return bpe, ChunkEncoder(bpe.encode_chunks, remember=100_000)
 
 
 def encode(text: Column | str, ranks_path: str, pattern: str = PIECE_PATTERN) -> Column:

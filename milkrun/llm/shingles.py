@@ -12,7 +12,7 @@ class WordHashes(dict):
     """Hashes of words met before. It starts anew when full, which only costs time."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 150_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

@@ -31,8 +31,8 @@ _CLASS_TABLE = np.array([[byte in members for members in _CLASS_BYTES.values()]
 _STARTS = np.array([byte & 0xC0 != 0x80 for byte in range(256)], np.int64)
 _BLANK_BYTES, _SYMBOL_BYTES = list(_BLANKS), list(_SYMBOLS)
 
-#: References of up to this number of languages are sent to all tasks; more are joined by a shuffle.
-MAX_BROADCAST_LANGUAGES = 10_000
+#: References of up to this number of languages (some 3 kB each) are sent to all tasks; more are joined to the documents.
+MAX_SENT_LANGUAGES = 5_000
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def language_references(documents: DataFrame, limits: QualityLimits = QualityLim
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, found in words.items():
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([lang] * len(found)), pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
+                    pa.array([lang] * len(found), pa.string()), pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
                     ["lang", "word", "n"])
             words.clear()
 
@@ -100,12 +100,12 @@ def language_references(documents: DataFrame, limits: QualityLimits = QualityLim
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 words.setdefault(lang, Counter()).update(data.split())
                 classes[lang] = classes.get(lang, 0) + _byte_counts(data) @ _CLASS_TABLE
-            if sum(map(len, words.values())) > 500_000:
+            if sum(map(len, words.values())) > 200_000:
                 yield from flush()
         yield from flush()
         for lang, counts in classes.items():  # a blank never stands in a word, so these keys are free
             names = [b" " + name.encode() for name in CLASSES]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(names)), pa.array(names, pa.binary()), pa.array(counts)],
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(names), pa.string()), pa.array(names, pa.binary()), pa.array(counts)],
                                              ["lang", "word", "n"])
 
     texts = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
@@ -121,20 +121,23 @@ def language_references(documents: DataFrame, limits: QualityLimits = QualityLim
         "lang", "classes", F.col("common.word").alias("words"), F.col("common.n").alias("counts"), "total").alias("reference"))
 
 
-def with_references(documents: DataFrame, limits: QualityLimits) -> DataFrame:
-    """(row, reference): each document as a struct, beside the reference of its language."""
+def with_references(documents: DataFrame, limits: QualityLimits) -> tuple[DataFrame, dict]:
+    """((row, reference), references by language): each document as a struct, beside its language's name.
+
+    Where there are too many languages to send to all tasks, the reference itself stands beside the document.
+    """
     references = stage(language_references(documents, limits), "language-references")
-    if references.count() <= MAX_BROADCAST_LANGUAGES:
-        references = F.broadcast(references)
     rows = documents.select(F.struct("*").alias("row"), F.coalesce("lang", F.lit("")).alias("lang"))
-    return rows.join(references, "lang", "left").select("row", "reference")
+    if references.count() <= MAX_SENT_LANGUAGES:
+        return rows.select("row", F.col("lang").alias("reference")), {r["lang"]: r["reference"].asDict() for r in references.collect()}
+    return rows.join(references, "lang", "left").select("row", "reference"), {}
 
 
 PROFILE = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     class_distance double, word_distance double"""
 
 
-def profile(text: Column | str, reference: Column | str, limits: QualityLimits) -> Column:
+def profile(text: Column | str, reference: Column | str, limits: QualityLimits, sent: dict) -> Column:
     """A struct of word, line and symbol counts and both distances, null below the minimum length."""
 
     def one(data: bytes, known: tuple | None) -> tuple:
@@ -156,9 +159,14 @@ def profile(text: Column | str, reference: Column | str, limits: QualityLimits)
     def run(texts: pa.Array, references: pa.Array) -> pa.Array:
         known: dict[str | None, tuple | None] = {None: None}
         rows = []
-        for i, (text, lang) in enumerate(zip(texts, references.field("lang").to_pylist())):
+        joined = pa.types.is_struct(references.type)
+        for i, (text, lang) in enumerate(zip(texts, (references.field("lang") if joined else references).to_pylist())):
             if lang not in known:
-                ref = references[i].as_py()
+                ref = references[i].as_py() if joined else sent.get(lang)
+                if ref is None:  # a language without words
+                    known[lang] = None
+                    rows.append(one(text.as_buffer().to_pybytes() if text.is_valid else b"", None))
+                    continue
                 known[lang] = np.array(ref["classes"]), ref["words"], np.array([*ref["counts"], ref["total"] - sum(ref["counts"])])
             rows.append(one(text.as_buffer().to_pybytes() if text.is_valid else b"", known[lang]))
         types = [pa.int64()] * 5 + [pa.float64()] * 2
@@ -182,7 +190,8 @@ def quality_report(documents: DataFrame, limits: QualityLimits = QualityLimits()
 
     Null texts have no words and fail. Null languages are compared with each other. Repeated rows stay.
     """
-    rows = with_references(documents.select("doc_id", "text", "lang"), limits).select("row.doc_id", profile("row.text", "reference", limits).alias("p"))
+    rows, sent = with_references(documents.select("doc_id", "text", "lang"), limits)
+    rows = rows.select("row.doc_id", profile("row.text", "reference", limits, sent).alias("p"))
     failed, kept = judge(F.col("p"), limits)
     return rows.select("doc_id", "p.n_words", "p.word_chars", "p.n_symbols", "p.n_dup_lines", "p.n_repeat_words",
                        failed.alias("base_failed"), kept.alias("kept"), "p.class_distance", "p.word_distance")
@@ -190,7 +199,8 @@ def quality_report(documents: DataFrame, limits: QualityLimits = QualityLimits()
 
 def keep_good(documents: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The documents that pass, with all their columns."""
-    return with_references(documents, limits).where(judge(profile("row.text", "reference", limits), limits)[1]).select("row.*")
+    rows, sent = with_references(documents, limits)
+    return rows.where(judge(profile("row.text", "reference", limits, sent), limits)[1]).select("row.*")
 
 
 def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,3 +58,12 @@ def test_rare_languages_are_compared_too(spark):
     report = {r.doc_id: r for r in tq.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert not report[12].base_failed and not report[12].kept
     assert all(report[i].class_distance is not None and report[i].word_distance is not None for i in range(13))
+
+
+def test_joined_references_give_the_same_report(spark, monkeypatch):
+    """References stand beside the documents where there are too many languages to send. The texts are made up."""
+    texts = [("the cat and the dog ran to the river " * 12 + str(i), "en") for i in range(8)] + [("<|> ## 99 " * 60, "en"), (None, None), ("x y " * 60, None), ("", "de")]
+    df = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string")
+    sent = sorted(map(tuple, tq.quality_report(df).collect()))
+    monkeypatch.setattr(tq, "MAX_SENT_LANGUAGES", 0)
+    assert sorted(map(tuple, tq.quality_report(df).collect())) == sent
