@@ -25,7 +25,7 @@ from milkrun.plans.scorecard import SCORECARD_COLUMNS, annual_targets
 from milkrun.plans.workbooks import unresolved_platform_names
 from milkrun.schemas import CELLS, TABLES
 from milkrun.session import scratch_folder
-from milkrun.sources.warehouse import Warehouse, read_history
+from milkrun.sources.warehouse import Warehouse, current_state, read_history
 
 
 #: Most files that one micro-batch reads, so that a backlog of small files is not one batch each.
@@ -123,7 +123,8 @@ def stream_annual_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
 # ---- stored cells -------------------------------------------------------------------------------
 
 def _store_cells(batch: DataFrame, folder: str) -> None:
-    batch.repartition("batch_seq").distinct().write.mode("overwrite").partitionBy("batch_seq").parquet(folder)
+    # Rebalancing groups the cells by number but lets adaptive execution split a large one over several tasks.
+    batch.distinct().hint("rebalance", "batch_seq").write.mode("overwrite").partitionBy("batch_seq").parquet(folder)
 
 
 def _stored_cells(spark: SparkSession, store: str) -> DataFrame:
@@ -168,9 +169,12 @@ def stream_unresolved_names_job(spark: SparkSession, root: str) -> DataFrame:
 # ---- continuous workbook load -------------------------------------------------------------------
 
 def stream_workbook_load(spark: SparkSession, cells_path: str, warehouse_path: str, target_path: str,
-                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                         files_per_batch: int = FILES_PER_BATCH, complete_upto: int | None = None) -> DataFrame:
     """Store the cells that have arrived, then apply their workbooks; returns the final delivery table.
 
+    ``complete_upto`` is the last batch number of which all cells have arrived. Workbooks after it are stored and wait for
+    a later run, so none is applied by half. Without it, everything that has arrived counts as complete.
+
     A workbook's cells may be spread over files in any order, so nothing is applied before the available
     input is read. Workbooks are then loaded in batch order into ``target_path``, whose record of processed
     workbooks makes a restarted stream skip them. Cells that arrive in a later run than their workbook
@@ -181,6 +185,8 @@ def stream_workbook_load(spark: SparkSession, cells_path: str, warehouse_path: s
          lambda batch, batch_id: _store_cells(batch, f"{store}/batch={batch_id}"), mode="append")
     cells = _stored_cells(spark, store)
     waiting = cells.select(*WB).distinct()
+    if complete_upto is not None:
+        waiting = waiting.where(F.col("batch_seq") <= complete_upto)
     applied = read_history(spark, target_path, WORKBOOKS)
     if applied is not None:
         waiting = waiting.join(applied.select(*WB), WB, "left_anti")
@@ -190,7 +196,7 @@ def stream_workbook_load(spark: SparkSession, cells_path: str, warehouse_path: s
         taken = f"{target_path}/_taken/upto={last}"
         waiting.write.mode("overwrite").parquet(taken)
         load_cells(spark, _cells_of(cells, spark.read.parquet(taken)), warehouse_path, target_path)
-    return Warehouse(spark, target_path).delivery
+    return Warehouse(spark, target_path if current_state(spark, target_path) else warehouse_path).delivery
 
 
 def late_cells(spark: SparkSession, target_path: str) -> DataFrame:

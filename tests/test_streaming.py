@@ -5,6 +5,8 @@ from milkrun.session import scratch_folder
 from milkrun.sources.warehouse import Warehouse
 from milkrun.streaming import jobs as S
 from tests.compare import assert_same_rows, rows_of_spark
+from tests.test_load_golden import golden_sheets
+from tests.workbook_builder import cells, cells_frame, empty_state
 
 
 def test_daily_totals_stream_equals_batch(spark, sf001):
@@ -62,3 +64,17 @@ def test_workbook_load_with_scattered_and_late_cells(spark, sf001, tmp_path):
     held_back.write.parquet(f"{source}/part9")
     assert_same_rows(rows_of_spark(load()), got)
     assert S.late_cells(spark, target).collect() == held_back.collect()
+
+
+def test_workbook_that_is_still_arriving_waits(spark):
+    """The second workbook arrives in two runs; the mark keeps its first half from being loaded. All content is made up."""
+    stored, source, target = (scratch_folder(spark, name) for name in ("stored", "arriving", "stream-marked"))
+    for name, table in empty_state(spark).items():
+        table.write.parquet(f"{stored}/{name}.parquet")
+    second = cells("b.xlsx", 2, golden_sheets())
+    load = lambda upto: sorted(r["delivery_id"] for r in S.stream_workbook_load(spark, f"{source}/*/*.parquet", stored, target, complete_upto=upto).collect())
+    cells_frame(spark, cells("a.xlsx", 1, golden_sheets()) + second[:60]).write.parquet(f"{source}/first")
+    assert load(0) == []
+    assert load(1) == [1, 2, 3, 4, 5]
+    cells_frame(spark, second[60:]).write.parquet(f"{source}/second")
+    assert load(2) == [6, 7, 8, 9, 10]
