@@ -1,8 +1,8 @@
-"""Carriers: merging those stored under several ids, and their shares of the deliveries."""
+"""Carriers: merging those stored under several ids, their shares of the deliveries, and their cost against the average."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milkrun.functions.kpi import as_double
@@ -62,3 +62,25 @@ def carrier_delivery_share(delivery: DataFrame, delivery_carrier: DataFrame, car
 def carrier_delivery_share_job(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return carrier_delivery_share(w.delivery, w.table("delivery_carrier"), w.carrier)
+
+
+def carrier_cost_benchmark(delivery: DataFrame, delivery_carrier: DataFrame) -> DataFrame:
+    """Each carrier's yearly cost beside what its volumes cost on average at the platforms it served.
+
+    The cost of a year and platform is shared out among its carriers by volume, or by their own cost where no volume
+    was delivered. ``cost_index`` above 1 means dearer than average. Deliveries without a carrier form one group.
+    """
+    sums = delivery.join(delivery_carrier, "delivery_id", "left").groupBy(F.year("base_date").alias("year"), "platform_id", "carrier_id").agg(
+        F.count("*").alias("deliveries"), F.sum("volume").alias("volume"), F.sum("cost").alias("cost"))
+    at_platform = Window.partitionBy("year", "platform_id")  # over one row per carrier
+    volume, cost = F.sum("volume").over(at_platform), F.sum("cost").over(at_platform)
+    share = F.when(volume == 0, as_double("cost")).otherwise(as_double(cost) * as_double("volume") / as_double(volume))
+    total = sums.withColumn("share", share).groupBy("year", "carrier_id").agg(
+        F.sum("deliveries").alias("deliveries"), F.sum("volume").cast("decimal(22,0)").alias("volume"),
+        F.sum("cost").cast("decimal(22,2)").alias("cost"), F.sum("share").alias("expected_cost"))
+    return total.withColumn("cost_index", F.when(F.col("expected_cost") != 0, as_double("cost") / F.col("expected_cost")))
+
+
+def carrier_cost_benchmark_job(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return carrier_cost_benchmark(w.delivery, w.table("delivery_carrier"))

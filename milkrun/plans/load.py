@@ -23,6 +23,7 @@ replacement.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -187,6 +188,8 @@ class LoadResult:
     touched_months: DataFrame | None = None
     #: The id of each accepted workbook's first delivery; its sheet rows follow one by one.
     delivery_ids: DataFrame | None = None
+    #: How each accepted workbook changed the monthly delivery figures; computed only when read.
+    restated: DataFrame | None = None
 
 
 def covering_workbooks(days: DataFrame) -> DataFrame:
@@ -211,6 +214,47 @@ def removed_deliveries(cover: DataFrame, days: DataFrame, stored: DataFrame) ->
     return old.unionByName(new).groupBy("by").agg(F.sum("rows").alias("deleted")).select("by.batch_seq", "by.source", "deleted")
 
 
+FIGURES = {"deliveries": "bigint", "volume": "decimal(22,0)", "cost": "decimal(22,2)"}
+
+
+def daily_figures(deliveries: DataFrame, *by: str) -> DataFrame:
+    """Rows, volume and cost of deliveries per platform and day."""
+    return deliveries.groupBy(*by, "platform_id", "base_date").agg(
+        F.count("*").alias("deliveries"), *[F.coalesce(F.sum(c), F.lit(0)).cast(FIGURES[c]).alias(c) for c in ("volume", "cost")])
+
+
+def in_month_range(deliveries: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """Deliveries of the months from ``first`` to ``last``, as a plain date range that reaches the scan."""
+    if first is None:
+        return deliveries.limit(0)
+    return deliveries.where((F.col("base_date") >= F.trunc(F.lit(first), "month")) & (F.col("base_date") <= F.last_day(F.lit(last))))
+
+
+def restated_months(cover: DataFrame, own: DataFrame, stored: DataFrame) -> DataFrame:
+    """How each workbook changed the monthly figures per platform: one row where any of them differs, old values beside new.
+
+    A day's figures come with the workbook that brings them (``own``) and go with the next one that covers the day.
+    Figures before a workbook are the running sum of these changes over the ``stored`` ones.
+    """
+    def change(days: DataFrame, by: Column, sign: int) -> DataFrame:
+        return days.select(by.alias("by"), "platform_id", F.trunc("base_date", "month").alias("month"),
+                           *[(sign * F.col(c)).cast(t).alias(c) for c, t in FIGURES.items()])
+
+    changes = _union([
+        change(stored, F.lit(None).cast("struct<batch_seq:bigint,source:string>"), 1),
+        change(stored.join(cover.where("first"), "base_date"), workbook_order(), -1),
+        change(own, workbook_order(), 1),
+        change(own.join(cover.where("next is not null"), [*WB, "base_date"]), F.col("next"), -1),
+    ]).groupBy("by", "platform_id", "month").agg(*[F.sum(c).cast(t).alias(c) for c, t in FIGURES.items()])
+    # The stored figures have no workbook and so come first.
+    so_far = Window.partitionBy("platform_id", "month").orderBy("by").rowsBetween(Window.unboundedPreceding, 0)
+    new = {c: F.sum(c).over(so_far).cast(t) for c, t in FIGURES.items()}
+    return changes.select("*", *[v.alias(f"new_{c}") for c, v in new.items()]).where("by is not null").where(
+        " or ".join(f"{c} <> 0" for c in FIGURES)).select(
+        "by.source", "by.batch_seq", "platform_id", "month",
+        *[x for c, t in FIGURES.items() for x in ((F.col(f"new_{c}") - F.col(c)).cast(t).alias(f"old_{c}"), F.col(f"new_{c}"))])
+
+
 # Largest span of replaced days (about 270 years, a few MB as a hash table) whose day table is broadcast.
 MAX_BROADCAST_DAYS = 100_000
 
@@ -538,6 +582,7 @@ class WorkbookLoad:
         self.touched_months = cover.select(F.trunc("base_date", "month").alias("month")).distinct()
         in_range = stored.limit(0) if lo is None else stored.where(F.col("base_date").between(F.lit(lo), F.lit(hi)))
         removals = removed_deliveries(cover, days, in_range)
+        self.restated = restated_months(cover, daily_figures(new_rows, *WB), daily_figures(in_month_range(stored, lo, hi)))
         self.delivery_ids = offsets.select(*WB, (F.lit(base) + F.col("offset")).alias("first_delivery_id"))
         audit = offsets.select(*WB, F.col("n").alias("inserted")).join(removals, WB, "left").select(
             *WB, "inserted", F.coalesce("deleted", F.lit(0)).alias("deleted"))
@@ -589,4 +634,5 @@ class WorkbookLoad:
         return LoadResult(tables=tables, accepted=accepted, validation=validation,
                           audit=audit, next_delivery_id=next_id,
                           touched_months=None if touched is None else stage(touched, "touched"),
-                          delivery_ids=self.delivery_ids if "deliveries" in self.steps else None)
+                          delivery_ids=self.delivery_ids if "deliveries" in self.steps else None,
+                          restated=self.restated if "deliveries" in self.steps else None)

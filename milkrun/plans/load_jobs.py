@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from milkrun.operators.sheets import WB, workbooks
 from milkrun.plans.deliveries import delivery_multiset_diff
-from milkrun.plans.load import LoadResult, WorkbookLoad
+from milkrun.plans.load import FIGURES, LoadResult, WorkbookLoad
 from milkrun.plans.scorecard import annual_scorecard
 from milkrun.schemas import CELLS, TABLE_NAMES
 from milkrun.session import scratch_folder, stage, stage_all
@@ -27,6 +27,10 @@ from milkrun.sources.warehouse import Warehouse, commit_state, current_state, re
 #: History tables: every workbook tried, with its outcome, and the rows each load step changed for it.
 WORKBOOKS = "workbooks"
 AUDIT = "audit"
+#: Optional history table: how each workbook changed the monthly delivery figures.
+RESTATED = "restated_months"
+RESTATED_COLUMNS = "source string, batch_seq long, platform_id long, month date, " + ", ".join(
+    f"{side}_{name} {kind}" for name, kind in FIGURES.items() for side in ("old", "new"))
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
@@ -45,13 +49,17 @@ def _current(spark: SparkSession, warehouse_path: str, target_path: str) -> Ware
 
 
 def load_workbooks(spark: SparkSession, cells_path: str, warehouse_path: str,
-                   target_path: str | None = None) -> str:
+                   target_path: str | None = None, keep_restatements: bool = False) -> str:
     """Load every not-yet-processed workbook and commit the next state; returns the target folder."""
-    return load_cells(spark, read_cells(spark, cells_path), warehouse_path, target_path)
+    return load_cells(spark, read_cells(spark, cells_path), warehouse_path, target_path, keep_restatements)
 
 
-def load_cells(spark: SparkSession, cells: DataFrame, warehouse_path: str, target_path: str | None = None) -> str:
-    """Load the workbooks of a cell frame that the target has not processed yet, and commit."""
+def load_cells(spark: SparkSession, cells: DataFrame, warehouse_path: str, target_path: str | None = None,
+               keep_restatements: bool = False) -> str:
+    """Load the workbooks of a cell frame that the target has not processed yet, and commit.
+
+    With ``keep_restatements``, the history also gets the monthly delivery figures that each workbook changed.
+    """
     target = target_path or warehouse_path
     state = _current(spark, warehouse_path, target)
     tried = read_history(spark, target, WORKBOOKS)
@@ -65,8 +73,10 @@ def load_cells(spark: SparkSession, cells: DataFrame, warehouse_path: str, targe
         # Months whose rows a load can change; bounded by the calendar.
         touched = [r["month"] for r in result.touched_months.collect()]
     result.audit = stage(result.audit, "audit")
-    commit_state(spark, target, result.tables, result.next_delivery_id, touched_months=touched,
-                 history={WORKBOOKS: stage(workbook_outcomes(result), "outcomes"), AUDIT: result.audit})
+    history = {WORKBOOKS: stage(workbook_outcomes(result), "outcomes"), AUDIT: result.audit}
+    if keep_restatements:
+        history[RESTATED] = stage(result.restated, "restated")
+    commit_state(spark, target, result.tables, result.next_delivery_id, touched_months=touched, history=history)
     return target
 
 
@@ -203,6 +213,18 @@ def delivery_lineage_job(spark: SparkSession, root: str) -> DataFrame:
     return delivery_lineage(w.delivery, read_history(spark, w.root, WORKBOOKS))
 
 
+def delivery_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """The kept restatements of a warehouse: per workbook, platform and month, the delivery figures before and after it."""
+    found = read_history(spark, root, RESTATED)
+    return spark.createDataFrame([], RESTATED_COLUMNS) if found is None else found.drop("version")
+
+
+def delivery_restatements_job(spark: SparkSession, root: str) -> DataFrame:
+    """How each workbook of a full load changed the monthly delivery figures."""
+    target = scratch_folder(spark, "warehouse")
+    return delivery_restatements(spark, load_workbooks(spark, cells_path_of(root), root, target, keep_restatements=True))
+
+
 def workbooks_to_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     """Load all workbooks, then the annual scorecard on the new state, written beside it."""
     w = load_into_scratch(spark, root)

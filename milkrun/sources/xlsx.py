@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milkrun.schemas import CELLS
+from milkrun.session import stage
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -169,6 +170,12 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield frame
 
 
+def workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every .xlsx file under ``path``. Contents are only read where they are selected."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+            .option("recursiveFileLookup", "true").load(path))
+
+
 def scan_workbooks(spark: SparkSession, path: str, batch_order: DataFrame | None = None) -> DataFrame:
     """One row per non-empty cell of every .xlsx file under ``path``.
 
@@ -177,10 +184,30 @@ def scan_workbooks(spark: SparkSession, path: str, batch_order: DataFrame | None
     per file, never over cells. A damaged file does not stop the scan: it gives one
     cell on the sheet ``UNREADABLE``, so a load rejects that workbook and reports it.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(path))
+    files = workbook_files(spark, path)
     cells = files.select("path", "content").mapInPandas(_decode_batches, DECODED)
     if batch_order is None:
         batch_order = files.select(F.col("path").alias("source")).withColumn(
             "batch_seq", F.row_number().over(Window.orderBy("source")).cast("long"))
     return cells.join(batch_order, "source").select([F.col(f.name).cast(f.dataType) for f in CELLS.fields])
+
+
+def sort_out_damaged(spark: SparkSession, path: str, batch_order: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(cells, outcomes): the cells of all sound files under ``path``, and one row for every file.
+
+    An outcome has source, damaged, reason (null for sound files), sheets with a filled cell, text_cells and
+    numeric_cells. The counts are 0 for a sound file without cells and null for a damaged one. Files are read once:
+    the cells are written as a table, and both results come from it.
+    """
+    scanned = stage(scan_workbooks(spark, path, batch_order), "scanned-cells")
+    damage = F.col("sheet") == UNREADABLE
+    per_sheet = scanned.groupBy("source", "sheet").agg(
+        F.count("text_value").alias("texts"), F.count(F.when(F.col("text_value").isNull(), F.col("num_value"))).alias("numbers"),
+        F.max(F.when(damage, F.col("text_value"))).alias("reason"))
+    found = per_sheet.groupBy("source").agg(
+        F.count("*").alias("sheets"), F.sum("texts").alias("text_cells"), F.sum("numbers").alias("numeric_cells"), F.max("reason").alias("reason"))
+    sound = F.col("reason").isNull()
+    outcomes = workbook_files(spark, path).select(F.col("path").alias("source")).join(found, "source", "left").select(
+        "source", (~sound).alias("damaged"), "reason",
+        *[F.when(sound, F.coalesce(c, F.lit(0))).alias(c) for c in ("sheets", "text_cells", "numeric_cells")])
+    return scanned.where(~damage), outcomes

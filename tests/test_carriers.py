@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from milkrun.plans.carriers import carrier_delivery_share, merge_carriers, replaced_carriers
+from milkrun.plans.carriers import carrier_cost_benchmark, carrier_delivery_share, merge_carriers, replaced_carriers
 from milkrun.plans.scorecard import cost_per_litre_bridge
 from milkrun.schemas import TABLES
 from milkrun.session import scratch_folder
@@ -51,6 +51,17 @@ def test_shares_add_up(spark):
     assert carrier_delivery_share(deliveries.limit(0), links, carriers).collect() == []
 
 
+def test_cost_benchmark_shares_out_each_platform(spark):
+    day = dt.date(2018, 1, 1)
+    rows = [delivery(1, day, 1, 90, 10), delivery(2, day, 1, 30, 30), delivery(3, day, 2, 5, 0), delivery(4, day, 2, 7, 0),
+            delivery(5, day, 1, 0, 0), delivery(6, dt.date(2019, 1, 1), 1, 8, 2)]
+    links = spark.createDataFrame([(1, 1), (2, 2), (3, 1), (5, 3), (6, 1)], LINKS)
+    got = {(r["year"], r["carrier_id"]): tuple(r)[2:] for r in carrier_cost_benchmark(spark.createDataFrame(rows, TABLES["delivery"]), links).collect()}
+    # Platform 1 cost 120 for 40 litres; platform 2 delivered nothing, so its carriers are expected to cost what they did.
+    assert got == {(2018, 1): (2, 10, 95, 35.0, pytest.approx(95 / 35)), (2018, 2): (1, 30, 30, 90.0, pytest.approx(1 / 3)),
+                   (2018, None): (1, 0, 7, 7.0, 1.0), (2018, 3): (1, 0, 0, 0.0, None), (2019, 1): (1, 2, 8, 8.0, 1.0)}
+
+
 def test_bridge_adds_up_to_the_change(spark):
     rows = [delivery(1, dt.date(2017, 5, 1), 1, 100, 1000), delivery(2, dt.date(2017, 5, 1), 2, 300, 1000), delivery(3, dt.date(2018, 5, 1), 1, 450, 3000),
             delivery(4, dt.date(2018, 5, 1), 3, 400, 1000), delivery(5, dt.date(2020, 5, 1), 1, 1, 1)]

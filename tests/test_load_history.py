@@ -4,12 +4,14 @@ All names and figures are made up for the tests.
 """
 
 import datetime as dt
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from milkrun.plans.load import covering_workbooks, removed_deliveries
-from milkrun.plans.load_jobs import WORKBOOKS, delivery_lineage, load_cells
+from milkrun.plans.load import covering_workbooks, removed_deliveries, restated_months
+from milkrun.plans.load_jobs import WORKBOOKS, delivery_lineage, delivery_restatements, load_cells
 from milkrun.session import scratch_folder
 from milkrun.sources.warehouse import HISTORY, Warehouse, append_rows, read_history
 from tests.test_load_golden import HEADER9, JAN, golden_sheets
@@ -81,3 +83,46 @@ def test_removed_deliveries_equal_a_run_per_workbook(spark):
                                  "batch_seq long, source string, base_date date, rows long")
     got = {(r["batch_seq"], r["source"]): r["deleted"] for r in removed_deliveries(covering_workbooks(days), days, stored).collect()}
     assert got == {book: n for book, n in wanted.items() if n}
+
+
+def test_restated_months_equal_a_run_per_workbook(spark):
+    """Random workbooks over three months, applied one by one in plain Python."""
+    rng = random.Random(5)
+    day = lambda n: dt.date(2018, 1, 1) + dt.timedelta(days=n)
+    figures = lambda: (rng.randint(1, 3), rng.randint(0, 2), rng.randint(0, 2))
+    state = {(p, n): figures() for p in (1, 2) for n in range(0, 90, 7)}
+    kinds = "platform_id long, base_date date, deliveries long, volume decimal(22,0), cost decimal(22,2)"
+    row = lambda key, f: (key[0], day(key[1]), f[0], Decimal(f[1]), Decimal(f[2]))
+    stored = spark.createDataFrame([row(k, f) for k, f in state.items()], kinds)
+
+    def months():
+        sums = {}
+        for (p, n), f in state.items():
+            sums[p, day(n).replace(day=1)] = tuple(map(sum, zip(f, sums.get((p, day(n).replace(day=1)), (0, 0, 0)))))
+        return sums
+
+    own, wanted = [], {}
+    for seq in range(12):
+        start = rng.randrange(80)
+        rows = {(rng.choice([1, 2, 3]), start + rng.randrange(25)): figures() for _ in range(rng.randint(1, 5))}
+        if seq == 11:  # the workbook before it once more: nothing changes
+            rows = last
+        last, before, covered = rows, months(), [n for _, n in rows]
+        state = {k: f for k, f in state.items() if not min(covered) <= k[1] <= max(covered)} | rows
+        after, own = months(), own + [(seq, "w", *row(k, f)) for k, f in rows.items()]
+        for key in before.keys() | after.keys():
+            old, new = before.get(key, (0, 0, 0)), after.get(key, (0, 0, 0))
+            if old != new:
+                wanted[(seq, *key)] = tuple(x for pair in zip(old, new) for x in pair)
+    own = spark.createDataFrame(own, f"batch_seq long, source string, {kinds}")
+    got = {tuple(r)[1:4]: tuple(r)[4:] for r in restated_months(covering_workbooks(own), own, stored).collect()}
+    assert got == wanted and not any(seq == 11 for seq, *_ in wanted)
+
+
+def test_restatements_are_kept_on_request(spark, grown):
+    assert delivery_restatements(spark, grown[0]).collect() == []
+    target = scratch_folder(spark, "restated")
+    later = cells("c.xlsx", 3, golden_sheets() | {"Indicadores": [HEADER9, row(JAN, "new")]})
+    load_cells(spark, cells_frame(spark, later), grown[0], target, keep_restatements=True)
+    (found,) = delivery_restatements(spark, target).where(F.col("month") == JAN).collect()
+    assert (found["source"], found["old_deliveries"], found["new_deliveries"], found["new_volume"]) == ("c.xlsx", 2, 1, 1)

@@ -3,7 +3,7 @@
 import datetime as dt
 import zipfile
 
-from milkrun.sources.xlsx import UNREADABLE, column_index, decode_workbook, scan_workbooks
+from milkrun.sources.xlsx import UNREADABLE, column_index, decode_workbook, scan_workbooks, sort_out_damaged
 from tests.workbook_builder import cells as build_cells
 from tests.workbook_files import column_name, write_xlsx
 
@@ -63,3 +63,18 @@ def test_cells_without_references_follow_each_other(tmp_path):
     cells = list(decode_workbook((tmp_path / "b.xlsx").read_bytes()))
     assert [(r, c, v) for _, r, c, _, v, *_ in cells] == [(0, 0, 1.0), (0, 3, 2.0), (0, 4, 3.0), (4, 1, 1.0), (5, 0, 4.0)]
     assert {x[-2:] for x in cells} == {(6, 5)}
+
+
+def test_every_file_has_an_outcome(spark, tmp_path):
+    """A sound file, one without any cell and one cut in half (made up for the test)."""
+    sheets = [("A", 2, 2, [(0, 0, "x", None), (0, 1, "y", None), (1, 1, None, 0.5)]), ("B", 1, 1, [(0, 0, None, 2.0)]), ("C", 1, 1, [])]
+    write_xlsx(str(tmp_path / "1-full.xlsx"), sheets)
+    write_xlsx(str(tmp_path / "2-blank.xlsx"), [("A", 1, 1, [])])
+    data = (tmp_path / "1-full.xlsx").read_bytes()
+    (tmp_path / "3-half.xlsx").write_bytes(data[:len(data) // 2])
+    cells, outcomes = sort_out_damaged(spark, str(tmp_path))
+    got = {r["source"].rsplit("/", 1)[1]: tuple(r)[1:] for r in outcomes.collect()}
+    reason = got["3-half.xlsx"][1]
+    assert reason.startswith("BadZipFile")
+    assert got == {"1-full.xlsx": (False, None, 2, 2, 2), "2-blank.xlsx": (False, None, 0, 0, 0), "3-half.xlsx": (True, reason, None, None, None)}
+    assert cells.count() == 4 and cells.where("source like '%half%'").isEmpty()
