@@ -192,6 +192,11 @@ class LoadResult:
     restated: DataFrame | None = None
 
 
+def delivery_days(rows: DataFrame) -> DataFrame:
+    """The days of each workbook's delivery rows, with their number."""
+    return rows.where("base_date is not null").groupBy(*WB, "base_date").agg(F.count("*").alias("rows"))
+
+
 def covering_workbooks(days: DataFrame) -> DataFrame:
     """Every day inside a workbook's first..last delivery date: (batch_seq, source, base_date, first, next).
 
@@ -263,7 +268,8 @@ class WorkbookLoad:
 
     def __init__(self, spark: SparkSession, state: dict[str, DataFrame], cells: DataFrame,
                  steps: tuple[str, ...] = LOAD_STEPS, next_delivery_id: int | None = None,
-                 platforms_from_sheets: bool | None = None):
+                 platforms_from_sheets: bool | None = None, given_ids: DataFrame | None = None):
+        """``given_ids`` (source, batch_seq, first_delivery_id) has workbooks whose deliveries keep the ids of an earlier load."""
         unknown = set(steps) - set(LOAD_STEPS)
         if unknown:
             raise ValueError(f"unknown load steps: {sorted(unknown)}")
@@ -273,6 +279,7 @@ class WorkbookLoad:
         self.platforms_from_sheets = ("platforms" in self.steps) if platforms_from_sheets is None \
             else platforms_from_sheets
         self._next_delivery_id = next_delivery_id
+        self._given_ids = given_ids
         checkpoint_root(spark)
         self.cells = stage(distinct_cells(cells), "cells")
         self._prepare()
@@ -353,7 +360,7 @@ class WorkbookLoad:
             second["names"] = _union(name_keys).groupBy(*WB, "sheet", "fold", "key").agg(
                 F.min("row_idx").alias("row_idx"))
         if "deliveries" in self.steps:
-            second["delivery_days"] = self.delivery_rows.where("base_date is not null").groupBy(*WB, "base_date").agg(F.count("*").alias("rows"))
+            second["delivery_days"] = delivery_days(self.delivery_rows)
         s2 = stage_all(second, "checks")
         self.delivery_days = s2.get("delivery_days")
         self.indep_failures = s2.get("failures")
@@ -558,13 +565,18 @@ class WorkbookLoad:
         sizes = self.delivery_extent.join(accepted, WB, "left_semi").select(
             *WB, F.greatest(F.col("n_rows") - 1, F.lit(0)).cast("long").alias("n"))
         w = Window.orderBy("batch_seq", "source").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = stage(sizes.select(*WB, "n", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset")))
-        total = offsets.agg(F.sum("n")).first()[0] or 0
+        given = F.lit(None).cast("long")
+        if self._given_ids is not None:
+            sizes, given = sizes.join(self._given_ids.withColumnRenamed("first_delivery_id", "given"), WB, "left"), F.col("given")
+        fresh = F.when(given.isNull(), F.col("n")).otherwise(0)
+        first_id = F.coalesce(given, F.lit(base) + F.coalesce(F.sum(fresh).over(w), F.lit(0)))
+        offsets = stage(sizes.select(*WB, "n", fresh.alias("fresh"), first_id.alias("first_delivery_id")))
+        total = offsets.agg(F.sum("fresh")).first()[0] or 0
         names = resolved.where(F.col("fold") == "upper").select(*WB, F.col("key").alias("ukey"), "platform_id")
         new_rows = (
             self.delivery_rows.join(offsets, WB)
             .join(names, [*WB, "ukey"])
-            .withColumn("delivery_id", F.lit(base) + F.col("offset") + F.col("row_idx") - 1)
+            .withColumn("delivery_id", F.col("first_delivery_id") + F.col("row_idx") - 1)
         )
         days = self.delivery_days.join(accepted, WB, "left_semi")
         cover = stage(covering_workbooks(days), "covered-days")
@@ -583,7 +595,7 @@ class WorkbookLoad:
         in_range = stored.limit(0) if lo is None else stored.where(F.col("base_date").between(F.lit(lo), F.lit(hi)))
         removals = removed_deliveries(cover, days, in_range)
         self.restated = restated_months(cover, daily_figures(new_rows, *WB), daily_figures(in_month_range(stored, lo, hi)))
-        self.delivery_ids = offsets.select(*WB, (F.lit(base) + F.col("offset")).alias("first_delivery_id"))
+        self.delivery_ids = offsets.select(*WB, "first_delivery_id")
         audit = offsets.select(*WB, F.col("n").alias("inserted")).join(removals, WB, "left").select(
             *WB, "inserted", F.coalesce("deleted", F.lit(0)).alias("deleted"))
         return nxt, audit, base + int(total)

@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milkrun.operators.sheets import WB, workbooks
+from milkrun.operators.sheets import WB, distinct_cells, workbooks
 from milkrun.plans.deliveries import delivery_multiset_diff
-from milkrun.plans.load import FIGURES, LoadResult, WorkbookLoad
+from milkrun.plans.load import FIGURES, LoadResult, WorkbookLoad, covering_workbooks, delivery_days, typed_delivery_rows
 from milkrun.plans.scorecard import annual_scorecard
 from milkrun.schemas import CELLS, TABLE_NAMES
 from milkrun.session import scratch_folder, stage, stage_all
@@ -27,6 +27,8 @@ from milkrun.sources.warehouse import Warehouse, commit_state, current_state, re
 #: History tables: every workbook tried, with its outcome, and the rows each load step changed for it.
 WORKBOOKS = "workbooks"
 AUDIT = "audit"
+#: Reason of a workbook that was taken back after its load.
+RETRACTED = "retracted"
 #: Optional history table: how each workbook changed the monthly delivery figures.
 RESTATED = "restated_months"
 RESTATED_COLUMNS = "source string, batch_seq long, platform_id long, month date, " + ", ".join(
@@ -225,6 +227,52 @@ def delivery_restatements_job(spark: SparkSession, root: str) -> DataFrame:
     return delivery_restatements(spark, load_workbooks(spark, cells_path_of(root), root, target, keep_restatements=True))
 
 
+def retract_workbook(spark: SparkSession, cells: DataFrame, warehouse_path: str, target_path: str,
+                     source: str, batch_seq: int) -> str:
+    """Take back one workbook: the target's next state is as if it had never been loaded.
+
+    The target must be the result of loading ``cells`` onto the tables under ``warehouse_path``. The other workbooks are
+    applied to those tables again, so what the workbook replaced comes back and workbooks that needed it are rejected.
+    Deliveries keep their ids; workbooks accepted only now get new ones. Only months that an accepted workbook covers
+    are written again. The history gets a row for each workbook that is no longer accepted, or only now.
+    """
+    before = Warehouse(spark, target_path)
+    tried = stage(read_history(spark, target_path, WORKBOOKS), "tried")
+    latest = tried.groupBy(*WB).agg(F.max_by("accepted", "version").alias("was_accepted"))
+    given = tried.where("accepted").groupBy(*WB).agg(F.max_by("first_delivery_id", "version").alias("first_delivery_id"))
+    retracted = (F.col("source") == source) & (F.col("batch_seq") == batch_seq)
+    load = WorkbookLoad(spark, Warehouse(spark, warehouse_path).tables(), cells.where(~retracted),
+                        next_delivery_id=before.next_delivery_id, given_ids=given)
+    result = load.run()
+    days = load.delivery_days.unionByName(delivery_days(typed_delivery_rows(distinct_cells(cells.where(retracted)))))
+    covering = covering_workbooks(days.join(given.select(*WB).union(result.accepted.select(*WB)), WB, "left_semi"))
+    months = [r["month"] for r in covering.select(F.trunc("base_date", "month").alias("month")).distinct().collect()]
+    gone = spark.createDataFrame([(source, batch_seq, False, RETRACTED)], "source string, batch_seq long, accepted boolean, reason string")
+    outcomes = workbook_outcomes(result).unionByName(gone, allowMissingColumns=True).fillna(0, ["inserted", "deleted"])
+    changed = stage(outcomes.join(latest, WB).where("accepted <> was_accepted").drop("was_accepted"), "outcomes")
+    commit_state(spark, target_path, result.tables, result.next_delivery_id, touched_months=months, history={WORKBOOKS: changed})
+    return target_path
+
+
+def workbook_with_most_deliveries(warehouse: Warehouse) -> tuple[str, int] | None:
+    """(source, batch_seq) of the accepted workbook that most stored deliveries come from, the earliest of equals."""
+    outcomes = read_history(warehouse.spark, warehouse.root, WORKBOOKS)
+    if outcomes is None:
+        return None
+    rows = delivery_lineage(warehouse.delivery, outcomes).groupBy(*WB).agg(F.count("*").alias("rows"))
+    first = outcomes.where("accepted").join(rows, WB, "left").orderBy(F.coalesce("rows", F.lit(0)).desc(), "batch_seq", "source").first()
+    return None if first is None else (first["source"], first["batch_seq"])
+
+
+def retract_workbook_job(spark: SparkSession, root: str) -> DataFrame:
+    """The deliveries after a full load from which the workbook with most deliveries was taken back."""
+    loaded = load_into_scratch(spark, root)
+    workbook = workbook_with_most_deliveries(loaded)
+    if workbook is None:
+        return loaded.delivery
+    return Warehouse(spark, retract_workbook(spark, read_cells(spark, cells_path_of(root)), root, loaded.root, *workbook)).delivery
+
+
 def workbooks_to_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     """Load all workbooks, then the annual scorecard on the new state, written beside it."""
     w = load_into_scratch(spark, root)
