@@ -5,9 +5,11 @@ import math
 import random
 from decimal import Decimal
 
+from milkrun.operators import quantiles
 from milkrun.operators.quantiles import exact_quantiles
 from milkrun.plans.deliveries import delivery_kpi_outliers
 from milkrun.schemas import TABLES
+from milkrun.session import stage
 
 
 def ranked(values, p, q):
@@ -27,6 +29,29 @@ def test_quantiles_of_uneven_groups(spark):
     assert got == {g: tuple(ranked(values, *f) for f in fractions.values()) for g, values in groups.items()}
 
 
+def test_quantiles_of_signs_zeros_and_infinities(spark):
+    values = [-math.inf, -1e300, -2.0, -1.99, -1e-310, 0.0, 5e-324, 1e-9, 0.5, 0.5001, 3.0, 1e300, math.inf]
+    fractions = {f"v{i}": (i + 1, len(values)) for i in range(len(values))}
+    frame = spark.createDataFrame([("a", v) for v in reversed(values)], "g string, v double")
+    assert list(exact_quantiles(frame, ["g"], "v", fractions).first())[1:] == values
+
+
+def test_only_values_near_the_sought_ranks_are_sorted(spark, monkeypatch):
+    sorted_rows = []
+
+    def watched(frame, purpose):
+        staged = stage(frame, purpose)
+        if purpose == "sorted-values":
+            sorted_rows.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(quantiles, "stage", watched)
+    frame = spark.range(1, 20_001).selectExpr("id % 2 as g", "cast(id as double) as v")
+    got = exact_quantiles(frame, ["g"], "v", {"q1": (1, 4), "q3": (3, 4)}).orderBy("g").collect()
+    assert [tuple(r) for r in got] == [(0, 5000.0, 15000.0), (1, 4999.0, 14999.0)]
+    assert sorted_rows[0] < 2000
+
+
 def test_outliers(spark):
     one = lambda i, cost, volume, km, vehicles: (i, dt.date(2018, 1 + i % 12, 1), 1, "0", "", Decimal(cost), Decimal(volume), Decimal(volume), Decimal(km), Decimal(vehicles))
     rows = [one(i, 100 + i, 1000, 10, 1) for i in range(1, 9)] + [one(9, 900, 1000, 0, 1), one(10, 100, 1000, 10, 0)]
