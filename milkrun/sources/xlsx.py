@@ -201,13 +201,13 @@ def sort_out_damaged(spark: SparkSession, path: str, batch_order: DataFrame | No
     """
     scanned = stage(scan_workbooks(spark, path, batch_order), "scanned-cells")
     damage = F.col("sheet") == UNREADABLE
-    per_sheet = scanned.groupBy("source", "sheet").agg(
+    # Reasons are read apart from the counts: the largest of several texts can only be found by sorting all cells.
+    reasons = scanned.where(damage).select("source", F.col("text_value").alias("reason")).distinct()
+    found = scanned.groupBy("source", "sheet").agg(
         F.count("text_value").alias("texts"), F.count(F.when(F.col("text_value").isNull(), F.col("num_value"))).alias("numbers"),
-        F.max(F.when(damage, F.col("text_value"))).alias("reason"))
-    found = per_sheet.groupBy("source").agg(
-        F.count("*").alias("sheets"), F.sum("texts").alias("text_cells"), F.sum("numbers").alias("numeric_cells"), F.max("reason").alias("reason"))
+    ).groupBy("source").agg(F.count("*").alias("sheets"), F.sum("texts").alias("text_cells"), F.sum("numbers").alias("numeric_cells"))
     sound = F.col("reason").isNull()
-    outcomes = workbook_files(spark, path).select(F.col("path").alias("source")).join(found, "source", "left").select(
+    outcomes = workbook_files(spark, path).select(F.col("path").alias("source")).join(found, "source", "left").join(reasons, "source", "left").select(
         "source", (~sound).alias("damaged"), "reason",
         *[F.when(sound, F.coalesce(c, F.lit(0))).alias(c) for c in ("sheets", "text_cells", "numeric_cells")])
     return scanned.where(~damage), outcomes

@@ -78,3 +78,11 @@ def test_every_file_has_an_outcome(spark, tmp_path):
     assert reason.startswith("BadZipFile")
     assert got == {"1-full.xlsx": (False, None, 2, 2, 2), "2-blank.xlsx": (False, None, 0, 0, 0), "3-half.xlsx": (True, reason, None, None, None)}
     assert cells.count() == 4 and cells.where("source like '%half%'").isEmpty()
+
+
+def test_cells_are_counted_without_sorting_them(spark, tmp_path, capsys):
+    write_xlsx(str(tmp_path / "a.xlsx"), [("A", 1, 1, [(0, 0, "x", None)])])
+    _, outcomes = sort_out_damaged(spark, str(tmp_path))
+    outcomes.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
