@@ -89,3 +89,12 @@ def test_chain_of_rejections_settles(spark):
     book = lambda n: cells(f"{n}.xlsx", n, {
         "Plataforma": [["id", "alias", "name"], [n, f"a{n}", f"P{n}"]], "Metas Plataforma": [["h"] * 9, [JAN, f"P{n - 1}", *[1] * 7]]})
     assert judged(spark, empty_state(spark), book(1) + book(2) + book(3)) == {f"{n}.xlsx": False for n in (1, 2, 3)}
+
+
+def test_cells_are_kept_in_order_of_their_sheet(spark):
+    rows = [c for n in range(40) for c in cells(f"{n}.xlsx", n, {sheet: [["h"], [n]] for sheet in ("Plataforma", "Indicadores", "Meta Geral")})]
+    load = WorkbookLoad(spark, empty_state(spark), cells_frame(spark, rows), steps=("platforms",))
+    files = {}
+    for r in load.cells.select("sheet", F.input_file_name().alias("file")).collect():
+        files.setdefault(r["file"], []).append(r["sheet"])
+    assert sum(map(len, files.values())) == 240 and all(sheets == sorted(sheets) for sheets in files.values())
