@@ -125,7 +125,7 @@ def encode(text: Column | str, ranks_path: str, pattern: str = PIECE_PATTERN) ->
 
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        return list_array(list(_codec(ranks_path, pattern)[1].encode(t.as_py() for t in texts)))
+        return list_array(list(_codec(ranks_path, pattern)[1].encode(texts)))
 
     return run(text)
 
@@ -147,7 +147,7 @@ def encode_and_decode(text: Column | str, ranks_path: str, pattern: str = PIECE_
     @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
     def run(texts: pa.Array) -> pa.Array:
         bpe, encoder = _codec(ranks_path, pattern)
-        payloads = list(encoder.encode(t.as_py() for t in texts))
+        payloads = list(encoder.encode(texts))
         decoded = pa.array([bpe.decode(np.frombuffer(p, np.int32)) for p in payloads], pa.binary())
         return pa.StructArray.from_arrays([list_array(payloads), decoded], ["ids", "decoded"])
 
