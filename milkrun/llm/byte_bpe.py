@@ -63,10 +63,38 @@ class ByteBpe:
                     self.shorter[reached[entry]] = best
                 best = reached.get(entry[:size], best)
                 self.longest[entry[:size]] = best
+        #: The two entries that each entry is merged from last, and the entry that two such halves give.
+        self.halves: dict[int, tuple[int, int]] = {}
+        self.merged: dict[tuple[int, int], int] = {}
+        for rank in sorted(reached.values()):
+            left = self.shorter[rank]
+            while left is not None:
+                right = reached.get(self.text[rank][len(self.text[left]):])
+                if right is not None and left < rank and right < rank and self._fits(left, right):
+                    self.halves[rank], self.merged[left, right] = (left, right), rank
+                    break
+                left = self.shorter[left]
         self.fits = lru_cache(maxsize=100_000)(self._fits)
 
     def _fits(self, left: int, right: int) -> bool:
-        return merge_in_rank_order(self.text[left] + self.text[right], self.ranks) == [left, right]
+        """Whether merging the bytes of two entries gives back the two.
+
+        It does unless, at some time during the merges, the parts on both sides of their border merge before
+        those parts grow. The merges are taken back one by one, the latest first, to look at each such time.
+        """
+        merged, halves = self.merged.get, self.halves.get
+        limit = len(self.entries)
+        while True:
+            across = merged((left, right))
+            if across is not None and across < limit:
+                return False
+            a, b = halves(left), halves(right)
+            if a and (left > right or not b):
+                limit, left = left, a[1]
+            elif b:
+                limit, right = right + 1, b[0]  # of equal ranks, the one further left merges first
+            else:
+                return True
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece, given as Latin-1 characters."""
@@ -117,7 +145,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def _codec(path: str, pattern: str) -> tuple[ByteBpe, ChunkEncoder]:
     """Kept by a Python worker for all its tasks."""
     bpe = ByteBpe(read_ranks(path), pattern)
-    return bpe, ChunkEncoder(bpe.encode_chunks, remember=100_000)
+    return bpe, ChunkEncoder(bpe.encode_chunks, remember=250_000)
 
 
 def encode(text: Column | str, ranks_path: str, pattern: str = PIECE_PATTERN) -> Column:

@@ -4,7 +4,8 @@ import random
 import pytest
 import tiktoken
 
-from milkrun.llm.byte_bpe import PIECE_PATTERN, ByteBpe, read_ranks, token_digests
+from milkrun.llm import byte_bpe
+from milkrun.llm.byte_bpe import PIECE_PATTERN, ByteBpe, merge_in_rank_order, read_ranks, token_digests
 from milkrun.llm.chunks import split_chunks
 from milkrun.llm.tokenizer_files import tokenizer_file
 
@@ -34,6 +35,17 @@ def test_ids_equal_the_library(library):
         assert bpe.decode(ids) == text.encode()
 
 
+def test_neighbours_are_judged_without_merging_again(monkeypatch):
+    bpe, rng = ByteBpe(read_ranks(RANKS)), random.Random(6)
+    entries = [e for e in bpe.ranks if bpe.ranks[e] in bpe.shorter]
+    pairs = [(rng.choice(entries), rng.choice(entries)) for _ in range(2000)]
+    pairs += [(e[:k], e[k:]) for e in rng.sample(entries, 1000) for k in range(1, len(e)) if e[:k] in bpe.ranks and e[k:] in bpe.ranks]
+    pairs = [(a, b) for a, b in pairs if {bpe.ranks[a], bpe.ranks[b]} <= bpe.shorter.keys()]
+    want = [merge_in_rank_order(a + b, bpe.ranks) == [bpe.ranks[a], bpe.ranks[b]] for a, b in pairs]
+    monkeypatch.setattr(byte_bpe, "merge_in_rank_order", None)
+    assert [bpe.fits(bpe.ranks[a], bpe.ranks[b]) for a, b in pairs] == want and len(set(want)) == 2
+
+
 def test_digests_of_odd_rows(spark, library):
     texts = odd_texts()[:60] + ["same", "same", None]
     rows = [(i if i else None, t, "clash") for i, t in enumerate(texts)]
