@@ -13,6 +13,12 @@ def test_texts_are_cut_like_single_ones():
         assert [[chunk for chunk in chunks if chunk] for chunks in cut] == [split_chunks(t or "") for t in texts]
 
 
+def test_punctuation_behind_words_is_cut_off():
+    texts = ["one, two.\") (three)?! 4. é.", None]  # made up for the test
+    assert cut_texts(pa.array(texts, pa.large_string()), marks=True).to_pylist() == [
+        ["one", ",", " two", ".\")", " (three)?!", " 4.", " é", "."], [""]]
+
+
 def test_chunks_are_encoded_once_and_may_be_forgotten():
     seen = []
 

@@ -1,7 +1,7 @@
 import zlib
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers
 
 from milkrun.llm import token_files as tf
 from milkrun.llm.tokenizer_files import tokenizer_file
@@ -43,3 +43,13 @@ def test_checksums_of_a_table(spark, tmp_path):
     got = [tuple(r) for r in tf.token_file_digests_job(spark, str(tmp_path)).orderBy("start").collect()]
     ids = [Tokenizer.from_file(PATH).encode(t).ids + [0] for t in "ab"]
     assert got == [(i + 1, 2 * i, 2, zlib.crc32(np.array(x, "<u4").tobytes())) for i, x in enumerate(ids)]
+
+
+def test_plain_words_skip_the_search_for_pieces():
+    chunks = [" word", "Über", " façade", "don't", "\n\nend", " é漢", " ", "<|endoftext|>", " ÿĀɏ"]  # made up for the test
+    for change in (lambda t: None, lambda t: setattr(t, "normalizer", normalizers.Lowercase()), lambda t: t.add_tokens([AddedToken("ord")])):
+        tokenizer = Tokenizer.from_file(PATH)
+        tokenizer.encode_special_tokens = True
+        change(tokenizer)
+        want = [tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
+        assert list(tf.encode_chunks(tokenizer, chunks)) == want
