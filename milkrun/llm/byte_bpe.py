@@ -26,6 +26,9 @@ from milkrun.llm.tokenizer_files import tokenizer_file
 #: Splits a text into pieces that are merged separately; published with the rank files.
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Chunks in each of the two generations that are remembered within a batch.
+REMEMBERED_CHUNKS = 250_000
+
 
 def merge_in_rank_order(piece: str, ranks: dict[str, int]) -> list[int]:
     """Merge the neighbours of lowest rank, leftmost first, until none can merge."""
@@ -142,10 +145,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def _codec(path: str, pattern: str) -> tuple[ByteBpe, ChunkEncoder]:
+def _codec(path: str, pattern: str) -> ByteBpe:
     """Kept by a Python worker for all its tasks."""
-    bpe = ByteBpe(read_ranks(path), pattern)
-    return bpe, ChunkEncoder(bpe.encode_chunks, remember=250_000)
+    return ByteBpe(read_ranks(path), pattern)
+
+
+def _payloads(bpe: ByteBpe, texts: pa.Array) -> list[bytes]:
+    """The ids of each text. Chunks are remembered for one batch only, so an idle worker holds little memory."""
+    payloads = list(ChunkEncoder(bpe.encode_chunks, remember=REMEMBERED_CHUNKS).encode(texts))
+    pa.default_memory_pool().release_unused()
+    return payloads
 
 
 def encode(text: Column | str, ranks_path: str, pattern: str = PIECE_PATTERN) -> Column:
@@ -153,7 +162,7 @@ def encode(text: Column | str, ranks_path: str, pattern: str = PIECE_PATTERN) ->
 
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        return list_array(list(_codec(ranks_path, pattern)[1].encode(texts)))
+        return list_array(_payloads(_codec(ranks_path, pattern), texts))
 
     return run(text)
 
@@ -163,7 +172,7 @@ def decode(ids: Column | str, ranks_path: str, pattern: str = PIECE_PATTERN) ->
 
     @F.arrow_udf("binary")
     def run(lists: pa.Array) -> pa.Array:
-        bpe = _codec(ranks_path, pattern)[0]
+        bpe = _codec(ranks_path, pattern)
         return pa.array([bpe.decode(x.values.to_numpy() if x.is_valid else []) for x in lists], pa.binary())
 
     return run(ids)
@@ -174,8 +183,8 @@ def encode_and_decode(text: Column | str, ranks_path: str, pattern: str = PIECE_
 
     @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
     def run(texts: pa.Array) -> pa.Array:
-        bpe, encoder = _codec(ranks_path, pattern)
-        payloads = list(encoder.encode(texts))
+        bpe = _codec(ranks_path, pattern)
+        payloads = _payloads(bpe, texts)
         decoded = pa.array([bpe.decode(np.frombuffer(p, np.int32)) for p in payloads], pa.binary())
         return pa.StructArray.from_arrays([list_array(payloads), decoded], ["ids", "decoded"])
 

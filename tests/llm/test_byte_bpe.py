@@ -58,3 +58,24 @@ def test_digests_of_odd_rows(spark, library):
         want.append((i, len(ids), sha(" ".join(map(str, ids)).encode()), sha((text or "").encode())))
     assert got == sorted(want)
     assert token_digests(df.limit(0), RANKS).count() == 0
+
+
+def test_workers_forget_chunks_after_a_batch(spark):
+    """A worker that goes on with other work would otherwise keep the memory of its last texts."""
+
+    def kept(batches):
+        import gc
+
+        import pyarrow as pa
+
+        from milkrun.llm.chunks import ChunkEncoder
+
+        for _ in batches:
+            found = [o for o in gc.get_objects() if isinstance(o, ChunkEncoder) and "ByteBpe" in repr(o._encode_new)]
+            yield pa.RecordBatch.from_pydict({"encoders": pa.array([len(found)], pa.int64())})
+
+    texts = spark.createDataFrame([("one two",)], "text string").coalesce(1)
+    ids = texts.select(byte_bpe.encode("text", RANKS).alias("ids"))
+    assert len(ids.head().ids) == 2
+    assert [r.encoders for r in ids.mapInArrow(kept, "encoders long").collect()] == [0]
+    assert [r.encoders for r in texts.mapInArrow(kept, "encoders long").collect()] == [0]
