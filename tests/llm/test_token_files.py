@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer, normalizers
 
 from milkrun.llm import token_files as tf
@@ -38,6 +39,21 @@ def test_round_trip_of_odd_rows(spark, tmp_path):
     assert tf.read_token_files(spark, empty).count() == 0
 
 
+def test_ids_are_read_without_a_shuffle(spark, tmp_path):
+    out = str(tmp_path / "files")
+    texts = spark.range(3000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    tf.write_token_files(texts, out, PATH, block_ids=20_000)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than the files, more than the list of their blocks
+    try:
+        read = tf.read_token_files(spark, out)
+        assert read.count() == 3000
+        plan = read._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_checksums_of_a_table(spark, tmp_path):
     spark.createDataFrame([(2, "b"), (1, "a")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     got = [tuple(r) for r in tf.token_file_digests_job(spark, str(tmp_path)).orderBy("start").collect()]
