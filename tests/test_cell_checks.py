@@ -8,7 +8,7 @@ import pytest
 from milkrun.plans.deliveries import delivery_multiset_diff
 from milkrun.plans.peer_groups import kpi_clusters
 from milkrun.plans.scorecard import KPIS
-from milkrun.plans.workbooks import cell_integrity_violations
+from milkrun.plans.workbooks import cell_integrity_violations, duplicate_workbooks
 from milkrun.schemas import CELLS, TABLES
 
 
@@ -28,6 +28,27 @@ def test_cell_problems_are_counted_per_workbook(spark):
         "conflict": (2, "Meta Geral"), "unknown_sheet": (2, "Other"), "extent_mismatch": (2, "Other")}
 
 
+def test_copies_are_found_without_shuffling_all_cells_by_workbook(spark):
+    def workbook(source, batch, *last):
+        rows = [("Plataforma", i, 0, f"name {i}", None) for i in range(300)] + [("Plataforma", 300, 0, None, None), *last]
+        return [(source, batch, *row, False, 400, 3) for row in rows]
+
+    zero, minus_zero, one = (("Plataforma", 301, 0, None, x) for x in (0.0, -0.0, 1.0))
+    rows = [
+        *workbook("b", 1, zero), *workbook("a", 2, minus_zero), *workbook("c", 2, zero) * 2,  # identical rows count once
+        *workbook("d", 3, one), *workbook("e", 4, zero, minus_zero), *workbook("f", 5, zero, one), *workbook("g", None, one)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")  # less than the cells, more than the list of candidates
+    try:
+        found = duplicate_workbooks(spark.createDataFrame(rows, CELLS))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = sorted(tuple(r) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == [("a", 2, "b", 1), ("c", 2, "b", 1), ("e", 4, "b", 1)]
+    assert "SortMergeJoin [source" not in plan
+
+
 def test_delivery_states_differ_by_counts_of_equal_rows(spark):
     def state(*sites):
         return spark.createDataFrame([(i, dt.date(2018, 1, 1), 1, "0", site, *[Decimal(1)] * 5) for i, site in enumerate(sites)], TABLES["delivery"])
