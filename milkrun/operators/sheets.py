cell_integrity_violations: shuffle cells once instead of twice

Symptom: Checking 1.5 million cells in 7.3 MB of Parquet shuffled 94 MB.
Evidence: Cells were shuffled by all columns to drop identical rows (36 MB), then again by position in the workbook to find conflicting values (57 MB).
Fix: distinct_cells can now bring the cells of each position together first. Identical rows are dropped there, and the check of each position uses the same partitions and order. Other callers of distinct_cells are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 258 -> 220 s, shuffle 1.25 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 537 -> 269 MB; at 6 GB of input CPU 1142 -> 567 s, shuffle 8.49 -> 2.43 GB, spill 2.05 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 1107 -> 470 MB; with hot keys, at 1 GB of input CPU 261 -> 200 s, shuffle 1.25 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 537 -> 269 MB.

@@ -7,7 +7,7 @@ count once. Row order matters to the loaders, so positions stay columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milkrun.functions.cells import cell_text, is_blank
@@ -21,9 +21,17 @@ def workbook_order() -> Column:
     return F.struct(F.col("batch_seq"), F.col("source"))
 
 
-def distinct_cells(cells: DataFrame) -> DataFrame:
-    """The declared cell columns with identical rows counted once."""
-    return cells.select([F.col(f.name).cast(f.dataType) for f in CELLS.fields]).distinct()
+def distinct_cells(cells: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The declared cell columns with identical rows counted once.
+
+    With ``by``, rows that are equal in these columns come to one task, sorted, so that
+    grouping by them needs no other shuffle or sort. It is meant for columns that few rows share.
+    """
+    cells = cells.select([F.col(f.name).cast(f.dataType) for f in CELLS.fields])
+    if not by:
+        return cells.distinct()
+    identical = Window.partitionBy(*by, *[c for c in cells.columns if c not in by]).orderBy(*by)  # any order will do
+    return cells.repartition(*by).withColumn("copy", F.row_number().over(identical)).where("copy = 1").drop("copy")
 
 
 def workbooks(cells: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Hand-worked findings of the cell checks and of the comparison of two delivery states (all rows made up)."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -28,6 +29,18 @@ def test_cell_problems_are_counted_per_workbook(spark):
         "conflict": (2, "Meta Geral"), "unknown_sheet": (2, "Other"), "extent_mismatch": (2, "Other")}
 
 
+def test_cells_are_shuffled_once_to_be_checked(spark):
+    def cell(batch, number, text=None):
+        return "a", batch, "Plataforma", 1, 0, text, number, False, 5, 3
+
+    nan = float("nan")
+    rows = [cell(1, 0.0), cell(1, -0.0), cell(2, nan), cell(2, nan), cell(3, 1.0), cell(3, None, "1"), cell(3, 1.0), cell(None, None), cell(None, None)]
+    found = cell_integrity_violations(spark.createDataFrame(rows, CELLS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*col_idx", plan)) == 1
+    assert sorted(map(tuple, found.collect()), key=str) == [("a", 3, "conflict", 2, "Plataforma"), ("a", None, "no_value", 1, "Plataforma")]
+
+
 def test_copies_are_found_without_shuffling_all_cells_by_workbook(spark):
     def workbook(source, batch, *last):
         rows = [("Plataforma", i, 0, f"name {i}", None) for i in range(300)] + [("Plataforma", 300, 0, None, None), *last]
